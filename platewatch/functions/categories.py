@@ -1,5 +1,6 @@
 """Categories read from free text and violation codes."""
 
+import re
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -15,16 +16,17 @@ Keywords = Mapping[str, Sequence[str]]
 
 def first_category(text: str, categories: Keywords, default: str) -> Column:
     """The first category with a keyword anywhere in the text, else `default`."""
+    patterns = {name: "|".join(map(re.escape, keywords)) for name, keywords in categories.items()}
     cases = " ".join(
-        f"WHEN {contains_any(text, keywords)} THEN {literal(name)}"
-        for name, keywords in categories.items()
+        f"WHEN {text} RLIKE {literal(pattern)} THEN {literal(name)}"
+        for name, pattern in patterns.items()
     )
     return F.expr(f"CASE {cases} ELSE {literal(default)} END")
 
 
 def keyword_flags(text: str, flags: Keywords) -> dict[str, Column]:
-    """One independent flag per list of upper-case keywords; the text may be in any case."""
-    return {name: flag(contains_any(f"upper({text})", words)) for name, words in flags.items()}
+    """One independent flag per list of keywords, set if one of them occurs in the text."""
+    return {name: flag(contains_any(text, words)) for name, words in flags.items()}
 
 
 def violation_kind(code: str, codes: Keywords = presets.HIGH_RISK_CODES) -> Column:

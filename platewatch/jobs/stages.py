@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.jobs.incremental import read_records
 from platewatch.jobs.ingest import ingest_rows
 from platewatch.jobs.modelling import (
     TrainingOptions,
@@ -56,7 +57,7 @@ class StagedRun:
         if stage == "cleaned":
             ingest_rows(self._raw(), self._output(stage), self.as_of)
         elif stage == "featured":
-            write_feature_table(read_stage(self.spark, self._output(before)), self._output(stage))
+            write_feature_table(read_records(self.spark, self._output(before)), self._output(stage))
         else:
             train_models(self.spark, self._output(before), self._output(stage), self.options)
         receipt = {"run": uuid4().hex, "inputs": self._inputs(stage)}

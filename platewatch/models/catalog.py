@@ -97,7 +97,8 @@ class TreeModel:
 
     def inputs(self) -> list[Column]:
         """The feature columns that tasks need. Trees without any test still need a batch size."""
-        return [F.expr(f"double({quoted(name)})") for name in self.features] or [F.lit(0.0)]
+        columns = [F.expr(f"double({name}) AS {name}") for name in map(quoted, self.features)]
+        return columns or [F.expr("0D AS _unused")]
 
     def probability(self) -> Column:
         # As nested CASE expressions, thousands of nodes would be far too long to compile.

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch import presets
-from platewatch.models.datasets import IS_TEST, IS_TRAINING, add_split, as_numbers, class_sizes
+from platewatch.models.datasets import IS_TEST, IS_TRAINING, add_split, as_numbers
 from platewatch.models.evaluation import as_cases, evaluate
 from platewatch.models.families import LOGISTIC, Family
-from platewatch.models.training import fit
+from platewatch.models.training import TrainingSet
 from platewatch.operators import features, visits
 from platewatch.operators.encoders import RiskRates
 from platewatch.operators.labels import add_label
@@ -90,7 +90,7 @@ def forecast(
     """The chance that each inspection from `test_year` on fails, as known on the eve of it."""
     matrix = materialize(forecast_matrix(records, test_year), "forecast-matrix")
     inputs = [name for name in FORECAST_INPUTS if name in matrix.columns]
-    model = fit(family, matrix.where(IS_TRAINING), features=inputs)
+    model = TrainingSet(matrix.where(IS_TRAINING), features=inputs).fit(family)
     return model.score(matrix.where(IS_TEST), ["camis", "inspection_date", LABEL]).drop("prediction")
 
 
@@ -104,18 +104,17 @@ def backtest(matrix: DataFrame, years: Sequence[int], family: Family = LOGISTIC)
     no_cases = small_table(spark, [], _BACKTEST_CASES)
 
     def cases_of(year: int) -> DataFrame:
-        training = matrix.where(f"inspection_year < {year}")
-        test = matrix.where(f"inspection_year = {year}")
-        sizes = class_sizes(training)
-        if not (all(sizes.values()) and all(class_sizes(test).values())):
+        training = TrainingSet(matrix.where(f"inspection_year < {year}"))
+        if not training.has_both_classes():
             return no_cases
-        scored = fit(family, training).score(test)
+        scored = training.fit(family).score(matrix.where(f"inspection_year = {year}"))
         return scored.selectExpr(
-            f"{year} AS test_year", f"{sum(sizes.values())}L AS train_rows", LABEL, "probability"
+            f"{year} AS test_year", f"{training.size()}L AS train_rows", LABEL, "probability"
         )
 
     cases = reduce(DataFrame.unionByName, concurrently(spark, cases_of, years), no_cases)
-    return evaluate(as_cases(cases), ["test_year", "train_rows"]).selectExpr(
+    results = evaluate(as_cases(cases), ["test_year", "train_rows"])
+    return results.where("roc_auc IS NOT NULL").selectExpr(
         "test_year",
         "train_rows",
         "case_count AS test_rows",

@@ -10,7 +10,9 @@ from platewatch import presets
 from platewatch.functions import parsing
 from platewatch.functions.basic import fingerprint
 from platewatch.functions.sql import is_in, literal, quoted
+from platewatch.operators.ordered import Total, scan
 from platewatch.schema import column_name
+from platewatch.sources.scratch import materialize
 
 Reader = Callable[[str], Column]
 
@@ -97,6 +99,26 @@ def clean(
     return drop_unusable(typed, as_of).drop("_copies")
 
 
+def with_row_ids(records: DataFrame) -> DataFrame:
+    """Make sure that cleaned records have the unique `row_id` that breaks ties in timelines.
+
+    A `record_id` serves if there is one. Otherwise rows are numbered in the order of a digest of
+    their cells, so the same records get the same ids however they are stored.
+    """
+    if "row_id" in records.columns:
+        return records
+    if "record_id" in records.columns:
+        return records.withColumnRenamed("record_id", "row_id")
+    distinct = _count_copies(records, "row_id").withColumn("_cells", fingerprint(records.columns))
+    placed = scan(
+        materialize(distinct, "distinct"), [], ["_cells"], {"_last": Total("_copies", so_far=True)}
+    )
+    numbered = placed.selectExpr(
+        "explode(sequence(_last - _copies + 1, _last)) AS row_id", *map(quoted, records.columns)
+    )
+    return materialize(numbered, "numbered")
+
+
 def cleaning_funnel(
     raw: DataFrame, as_of: date | None = None, id_column: str = "row_id"
 ) -> DataFrame:

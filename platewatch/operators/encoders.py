@@ -6,16 +6,17 @@ the stored table, can encode rows that they have never seen.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch import presets
-from platewatch.functions.basic import flag, lookup
-from platewatch.functions.sql import is_in, literal
+from platewatch.functions.basic import lookup
+from platewatch.functions.sql import literal
 from platewatch.operators.joins import salted_join
 from platewatch.schema import LABEL
 from platewatch.session import BROADCAST_ROWS
 from platewatch.sources.scratch import checkpoint
+from platewatch.sources.tables import read_stage, write_stage
 
 AREAS = ("zipcode", "nta", "community_board")
 CUISINE = "cuisine_description"
@@ -59,17 +60,23 @@ class RiskRates:
             rows = rows.withColumn(CUISINE, F.upper(CUISINE))
         return cls(checkpoint(fit_rates(rows, label)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RiskRates":
+        return cls(read_stage(spark, f"{folder}/rates", "learned rates"))
+
+    def save(self, folder: str) -> None:
+        write_stage(self.table, f"{folder}/rates")
+
     def attach(self, rows: DataFrame, encoder: str, category: str, name: str) -> DataFrame:
         """Add the encoder's rate for each row's `category` as `name`; null if it has none."""
-        rates = self.table.where(f"encoder = {literal(encoder)}").selectExpr(
-            "category AS _category", f"fail_rate AS {name}", "row_count"
-        )
-        keyed = rows.selectExpr("*", f"string({category}) AS _category")
+        rates = self.table.where(f"encoder = {literal(encoder)}")
+        lookup_rows = rates.selectExpr("category AS _category", f"fail_rate AS {name}")
         if self._is_small:
-            joined = keyed.join(F.broadcast(rates.drop("row_count")), "_category", "left")
-        else:
-            joined = salted_join(keyed, rates.drop("row_count"), "_category", key_counts=rates)
-        return joined.drop("_category")
+            matches = F.expr(f"_category = string({category})")
+            return rows.join(F.broadcast(lookup_rows), matches, "left").drop("_category")
+        keyed = rows.selectExpr("*", f"string({category}) AS _category")
+        counts = rates.selectExpr("category AS _category", "row_count")
+        return salted_join(keyed, lookup_rows, "_category", key_counts=counts).drop("_category")
 
 
 def borough_prior(rows: DataFrame) -> Column:
@@ -86,7 +93,7 @@ def add_area_risk(rows: DataFrame, rates: RiskRates) -> DataFrame:
     A community board without one takes the city-wide prior.
     """
     areas = [area for area in AREAS if area in rows.columns]
-    prior = borough_prior(rows)
+    prior = "borough_risk_score" if "borough_risk_score" in rows.columns else borough_prior(rows)
     fallbacks = {
         "zipcode": [prior],
         "nta": ["_zipcode_rate", prior] if "zipcode" in areas else [prior],
@@ -101,21 +108,15 @@ def add_area_risk(rows: DataFrame, rates: RiskRates) -> DataFrame:
 def add_cuisine_risk(
     rows: DataFrame, rates: RiskRates | None, priors: Mapping[str, float] = presets.CUISINE_PRIORS
 ) -> DataFrame:
-    """Add the cuisine's risk and its high and low risk flags.
+    """Add the cuisine's risk: its fixed prior, else its learned rate, else the overall rate.
 
-    The risk is the fixed prior, else the cuisine's learned rate, else the overall rate. Without
-    anything learned, cuisines that have no prior take the city-wide prior.
+    Without anything learned, cuisines that have no prior take the city-wide prior.
     """
     if CUISINE not in rows.columns:
         return rows
-    rows = rows.withColumn("_cuisine", F.upper(CUISINE))
-    fallback = literal(presets.DEFAULT_PRIOR)
+    cuisine, fallback = f"upper({CUISINE})", literal(presets.DEFAULT_PRIOR)
     if rates is not None:
-        rows = rates.attach(rows, CUISINE, "_cuisine", "_cuisine_rate")
+        rows = rates.attach(rows, CUISINE, cuisine, "_cuisine_rate")
         fallback = f"coalesce(_cuisine_rate, {literal(rates.overall_rate)}, {fallback})"
-    features = {
-        "cuisine_risk_score": F.coalesce(lookup("_cuisine", priors), F.expr(fallback)),
-        "is_high_risk_cuisine": flag(is_in("_cuisine", presets.HIGH_RISK_CUISINES)),
-        "is_low_risk_cuisine": flag(is_in("_cuisine", presets.LOW_RISK_CUISINES)),
-    }
-    return rows.withColumns(features).drop("_cuisine", "_cuisine_rate")
+    risk = F.coalesce(lookup(cuisine, priors), F.expr(fallback))
+    return rows.withColumn("cuisine_risk_score", risk).drop("_cuisine_rate")

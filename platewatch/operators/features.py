@@ -1,5 +1,7 @@
 """The feature table: every record with its label and all of its features."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,13 @@ from platewatch.functions import dates
 from platewatch.functions.basic import flag, lookup, one_hot
 from platewatch.functions.categories import Keywords, first_category, keyword_flags
 from platewatch.functions.parsing import stripped
+from platewatch.functions.sql import is_in
 from platewatch.operators import history
 from platewatch.operators.encoders import RiskRates, add_area_risk, add_cuisine_risk, borough_prior
 from platewatch.operators.labels import add_label
 from platewatch.schema import LABEL
-from platewatch.sources.scratch import checkpoint
-from platewatch.sources.tables import read_stage, write_stage
+from platewatch.session import side_by_side
+from platewatch.sources.paths import StoragePath
 
 
 def add_calendar_features(rows: DataFrame, day: str = "inspection_date") -> DataFrame:
@@ -58,6 +61,19 @@ def add_borough_centres(rows: DataFrame) -> DataFrame:
     )
 
 
+def add_cuisine_flags(rows: DataFrame) -> DataFrame:
+    """Flag the cuisines that are known to fail most and least often."""
+    if "cuisine_description" not in rows.columns:
+        return rows
+    cuisine = "upper(cuisine_description)"
+    return rows.withColumns(
+        {
+            "is_high_risk_cuisine": flag(is_in(cuisine, presets.HIGH_RISK_CUISINES)),
+            "is_low_risk_cuisine": flag(is_in(cuisine, presets.LOW_RISK_CUISINES)),
+        }
+    )
+
+
 def add_cuisine_categories(
     rows: DataFrame, categories: Keywords = presets.CUISINE_CATEGORIES
 ) -> DataFrame:
@@ -78,12 +94,18 @@ def add_inspection_type_flags(
     """Flag initial inspections, re-inspections and complaints. A type may set several flags."""
     if "inspection_type" not in rows.columns:
         return rows
-    return rows.withColumns(keyword_flags("inspection_type", flags))
+    upper_cased = rows.withColumn("_type", F.upper("inspection_type"))
+    return upper_cased.withColumns(keyword_flags("_type", flags)).drop("_type")
 
 
 def add_text_features(rows: DataFrame) -> DataFrame:
     """Add everything that fixed rules read from a row's borough, cuisine and inspection type."""
-    return add_inspection_type_flags(add_cuisine_categories(add_borough_features(rows)))
+    return (
+        rows.transform(add_borough_features)
+        .transform(add_cuisine_flags)
+        .transform(add_cuisine_categories)
+        .transform(add_inspection_type_flags)
+    )
 
 
 def add_risk_scores(rows: DataFrame, rates: RiskRates) -> DataFrame:
@@ -100,24 +122,21 @@ class FeatureFit:
     """
 
     rates: RiskRates
-    typical_history: DataFrame
+    typical_history: Mapping[str, float | None]
 
     @classmethod
     def learn(cls, records: DataFrame) -> "FeatureFit":
-        labelled = add_label(records)
-        timeline = history.along_timeline(labelled, history.track_record, history.cadence)
-        return cls(RiskRates.learn(labelled), checkpoint(history.typical_values(timeline)))
+        return _timeline_and_fit(add_label(records), LABEL)[1]
 
     def save(self, folder: str) -> None:
-        write_stage(self.rates.table, f"{folder}/rates")
-        write_stage(self.typical_history, f"{folder}/typical_history")
+        self.rates.save(folder)
+        spark = self.rates.table.sparkSession
+        StoragePath(spark, f"{folder}/typical.json").write_text(json.dumps(self.typical_history))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureFit":
-        return cls(
-            RiskRates(read_stage(spark, f"{folder}/rates", "learned rates")),
-            read_stage(spark, f"{folder}/typical_history", "typical history values"),
-        )
+        rates = RiskRates.load(spark, folder)
+        return cls(rates, json.loads(StoragePath(spark, f"{folder}/typical.json").read_text()))
 
 
 def build_features(
@@ -129,9 +148,18 @@ def build_features(
     table is shuffled once; learning reads only the few columns that it needs.
     """
     labelled = add_label(records, label)
+    if fit is None:
+        timeline, fit = _timeline_and_fit(labelled, label)
+    else:
+        timeline = _timeline(labelled, label)
+    filled = history.fill_gaps(timeline, fit.typical_history)
+    return add_calendar_features(add_risk_scores(filled, fit.rates))
+
+
+def _timeline(labelled: DataFrame, label: str) -> DataFrame:
     # Per-row features are shared out between the two sides of the shuffle. All on one side, they
     # would compile to a method too long for the JVM to optimize.
-    timeline = history.along_timeline(
+    return history.along_timeline(
         add_text_features(history.add_violation_flags(labelled)),
         history.track_record,
         history.streaks,
@@ -139,6 +167,16 @@ def build_features(
         history.findings,
         label=label,
     )
-    fit = fit or FeatureFit(RiskRates.learn(labelled, label), history.typical_values(timeline))
-    filled = history.fill_gaps(timeline, fit.typical_history)
-    return add_calendar_features(add_risk_scores(filled, fit.rates))
+
+
+def _timeline_and_fit(labelled: DataFrame, label: str) -> tuple[DataFrame, FeatureFit]:
+    """Learn the rates while the timeline is being laid out and measured."""
+
+    def measured_timeline() -> tuple[DataFrame, dict[str, float | None]]:
+        timeline = _timeline(labelled, label)
+        return timeline, history.typical_values(timeline)
+
+    (timeline, typical), rates = side_by_side(
+        labelled.sparkSession, measured_timeline, lambda: RiskRates.learn(labelled, label)
+    )
+    return timeline, FeatureFit(rates, typical)

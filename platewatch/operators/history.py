@@ -5,7 +5,7 @@ without `camis` is a timeline by itself. Any combination of the feature groups b
 shuffle, and a feature whose input column is absent is left out.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,6 @@ from platewatch.functions.basic import flag
 from platewatch.functions.categories import violation_flags
 from platewatch.functions.outcomes import IS_CRITICAL
 from platewatch.functions.sql import literal
-from platewatch.operators.joins import with_totals
 from platewatch.operators.ordered import Earlier, Measure, Position, Previous, Streak, Total, scan
 from platewatch.schema import LABEL
 
@@ -25,8 +24,8 @@ _YEAR = ("_year",)
 _INSPECTION = (*_YEAR, "inspection_date")
 _TIMELINE = (*_INSPECTION, "row_id")
 
+_GAP = "days_since_last_inspection"
 _FILLED_WITH_MEAN = ("historical_fail_rate", "historical_avg_score")
-_FILLED_WITH_MEDIAN = "days_since_last_inspection"
 _FILLED_WITH_ZERO = (
     "historical_max_score",
     "score_trend",
@@ -125,46 +124,40 @@ def along_timeline(rows: DataFrame, *groups: FeatureGroup, label: str = LABEL) -
     )
 
 
-def typical_values(rows: DataFrame) -> DataFrame:
-    """One row with the mean of each history rate and the exact median of the gaps in days."""
+def typical_values(rows: DataFrame) -> dict[str, float | None]:
+    """The mean of each history rate, and the exact median of the gaps in days."""
     averaged = [name for name in _FILLED_WITH_MEAN if name in rows.columns]
-    if _FILLED_WITH_MEDIAN not in rows.columns:
-        return rows.selectExpr(*(f"avg({name}) AS {name}" for name in averaged))
+    if _GAP not in rows.columns:
+        return rows.selectExpr(*(f"avg({name}) AS {name}" for name in averaged)).first().asDict()
     # Gaps are whole days, so their frequency table is short however many rows there are.
-    by_gap = rows.groupBy(_FILLED_WITH_MEDIAN).agg(
+    by_gap = rows.groupBy(_GAP).agg(
         F.expr("count(*) AS frequency"),
-        *(F.expr(f"struct(sum({name}) AS total, count({name}) AS n) AS {name}") for name in averaged),
+        *(F.expr(f"struct(sum({name}) AS sum, count({name}) AS n) AS {name}") for name in averaged),
     )
-    return by_gap.selectExpr(
-        f"percentile({_FILLED_WITH_MEDIAN}, 0.5, frequency) AS {_FILLED_WITH_MEDIAN}",
-        *(f"try_divide(sum({name}.total), sum({name}.n)) AS {name}" for name in averaged),
+    typical = by_gap.selectExpr(
+        f"percentile({_GAP}, 0.5, frequency) AS {_GAP}",
+        *(f"try_divide(sum({name}.sum), sum({name}.n)) AS {name}" for name in averaged),
     )
+    return typical.first().asDict()
 
 
-def fill_gaps(rows: DataFrame, typical: DataFrame | None = None) -> DataFrame:
+def fill_gaps(rows: DataFrame, typical: Mapping[str, float | None] | None = None) -> DataFrame:
     """Fill undefined history with typical values or 0, and flag overdue inspections.
 
     `typical` is a result of `typical_values`; by default it is taken from `rows` themselves.
     """
-    if typical is None:
-        typical = typical_values(rows)
-    fills = {name: "0" for name in _FILLED_WITH_ZERO}
-    fills |= {name: f"_typical.{name}" for name in typical.columns}
-    filled = (
-        with_totals(rows, typical.selectExpr("struct(*) AS _typical"))
-        .withColumns(
-            {
-                name: F.expr(f"coalesce({name}, {fill})")
-                for name, fill in fills.items()
-                if name in rows.columns
-            }
-        )
-        .drop("_typical")
-    )
-    if _FILLED_WITH_MEDIAN not in rows.columns:
-        return filled
-    overdue = flag(f"{_FILLED_WITH_MEDIAN} > {presets.OVERDUE_DAYS}")
-    return filled.withColumn("inspection_overdue", overdue)
+    fills = dict.fromkeys(_FILLED_WITH_ZERO, "0")
+    for name, value in (typical or typical_values(rows)).items():
+        fills[name] = f"double({literal(value)})"
+    filled = {
+        name: F.expr(f"coalesce({name}, {fill})")
+        for name, fill in fills.items()
+        if name in rows.columns
+    }
+    if _GAP in filled:
+        overdue = f"coalesce({_GAP}, {fills[_GAP]}) > {presets.OVERDUE_DAYS}"
+        filled["inspection_overdue"] = flag(overdue)
+    return rows.withColumns(filled)
 
 
 def add_violation_flags(rows: DataFrame) -> DataFrame:

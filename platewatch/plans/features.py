@@ -102,7 +102,7 @@ def cuisine_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of each row's cuisine, and whether it is known as high or low."""
     rows = labelled(spark, data_dir).drop(*encoders.AREAS)
     scored = encoders.add_cuisine_risk(rows, encoders.RiskRates.learn(rows))
-    return scored.drop(*RECORD_FIELDS, LABEL)
+    return features.add_cuisine_flags(scored).drop(*RECORD_FIELDS, LABEL)
 
 
 def fit_risk_encoders(

@@ -1,11 +1,10 @@
 """Streams that clean, merge, encode or raise alerts on arriving records."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from platewatch.functions.basic import fingerprint
 from platewatch.functions.categories import violation_kind
@@ -17,8 +16,6 @@ from platewatch.sources.json_records import parse_payloads
 from platewatch.sources.keyed_table import KeyedTable
 from platewatch.streaming.runner import for_each_tagged_batch
 
-log = logging.getLogger(__name__)
-
 
 def cleaned_records(payloads: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each distinct, usable record once. The state keeps a digest of each, not the record.
@@ -27,7 +24,7 @@ def cleaned_records(payloads: DataFrame, as_of: date | None = None) -> DataFrame
     """
     records = (
         parse_payloads(payloads.select("payload"))
-        .observe("payloads", F.expr("count(if(is_record, NULL, 1)) AS skipped"))
+        .observe("payloads", F.expr("count(if(is_record, NULL, 1)) AS skipped_payloads"))
         .where("is_record")
         .transform(empty_to_null)
         .select(*RECORD_FIELDS, fingerprint(RECORD_FIELDS).alias("digest"))
@@ -35,14 +32,6 @@ def cleaned_records(payloads: DataFrame, as_of: date | None = None) -> DataFrame
     return drop_unusable(clean_cells(records), as_of).dropDuplicates(["digest"]).drop("digest")
 
 
-def report_skipped_payloads(query: StreamingQuery) -> int:
-    """Log and return how many payloads the recent batches of `cleaned_records` skipped."""
-    observed = (progress.observedMetrics.get("payloads") for progress in query.recentProgress)
-    skipped = sum(figures["skipped"] for figures in observed if figures)
-    log.info("Skipped %d payloads that are not one complete JSON object", skipped)
-    return skipped
-
-
 def keep_current(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Merge each batch of new and corrected rows into a table made by `store_records`."""
 

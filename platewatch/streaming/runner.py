@@ -1,16 +1,30 @@
 """Sources, sinks and the running of streams."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from platewatch.sources.keyed_table import KeyedTable
 from platewatch.sources.paths import require_input
 from platewatch.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 # Bounds a batch, and with it the rows that any one key can bring to a stateful task.
 MAX_FILES_PER_BATCH = 1000
+_LOG_INTERVAL_SECONDS = 30
+
+# Remembering every key ever seen outgrows the heap, so state lives in RocksDB.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_folder(
@@ -61,13 +75,41 @@ def for_each_tagged_batch(
 
 
 def run_stream(
-    writer: DataStreamWriter, checkpoint_folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Work through all that has arrived and stop, or keep looking `every` so often ("5 minutes")."""
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_folder: str, every: str | None = None
+) -> None:
+    """Work through all that has arrived and stop, or keep looking `every` so often ("5 minutes").
+
+    Each batch is logged with its rows and whatever the stream observes about it.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint_folder).trigger(**trigger).start()
+    with _unless_set(spark, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", checkpoint_folder).trigger(**trigger).start()
+    last_logged, has_ended = -1, False
     try:
-        query.awaitTermination()
+        while not has_ended:
+            has_ended = query.awaitTermination(_LOG_INTERVAL_SECONDS)
+            for batch in query.recentProgress:
+                if batch.batchId > last_logged and batch.numInputRows:
+                    _log_batch(batch)
+                    last_logged = batch.batchId
     finally:
         query.stop()
-    return query
+
+
+def _log_batch(batch: StreamingQueryProgress) -> None:
+    observed = (pair for row in batch.observedMetrics.values() for pair in row.asDict().items())
+    figures = "".join(f", {name}={value}" for name, value in observed)
+    log.info("Batch %d: %d rows%s", batch.batchId, batch.numInputRows, figures)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them when it starts."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

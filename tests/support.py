@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.schema import TABLE_SCHEMAS
+from platewatch.models.datasets import feature_names
+from platewatch.schema import LABEL, TABLE_SCHEMAS
 from platewatch.session import Setting
 from platewatch.sources.tables import small_table, table_path
 
@@ -105,3 +107,17 @@ def pairwise_auc(labels: Sequence[int], probabilities: Sequence[float]) -> float
     passed = probabilities[labels == 0]
     wins = [(passed < p).mean() + (passed == p).mean() / 2 for p in probabilities[labels == 1]]
     return float(np.mean(wins))
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def features_and_labels(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, feature matrix and labels of a model matrix, in the order of `row_id`."""
+    table = rows.toArrow().sort_by("row_id")
+    features = np.column_stack([table[name] for name in feature_names(rows)])
+    return table["row_id"].to_numpy(), features, table[LABEL].to_numpy()
