@@ -156,11 +156,11 @@ def add_folds(
     """
 
     def fold(count: int) -> str:
-        short, longer = f"(_class_rows div {count})", f"(_class_rows % {count})"
+        short, longer = f"(_class_size div {count})", f"(_class_size % {count})"
         return (
-            f"int(if(_place < {longer} * ({short} + 1), _place div ({short} + 1),"
-            f" (_place - {longer}) div {short})) AS fold_of_{count}"
+            f"int(if(_number < {longer} * ({short} + 1), _number div ({short} + 1),"
+            f" (_number - {longer}) div {short})) AS fold_of_{count}"
         )
 
-    placed = scan(rows, [label], order, {"_place": Position(), "_class_rows": Total("1")})
-    return placed.selectExpr("* EXCEPT (_place, _class_rows)", *map(fold, fold_counts))
+    placed = scan(rows, [label], order, {"_number": Position(), "_class_size": Total("1")})
+    return placed.selectExpr("* EXCEPT (_number, _class_size)", *map(fold, fold_counts))

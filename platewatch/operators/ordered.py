@@ -18,10 +18,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from platewatch.functions.sql import is_in, literal, literals
+from platewatch.functions.sql import is_in, literal
 from platewatch.session import SEGMENT_ROWS
 from platewatch.sources.scratch import checkpoint
 
@@ -219,8 +219,8 @@ def scan(
     if not cuts:
         return _measure(rows, Over(keys, order), measures).drop("_index")
 
-    is_cut = F.expr(is_in(_group_hash(keys), sorted({cut.group_hash for cut in cuts})))
-    segmented = rows.withColumn("_segment", F.when(is_cut, _segment(rows, keys, order, cuts)))
+    is_cut = is_in(_group_hash(keys), sorted({cut.group_hash for cut in cuts}))
+    segmented = _add_segments(rows, [*keys, *order], cuts, is_cut)
     window = Over([*keys, "_segment"], order)
     carries = _carries(_measure(segmented.where(is_cut), window, measures), keys, order, measures)
     merged = {
@@ -262,17 +262,20 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     )
 
 
-def _segment(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]) -> Column:
-    """The number of cuts before a row, found by binary search."""
-    place = f"struct({', '.join([*keys, *order])})"
-    place_type = rows.selectExpr(place).schema[0].dataType.simpleString()
-    places = literal("[" + ",".join(cut.place for cut in cuts) + "]")
-    steps = literals(2**power for power in reversed(range(len(cuts).bit_length())))
-    probe = f"get(from_json({places}, 'array<{place_type}>'), _found + _step - 1)"
-    return F.expr(
-        f"aggregate(array({steps}), 0, "
-        f"(_found, _step) -> if({probe} < {place}, _found + _step, _found))"
+def _add_segments(rows: DataFrame, columns: Sequence[str], cuts: list[Row], is_cut: str) -> DataFrame:
+    """Add `_segment`: the number of cuts before a row, or null outside the groups that are cut.
+
+    It is a binary search, in which each projection compares with one cut and yields one bit.
+    """
+    rows = rows.selectExpr(
+        "*", f"struct({', '.join(columns)}) AS _place", f"if({is_cut}, 0, NULL) AS _segment"
     )
+    place_type = rows.schema["_place"].dataType.simpleString()
+    for bit in reversed(range(len(cuts).bit_length())):
+        probes = "[" + ",".join(cut.place for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
+        probe = f"get(from_json({literal(probes)}, 'array<{place_type}>'), _segment)"
+        rows = rows.withColumn("_segment", F.expr(f"2 * _segment + if({probe} < _place, 1, 0)"))
+    return rows.drop("_place")
 
 
 def _measure(rows: DataFrame, window: Over, measures: Mapping[str, Measure]) -> DataFrame:

@@ -42,6 +42,7 @@ CHECKED = {
     )
     for name, statement in vars(statements).items()
     if name.isupper()
+    and not name.startswith("_")
     and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
 }
 
