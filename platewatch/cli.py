@@ -169,7 +169,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("platewatch").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (MissingInputError, NoSuchModelError, ValueError) as error:
+    except (FileExistsError, MissingInputError, NoSuchModelError, ValueError) as error:
         print(f"platewatch: {error}", file=sys.stderr)
         return 1
     return 0

@@ -24,19 +24,20 @@ class DashboardTable(NamedTuple):
     name: str
     page: str
     build: Callable[[DataFrame], DataFrame]
+    needs_history: bool = False
 
 
-def history_cards(labelled: DataFrame) -> DataFrame:
+def history_cards(with_history: DataFrame) -> DataFrame:
     """The lookup page's cards, which rate a restaurant by its past failures."""
-    return lookups.risk_cards(add_history(labelled)).drop("icon")
+    return lookups.risk_cards(with_history).drop("icon")
 
 
 DASHBOARD_TABLES = (
     DashboardTable("overview_kpis", "home", reports.overview),
     DashboardTable("monthly_trend", "home", reports.monthly_trend),
     DashboardTable("borough_risk_ranking", "home", reports.borough_ranking),
-    DashboardTable("risk_cards", "lookup", history_cards),
-    DashboardTable("risk_map_sample", "map", maps.map_sample),
+    DashboardTable("risk_cards", "lookup", history_cards, needs_history=True),
+    DashboardTable("risk_map_sample", "map", maps.map_sample, needs_history=True),
     DashboardTable("filter_choices", "analytics", slices.filter_choices),
     DashboardTable("slice_totals", "analytics", slices.slice_totals),
     DashboardTable("slice_grade_distribution", "analytics", slices.slice_grades),
@@ -51,9 +52,11 @@ def publish_dashboard(records: DataFrame, folder: str) -> DataFrame:
     A DataFrame fixes its list of files when it is read, so all tables show one state of the input.
     """
     labelled = add_label(records)
+    with_history = add_history(labelled)
 
     def publish(table: DashboardTable) -> str:
-        written = write_stage(table.build(labelled), f"{folder}/{table.name}")
+        rows = table.build(with_history if table.needs_history else labelled)
+        written = write_stage(rows, f"{folder}/{table.name}")
         return f"{literals([table.name, table.page])}, {written.count()}L"
 
     lines = concurrently(records.sparkSession, publish, DASHBOARD_TABLES)

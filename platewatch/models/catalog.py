@@ -133,7 +133,8 @@ class ModelCatalog:
     def newest(self, name: str) -> SavedModel:
         """The last modified model of a kind, whatever its version; the greatest id if tied."""
         entries = self._entries().where(f"model_name = {literal(family_named(name).name)}")
-        return self._one(entries.orderBy(F.desc("modified_at"), F.desc("model_id")), f"{name} model")
+        newest_first = entries.orderBy(F.desc("modified_at"), F.desc("model_id"))
+        return self._one(newest_first, f"{name} model")
 
     def by_id(self, model_id: int) -> SavedModel:
         return self._one(self._entries().where(f"model_id = {int(model_id)}"), f"model {model_id}")

@@ -11,7 +11,7 @@ from platewatch import presets
 from platewatch.functions.sql import literal, quoted
 from platewatch.operators.ordered import Position, Total, scan
 from platewatch.schema import FINDING_FEATURES, LABEL, MODEL_FEATURES
-from platewatch.sources.scratch import materialize
+from platewatch.sources.scratch import checkpoint
 from platewatch.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def store_matrix(matrix: DataFrame) -> DataFrame:
         F.expr(f"array(count_if({rows}), count_if({rows} AND {LABEL} = 1)) AS {split}")
         for split, rows in splits.items()
     )
-    stored = materialize(matrix.observe(sizes, *figures), "model-matrix")
+    stored = checkpoint(matrix.observe(sizes, *figures))
     for split, (total, failed) in sizes.get.items():
         log.info("Split %s: %d rows, %.1f%% failed", split, total, 100 * failed / max(total, 1))
     return stored

@@ -31,7 +31,7 @@ def distinct_cases(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["case_id", "model_name"])
 
 
-def judged_cases(log: DataFrame) -> DataFrame:
+def complete_cases(log: DataFrame) -> DataFrame:
     """The distinct cases that have both a probability and a known outcome."""
     return distinct_cases(log.where("true_label IS NOT NULL AND probability IS NOT NULL"))
 
@@ -63,11 +63,12 @@ def evaluate(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     swept = scan(_thresholds(cases, by), by, ["_descending"], {"above": Earlier("sum", "failed")})
     right_pairs = "sum(passed * (coalesce(above, 0) + failed / 2))"
     return (
-        swept.groupBy(*by)
+        swept.withColumn("cases", F.expr("failed + passed"))
+        .groupBy(*by)
         .agg(
-            F.expr("sum(failed + passed) AS case_count"),
+            F.expr("sum(cases) AS case_count"),
             F.expr("sum(failed) AS failed_cases"),
-            F.expr("sum(probability * (failed + passed)) / sum(failed + passed) AS mean_probability"),
+            F.expr("sum(probability * cases) / sum(cases) AS mean_probability"),
             *_confusion("failed", "passed"),
             F.expr(f"try_divide({right_pairs}, double(sum(failed)) * sum(passed)) AS roc_auc"),
         )
@@ -131,7 +132,10 @@ def roc_curve(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
         try_divide(coalesce(failed_above, 0) + failed, all_failed) AS true_positive_rate
     )"""
     origin = """struct(
-        0L AS point_no, double(NULL) AS threshold, 0D AS false_positive_rate, 0D AS true_positive_rate
+        0L AS point_no,
+        double(NULL) AS threshold,
+        0D AS false_positive_rate,
+        0D AS true_positive_rate
     )"""
     return scan(_thresholds(cases, by), by, ["_descending"], measures).selectExpr(
         *by, f"inline(if(earlier_points = 0, array({origin}, {point}), array({point})))"

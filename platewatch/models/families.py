@@ -14,6 +14,8 @@ Grid = Mapping[str, Sequence[float | int | str]]
 
 # The greatest depth that Spark's trees support.
 DEEPEST = 30
+# Deeper trees are too large to send to the tasks at every level, so rows remember their nodes.
+_SHALLOW = 10
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Family:
     untuned: Settings
 
     def candidates(self, grid: Grid | None = None) -> list[Settings]:
-        """Every combination of a grid's values. What the grid leaves out is taken from `untuned`."""
+        """Every combination of a grid's values, completed from `untuned`."""
         grid = self.grid if grid is None else grid
         if unknown := sorted(set(grid) - set(self.untuned)):
             raise ValueError(f"{self.name} has no settings {unknown}, only {list(self.untuned)}")
@@ -61,6 +63,7 @@ def _forest(settings: Settings, rows: int, seed: int) -> Estimator:
         maxDepth=settings["depth"],
         minInstancesPerNode=settings["min_leaf"],
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=settings["depth"] > _SHALLOW,
         seed=seed,
     )
 

@@ -1,4 +1,4 @@
-"""Models judged as they would be used: on inspections that lie in their future."""
+"""Models tested as they would be used: on inspections that lie in their future."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -16,7 +16,7 @@ from platewatch.operators.encoders import RiskRates
 from platewatch.operators.labels import add_label
 from platewatch.schema import LABEL
 from platewatch.session import concurrently
-from platewatch.sources.scratch import materialize
+from platewatch.sources.scratch import checkpoint
 from platewatch.sources.tables import small_table
 
 _KNOWN_IN_ADVANCE = (
@@ -71,7 +71,7 @@ def forecast_matrix(records: DataFrame, test_year: int = presets.FIRST_TEST_YEAR
         F.expr(f"min_by(struct({known}), row_id) AS known"),
     )
     with_history = visits.add_visit_history(collapsed).select("*", "known.*").drop("known")
-    inspections = materialize(add_split(with_history, test_year), "inspections")
+    inspections = checkpoint(add_split(with_history, test_year))
     described = (
         features.add_risk_scores(inspections, RiskRates.learn(inspections.where(IS_TRAINING)))
         .transform(features.add_text_features)
@@ -88,10 +88,11 @@ def forecast(
     records: DataFrame, test_year: int = presets.FIRST_TEST_YEAR, family: Family = LOGISTIC
 ) -> DataFrame:
     """The chance that each inspection from `test_year` on fails, as known on the eve of it."""
-    matrix = materialize(forecast_matrix(records, test_year), "forecast-matrix")
+    matrix = checkpoint(forecast_matrix(records, test_year))
     inputs = [name for name in FORECAST_INPUTS if name in matrix.columns]
     model = TrainingSet(matrix.where(IS_TRAINING), features=inputs).fit(family)
-    return model.score(matrix.where(IS_TEST), ["camis", "inspection_date", LABEL]).drop("prediction")
+    scored = model.score(matrix.where(IS_TEST), ["camis", "inspection_date", LABEL])
+    return scored.drop("prediction")
 
 
 def backtest(matrix: DataFrame, years: Sequence[int], family: Family = LOGISTIC) -> DataFrame:

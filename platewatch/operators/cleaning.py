@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def clean(
 ) -> DataFrame:
     """Remove repeated rows, type and standardize the cells, and drop unusable rows.
 
-    Repeats are judged on the raw cells, so rows that differ only in case or padding both stay.
+    Repeats are found in the raw cells, so rows that differ only in case or padding both stay.
     `funnel` receives `raw_rows` and the rows left after each rule, without a pass of its own.
     """
     typed = clean_cells(_count_copies(empty_to_null(normalize_columns(raw)), id_column))
@@ -124,19 +125,17 @@ def cleaning_funnel(
 ) -> DataFrame:
     """One row per cleaning rule, with the rows that it removes and the share left after it."""
     cells = empty_to_null(normalize_columns(raw)).drop(id_column)
-    judged = [name for name in ("inspection_date", "boro") if name in cells.columns]
-    narrow = cells.select(fingerprint(cells.columns).alias("_cells"), *judged)
+    checked = [name for name in ("inspection_date", "boro") if name in cells.columns]
+    narrow = cells.select(fingerprint(cells.columns).alias("_cells"), *checked)
     typed = clean_cells(_count_copies(narrow, id_column))
     steps = ", ".join(
         f"{number}, '{rule}', {before}, {rule}"
-        for number, (before, rule) in enumerate(zip(("raw_rows", *CLEANING_RULES), CLEANING_RULES), 1)
+        for number, (before, rule) in enumerate(pairwise(("raw_rows", *CLEANING_RULES)), 1)
     )
+    columns = "step_no, step_name, rows_before, rows_after"
     return (
-        typed.agg(*_survivor_counts(judged, as_of))
-        .selectExpr(
-            "raw_rows",
-            f"stack({len(CLEANING_RULES)}, {steps}) AS (step_no, step_name, rows_before, rows_after)",
-        )
+        typed.agg(*_survivor_counts(checked, as_of))
+        .selectExpr("raw_rows", f"stack({len(CLEANING_RULES)}, {steps}) AS ({columns})")
         .selectExpr(
             "step_no",
             "step_name",

@@ -1,7 +1,5 @@
 """A first look at a raw export, before anything is cleaned away."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +42,13 @@ def breakdown(typed: DataFrame, codes: int = 20, months: int = 36) -> DataFrame:
             F.expr(f"avg({SCORE_LABEL}) AS fail_rate"),
         )
     )
-    shown = [
-        figures.where(F.col("section").isin(*_WHOLE_SECTIONS)),
-        figures.where("section = 'violation_code'").orderBy(F.desc("row_count"), "item").limit(codes),
-        figures.where("section = 'month'").orderBy(F.desc("item")).limit(months),
-    ]
-    return reduce(DataFrame.unionByName, shown)
+    by_code = figures.where("section = 'violation_code'")
+    by_month = figures.where("section = 'month'")
+    return (
+        figures.where(F.col("section").isin(*_WHOLE_SECTIONS))
+        .unionByName(by_code.orderBy(F.desc("row_count"), "item").limit(codes))
+        .unionByName(by_month.orderBy(F.desc("item")).limit(months))
+    )
 
 
 def headline(typed: DataFrame, id_column: str = "row_id") -> DataFrame:

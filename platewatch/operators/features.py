@@ -80,9 +80,10 @@ def add_cuisine_categories(
     """Add the cuisine's category and a boolean column for each category."""
     if "cuisine_description" not in rows.columns:
         return rows
+    category = first_category("_cuisine", categories, presets.OTHER_CUISINE)
     return (
         rows.withColumn("_cuisine", F.upper("cuisine_description"))
-        .withColumn("cuisine_category", first_category("_cuisine", categories, presets.OTHER_CUISINE))
+        .withColumn("cuisine_category", category)
         .withColumns(one_hot("cuisine_category", [*categories, presets.OTHER_CUISINE], "cuisine"))
         .drop("_cuisine")
     )

@@ -186,3 +186,8 @@ def add_cadence(rows: DataFrame) -> DataFrame:
 def add_findings(rows: DataFrame) -> DataFrame:
     """Add each row's violation flags and the totals of its inspection."""
     return along_timeline(add_violation_flags(rows), findings)
+
+
+def with_risk(rows: DataFrame, risk: str) -> DataFrame:
+    """The rows, with an assumed failure rate as `risk` if they have no such column."""
+    return rows if risk in rows.columns else rows.withColumn(risk, F.lit(presets.ASSUMED_FAIL_RATE))

@@ -262,7 +262,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     )
 
 
-def _add_segments(rows: DataFrame, columns: Sequence[str], cuts: list[Row], is_cut: str) -> DataFrame:
+def _add_segments(
+    rows: DataFrame, columns: Sequence[str], cuts: list[Row], is_cut: str
+) -> DataFrame:
     """Add `_segment`: the number of cuts before a row, or null outside the groups that are cut.
 
     It is a binary search, in which each projection compares with one cut and yields one bit.

@@ -20,10 +20,12 @@ def ranked(
     With a limit, Spark prunes each partition before the shuffle, so groups can be of any size.
     Without one a group meets in one task: use that only for short lists such as the boroughs.
     """
-    if limit is not None and not within:
-        rows = rows.orderBy(*order).limit(limit)
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
-    return numbered.where(f"{name} <= {limit}") if limit is not None and within else numbered
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    if limit is None:
+        return rows.withColumn(name, place)
+    if within:
+        return rows.withColumn(name, place).where(f"{name} <= {limit}")
+    return rows.orderBy(*order).limit(limit).withColumn(name, place)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -39,5 +41,5 @@ def latest_rows(rows: DataFrame, keys: Sequence[str] = ("camis",)) -> DataFrame:
 
 def value_counts(rows: DataFrame, column: str, limit: int | None = None) -> DataFrame:
     """The non-null values of a column with their `row_count` and `place`, most frequent first."""
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(F.expr("count(*) AS row_count"))
+    counts = rows.select(column).dropna().groupBy(column).agg(F.expr("count(*) AS row_count"))
     return ranked(counts, [F.desc("row_count"), column], limit)

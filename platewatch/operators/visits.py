@@ -22,7 +22,7 @@ _BY_DATE = Over(["camis"], ["inspection_date"])
 
 
 def collapse(rows: DataFrame, *extra: Column, label: str = LABEL) -> DataFrame:
-    """One row per inspection of a known restaurant, with its outcome, score and `extra` aggregates."""
+    """One row per inspection of a known restaurant: outcome, score and `extra` aggregates."""
     return (
         rows.where("camis IS NOT NULL")
         .groupBy("camis", "inspection_date")
@@ -79,25 +79,26 @@ def add_visit_history(inspections: DataFrame, label: str = LABEL) -> DataFrame:
 
 def reinspection_outcomes(rows: DataFrame, failing_score: int = presets.FAILING_SCORE) -> DataFrame:
     """Per year, how often an inspection failed by score is followed up, how soon, and how well."""
-    visits = collapse(add_inspection_type_flags(rows), F.expr("max(is_reinspection) = 1 AS is_repeat"))
+    is_repeat = F.expr("max(is_reinspection) = 1 AS is_repeat")
     failures = (
-        visits.selectExpr("*", f"lead(struct(inspection_date, score, is_repeat)) {_BY_DATE} AS next")
+        collapse(add_inspection_type_flags(rows), is_repeat)
+        .selectExpr("*", f"lead(struct(inspection_date, score, is_repeat)) {_BY_DATE} AS next")
         .where(f"score >= {failing_score} AND NOT is_repeat")
         .selectExpr(
             "year(inspection_date) AS inspection_year",
-            "if(next.is_repeat, datediff(next.inspection_date, inspection_date), NULL) AS wait_days",
+            "if(next.is_repeat, datediff(next.inspection_date, inspection_date), NULL) AS wait",
             f"if(next.is_repeat AND next.score < {failing_score}, 1, 0) AS corrected",
         )
     )
     return (
-        failures.groupBy("inspection_year", "wait_days")
+        failures.groupBy("inspection_year", "wait")
         .agg(F.expr("count(*) AS cases"), F.expr("sum(corrected) AS corrected"))
         .groupBy("inspection_year")
         .agg(
             F.expr("sum(cases) AS failed_inspections"),
-            F.expr("sum(if(wait_days IS NULL, 0, cases)) AS followed_up"),
+            F.expr("sum(if(wait IS NULL, 0, cases)) AS followed_up"),
             F.expr("sum(corrected) AS corrected"),
-            F.expr("percentile(wait_days, 0.5, cases) AS median_wait_days"),
+            F.expr("percentile(wait, 0.5, cases) AS median_wait_days"),
         )
         .select(
             "inspection_year",

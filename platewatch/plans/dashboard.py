@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.jobs import publish
 from platewatch.operators import lookups, maps, reports, slices, visits
 from platewatch.operators.histograms import histogram
+from platewatch.operators.history import add_history
 from platewatch.operators.ranking import value_counts
 from platewatch.plans.inputs import EXPORT_DAY, labelled, labelled_by_score, records
 from platewatch.sources.scratch import scratch_path
@@ -145,12 +146,12 @@ def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's card, with its past failure rate, risk level and advice."""
-    return publish.history_cards(labelled(spark, data_dir))
+    return publish.history_cards(add_history(labelled(spark, data_dir)))
 
 
 def risk_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,000 located records, coloured by past failure rate."""
-    return maps.map_sample(labelled(spark, data_dir))
+    return maps.map_sample(add_history(labelled(spark, data_dir)))
 
 
 def risk_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:

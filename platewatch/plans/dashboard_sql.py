@@ -82,7 +82,9 @@ FROM sliced WHERE grade IS NOT NULL GROUP BY {_SLICE}, grade
 def _slice_histograms(bins: int) -> str:
     return f"""
     WITH {SLICED},
-    scores AS (SELECT {_SLICE}, score, count(*) AS n FROM sliced WHERE score IS NOT NULL GROUP BY ALL),
+    scores AS (
+        SELECT {_SLICE}, score, count(*) AS n FROM sliced WHERE score IS NOT NULL GROUP BY ALL
+    ),
     ranges AS (
         SELECT {_SLICE},
             min(score) - if(count(*) = 1, 0.5, 0) AS lo, max(score) + if(count(*) = 1, 0.5, 0) AS hi
@@ -111,7 +113,8 @@ SLICE_RISKIEST_CUISINES = f"""
 WITH {LABELLED}
 SELECT in_boro AS boro, inspection_year, cuisine_description,
     row_number() OVER (
-        PARTITION BY in_boro, inspection_year ORDER BY avg(inspection_failed) DESC, cuisine_description
+        PARTITION BY in_boro, inspection_year
+        ORDER BY avg(inspection_failed) DESC, cuisine_description
     )::INT AS place,
     count(camis) AS record_count,
     avg(inspection_failed) AS fail_rate
@@ -134,7 +137,8 @@ FROM labelled GROUP BY boro
 SEASONAL_FAILURE_RATES = f"""
 WITH {LABELLED}
 SELECT 'month' AS period_kind, month(inspection_date)::INT AS period_no,
-    strftime(inspection_date, '%b') AS period_name, count(*) AS row_count, avg(score_failed) AS fail_rate
+    strftime(inspection_date, '%b') AS period_name,
+    count(*) AS row_count, avg(score_failed) AS fail_rate
 FROM labelled GROUP BY ALL
 UNION ALL
 SELECT 'weekday', (isodow(inspection_date) - 1)::INT, dayname(inspection_date),
@@ -171,7 +175,8 @@ GRADE_SCORE_AGREEMENT = f"""
 WITH {LABELLED}
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY posted_grade) AS share_of_posted
 FROM (
-    SELECT coalesce(grade, '(none)') AS posted_grade, coalesce(score_grade, '(none)') AS score_grade,
+    SELECT coalesce(grade, '(none)') AS posted_grade,
+        coalesce(score_grade, '(none)') AS score_grade,
         count(*) AS row_count, count(DISTINCT camis) AS restaurants
     FROM labelled GROUP BY ALL
 )
@@ -199,7 +204,8 @@ restaurants AS (
     FROM visits GROUP BY ALL
 )
 SELECT boro,
-    row_number() OVER (PARTITION BY boro ORDER BY fail_rate DESC, inspection_date, camis)::INT AS place,
+    row_number() OVER (PARTITION BY boro ORDER BY fail_rate DESC, inspection_date, camis)::INT
+        AS place,
     camis, dba, inspection_date AS last_date, DATE '2025-12-12' - inspection_date AS days_waiting,
     inspection_count, fail_rate, {by_risk("fail_rate")} AS risk_level
 FROM restaurants JOIN (FROM inspections QUALIFY {IS_LATEST}) USING (camis)
@@ -246,9 +252,11 @@ WHERE camis IS NOT NULL QUALIFY {IS_LATEST}
 RISK_MAP_CELLS = f"""
 WITH {LABELLED}
 SELECT floor(latitude * 100)::BIGINT AS lat_cell, floor(longitude * 100)::BIGINT AS lon_cell,
-    count(*) AS row_count, count(DISTINCT camis) AS restaurants, avg(inspection_failed) AS fail_rate,
+    count(*) AS row_count, count(DISTINCT camis) AS restaurants,
+    avg(inspection_failed) AS fail_rate,
     avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude,
-    CASE WHEN fail_rate >= 0.5 THEN 'red' WHEN fail_rate >= 0.3 THEN 'orange' ELSE 'green' END AS colour
+    CASE WHEN fail_rate >= 0.5 THEN 'red' WHEN fail_rate >= 0.3 THEN 'orange' ELSE 'green' END
+        AS colour
 FROM labelled WHERE latitude != 0 AND longitude != 0 GROUP BY lat_cell, lon_cell
 """
 

@@ -9,7 +9,7 @@ from platewatch.models.datasets import IS_TRAINING, Scaler, add_split, store_mat
 from platewatch.operators.features import FeatureFit, build_features
 from platewatch.plans.inputs import labelled, matrix, records
 from platewatch.schema import LABEL
-from platewatch.sources.scratch import materialize, scratch_path
+from platewatch.sources.scratch import checkpoint, scratch_path
 from platewatch.sources.tables import write_stage
 
 # Restaurant and date order, with unknown restaurants last. Needs `with_timeline_order`.
@@ -22,7 +22,7 @@ def with_timeline_order(rows: DataFrame) -> DataFrame:
 
 def training_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The stored training rows of the model matrix."""
-    return materialize(matrix(spark, data_dir, keep=keep).where(IS_TRAINING), "training")
+    return checkpoint(matrix(spark, data_dir, keep=keep).where(IS_TRAINING))
 
 
 def prepare_model_data(

@@ -1,4 +1,4 @@
-"""Judging models by the log of their earlier predictions."""
+"""Evaluating models by the log of their earlier predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,34 +8,34 @@ from platewatch.sources.tables import read_table
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 and exact ROC area of each model."""
-    return evaluation.evaluate(_judged(spark, data_dir)).select(
+    return evaluation.evaluate(_cases(spark, data_dir)).select(
         "model_name", "case_count", *evaluation.SCORES, "roc_auc"
     )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cases by actual and predicted outcome."""
-    return evaluation.confusion_matrix(_judged(spark, data_dir))
+    return evaluation.confusion_matrix(_cases(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision, recall and F1 per class, with accuracy and averages."""
-    return evaluation.classification_report(_judged(spark, data_dir))
+    return evaluation.classification_report(_cases(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's exact ROC curve."""
-    return evaluation.roc_curve(_judged(spark, data_dir))
+    return evaluation.roc_curve(_cases(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC area to within 0.002, without sorting the log."""
-    return evaluation.approximate_roc_auc(_judged(spark, data_dir))
+    return evaluation.approximate_roc_auc(_cases(spark, data_dir))
 
 
 def model_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and ROC area per borough and per month."""
-    return evaluation.quality_by_segment(_judged(spark, data_dir))
+    return evaluation.quality_by_segment(_cases(spark, data_dir))
 
 
 def risk_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +44,5 @@ def risk_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.risk_level_outcomes(cases)
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.judged_cases(read_table(spark, data_dir, "scored_cases"))
+def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.complete_cases(read_table(spark, data_dir, "scored_cases"))

@@ -15,7 +15,8 @@ _CLASS_SCORES = f"""class_scores AS (
     ) AS f1_score
     FROM (
         SELECT model_name, report_line,
-            coalesce(avg((true_label = class)::INT) FILTER (prediction = class), 0) AS precision_score,
+            coalesce(avg((true_label = class)::INT) FILTER (prediction = class), 0)
+                AS precision_score,
             coalesce(avg((prediction = class)::INT) FILTER (true_label = class), 0) AS recall_score,
             count(*) FILTER (true_label = class) AS support,
             count(*) AS case_count,
@@ -57,7 +58,8 @@ WITH {CASES}
 SELECT DISTINCT model_name,
     dense_rank() OVER so_far AS point_no,
     probability AS threshold,
-    sum(1 - true_label) OVER so_far / nullif(sum(1 - true_label) OVER model, 0) AS false_positive_rate,
+    sum(1 - true_label) OVER so_far / nullif(sum(1 - true_label) OVER model, 0)
+        AS false_positive_rate,
     sum(true_label) OVER so_far / nullif(sum(true_label) OVER model, 0) AS true_positive_rate
 FROM cases
 WINDOW model AS (PARTITION BY model_name), so_far AS (model ORDER BY probability DESC)

@@ -68,14 +68,18 @@ FROM lengths
 def _cadence(learned_from: str) -> str:
     return f"""
     WITH {LABELLED},
-    gaps AS (SELECT *, inspection_date - lag(inspection_date) OVER ({TIMELINE}) AS gap FROM labelled),
+    gaps AS (
+        SELECT *, inspection_date - lag(inspection_date) OVER ({TIMELINE}) AS gap FROM labelled
+    ),
     filled AS (
-        SELECT *, coalesce(gap, (SELECT median(gap) FROM gaps WHERE {learned_from})) AS wait FROM gaps
+        SELECT *, coalesce(gap, (SELECT median(gap) FROM gaps WHERE {learned_from})) AS wait
+        FROM gaps
     )
     SELECT row_id,
         wait AS days_since_last_inspection,
         coalesce(wait > 365, false)::INT AS inspection_overdue,
-        inspection_date - min(inspection_date) OVER (PARTITION BY camis, loner) AS restaurant_age_days,
+        inspection_date - min(inspection_date) OVER (PARTITION BY camis, loner)
+            AS restaurant_age_days,
         row_number() OVER (
             PARTITION BY camis, loner, year(inspection_date) ORDER BY inspection_date, row_id
         ) AS inspection_number_this_year
@@ -127,7 +131,7 @@ SELECT row_id,
 FROM inspections
 """
 
-_CENTRES = ", ".join(f"('{name}', {lat}, {lon})" for name, (lat, lon) in presets.BOROUGH_CENTRES.items())
+_CENTRES = ", ".join(str((name, *centre)) for name, centre in presets.BOROUGH_CENTRES.items())
 
 BOROUGH_FEATURES = f"""
 SELECT row_id,
@@ -159,16 +163,16 @@ FROM inspections
 
 INSPECTION_TYPE_FLAGS = """
 SELECT row_id,
-    regexp_matches(coalesce(inspection_type, ''), '(?i)initial|cycle')::INT AS is_initial_inspection,
-    regexp_matches(coalesce(inspection_type, ''), '(?i)re-?inspection')::INT AS is_reinspection,
-    regexp_matches(coalesce(inspection_type, ''), '(?i)complaint')::INT AS is_complaint_inspection
-FROM inspections
+    regexp_matches(kind, '(?i)initial|cycle')::INT AS is_initial_inspection,
+    regexp_matches(kind, '(?i)re-?inspection')::INT AS is_reinspection,
+    regexp_matches(kind, '(?i)complaint')::INT AS is_complaint_inspection
+FROM (SELECT row_id, coalesce(inspection_type, '') AS kind FROM inspections)
 """
 
 
 def _rate(category: str, min_rows: int, learned_from: str) -> str:
     peers = f"FILTER ({learned_from}) OVER (PARTITION BY {category})"
-    return f"CASE WHEN count({category}) {peers} >= {min_rows} THEN avg(inspection_failed) {peers} END"
+    return f"if(count({category}) {peers} >= {min_rows}, avg(inspection_failed) {peers}, NULL)"
 
 
 def _area_risk(learned_from: str) -> str:
@@ -197,7 +201,8 @@ def _cuisine_risk(learned_from: str) -> str:
         ) AS cuisine_risk_score,
         coalesce(prior >= 0.685, false)::INT AS is_high_risk_cuisine,
         coalesce(prior <= 0.338, false)::INT AS is_low_risk_cuisine
-    FROM labelled LEFT JOIN (VALUES {priors}) priors (name, prior) ON upper(cuisine_description) = name
+    FROM labelled
+    LEFT JOIN (VALUES {priors}) priors (name, prior) ON upper(cuisine_description) = name
     """
 
 

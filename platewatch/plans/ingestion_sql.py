@@ -3,6 +3,7 @@
 from platewatch.schema import RECORD_FIELDS
 
 _FIELDS = ", ".join(RECORD_FIELDS)
+_TEXT_FIELDS = ("dba", "boro", "cuisine_description", "grade", "critical_flag")
 _IN_A_BOROUGH = "boro IN ('MANHATTAN', 'BROOKLYN', 'QUEENS', 'BRONX', 'STATEN ISLAND')"
 _IS_PAST = "inspection_date <= DATE '2025-12-12'"
 
@@ -45,7 +46,7 @@ _TYPED = {
 }
 _CLEANED = {
     **_TYPED,
-    **{name: _text(name) for name in ("dba", "boro", "cuisine_description", "grade", "critical_flag")},
+    **{name: _text(name) for name in _TEXT_FIELDS},
     "zipcode": "CASE WHEN zipcode[:5] NOT IN ('NAN', 'NONE', 'nan') THEN zipcode[:5] END",
 }
 
@@ -100,7 +101,8 @@ UNREADABLE_VALUES = " UNION ALL ".join(
 
 MISSING_PROFILE = f"""
 SELECT column_name, missing_count,
-    round_even(1000 * missing_count / (SELECT count(*) FROM export_rows), 0) / 10 AS missing_percent,
+    round_even(1000 * missing_count / (SELECT count(*) FROM export_rows), 0) / 10
+        AS missing_percent,
     row_number() OVER (ORDER BY missing_count DESC, column_name)::INT AS place
 FROM (
     UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE row_id)) FROM {_RAW})
@@ -120,7 +122,8 @@ EXPLORATION_REPORT = f"""
 WITH typed AS (SELECT {_replaced(_TYPED)} FROM {_RAW}),
 items AS (
     UNPIVOT (
-        SELECT *, strftime(inspection_date, '%Y-%m') AS month, strftime(inspection_date, '%m') AS season
+        SELECT *,
+            strftime(inspection_date, '%Y-%m') AS month, strftime(inspection_date, '%m') AS season
         FROM typed
     ) ON boro, grade, critical_flag, cuisine_description, violation_code, month, season
     INTO NAME section VALUE item
@@ -132,7 +135,8 @@ SELECT section, item,
     count(*) FILTER (score >= 14) / count(*) AS fail_rate
 FROM items GROUP BY section, item
 QUALIFY CASE section
-    WHEN 'violation_code' THEN row_number() OVER (PARTITION BY section ORDER BY row_count DESC, item) <= 20
+    WHEN 'violation_code'
+        THEN row_number() OVER (PARTITION BY section ORDER BY row_count DESC, item) <= 20
     WHEN 'month' THEN row_number() OVER (PARTITION BY section ORDER BY item DESC) <= 36
     ELSE true
 END

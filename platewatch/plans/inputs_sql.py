@@ -41,7 +41,7 @@ ADVICE = ("Immediate attention recommended", "Monitor closely", "Normal risk pro
 
 def by_risk(risk: str, high: str = "HIGH", medium: str = "MEDIUM", low: str = "LOW") -> str:
     """SQL for one of three texts, by the risk level of a rate or probability."""
-    return f"CASE WHEN {risk} >= 0.7 THEN '{high}' WHEN {risk} >= 0.4 THEN '{medium}' ELSE '{low}' END"
+    return f"if({risk} >= 0.7, '{high}', if({risk} >= 0.4, '{medium}', '{low}'))"
 
 
 def roc_areas(cases: str, keys: str) -> str:

@@ -11,7 +11,7 @@ from platewatch.operators.features import build_features
 from platewatch.operators.lookups import risk_cards
 from platewatch.operators.ranking import latest_rows
 from platewatch.plans.inputs import matrix, records
-from platewatch.sources.scratch import materialize, scratch_path
+from platewatch.sources.scratch import checkpoint, scratch_path
 
 
 def score_with_newest_model(
@@ -57,8 +57,8 @@ def restaurant_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that raise each restaurant's current risk most."""
     model = ModelCatalog(spark, data_dir).newest(LOGISTIC.name).model
     latest = latest_rows(matrix(spark, data_dir, keep=["camis", "inspection_date"]))
-    return explain.risk_reasons(materialize(latest, "latest"), model)
+    return explain.risk_reasons(checkpoint(latest), model)
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(matrix(spark, data_dir).where(IS_TEST), "test")
+    return checkpoint(matrix(spark, data_dir).where(IS_TEST))

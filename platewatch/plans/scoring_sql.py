@@ -14,11 +14,15 @@ def _inputs(models: str, rows: str) -> str:
     """The tables `models`, `matrix` and `cells`, which is the matrix with one value per row."""
     return f"""models AS ({models}),
     matrix AS MATERIALIZED (SELECT * FROM ({PREPARE_MODEL_DATA}) WHERE {rows}),
-    cells AS MATERIALIZED (UNPIVOT matrix ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE value)"""
+    cells AS MATERIALIZED (
+        UNPIVOT matrix ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE value
+    )"""
 
 
 _TEST_ROWS = "data_split = 'test'"
-_LATEST_ROWS = f"row_id IN (SELECT row_id FROM inspections WHERE camis IS NOT NULL QUALIFY {IS_LATEST})"
+_LATEST_ROWS = f"""row_id IN (
+    SELECT row_id FROM inspections WHERE camis IS NOT NULL QUALIFY {IS_LATEST}
+)"""
 
 _SCORED = f"""nodes AS MATERIALIZED (
     SELECT *, list_position({list(MODEL_FEATURES)}, feature) AS feature_no
@@ -41,7 +45,8 @@ terms AS (
 ),
 scored AS (
     SELECT row_id, model_id,
-        if(model_name = 'random_forest', total / terms, 1 / (1 + exp(-intercept - total))) AS probability
+        if(model_name = 'random_forest', total / terms, 1 / (1 + exp(-intercept - total)))
+            AS probability
     FROM (
         SELECT row_id, model_id, sum(term::DECIMAL(18, 13))::DOUBLE AS total, count(*) AS terms
         FROM terms GROUP BY ALL
@@ -69,7 +74,8 @@ FROM scored JOIN matrix USING (row_id) JOIN inspections USING (row_id)
 EVALUATE_SAVED_MODELS = f"""
 WITH RECURSIVE {_inputs("FROM saved_models", _TEST_ROWS)}, {_SCORED},
 cases AS MATERIALIZED (
-    SELECT model_id, probability, inspection_failed AS true_label FROM scored JOIN matrix USING (row_id)
+    SELECT model_id, probability, inspection_failed AS true_label
+    FROM scored JOIN matrix USING (row_id)
 )
 SELECT model_id, model_name, model_version,
     count(probability) AS test_rows,
@@ -89,12 +95,16 @@ _ATTRIBUTIONS = """attributions AS (
     FROM cells JOIN model_weights USING (feature) JOIN models USING (model_id)
 )"""
 
+_PER_FEATURE = ", ".join(
+    f"sum(attribution) FILTER (feature = '{name}') AS {name}" for name in MODEL_FEATURES
+)
+
 LINEAR_ATTRIBUTIONS = f"""
 WITH {_inputs(_newest("logistic_regression"), _TEST_ROWS)}, {_ATTRIBUTIONS}
 SELECT row_id,
     intercept + sum(term - attribution) AS base_value,
     intercept + sum(term) AS log_odds,
-    {", ".join(f"sum(attribution) FILTER (feature = '{name}') AS {name}" for name in MODEL_FEATURES)}
+    {_PER_FEATURE}
 FROM attributions GROUP BY row_id, intercept
 """
 

@@ -14,7 +14,8 @@ MERGE_DAILY_UPDATES = f"""
 WITH {_MERGED}
 SELECT row_id,
     CASE WHEN update_id IS NULL THEN 'kept'
-        WHEN row_id IN (SELECT row_id FROM inspections) THEN 'replaced' ELSE 'added' END AS change_kind,
+        WHEN row_id IN (SELECT row_id FROM inspections) THEN 'replaced'
+        ELSE 'added' END AS change_kind,
     * EXCLUDE (row_id, pulled_at)
 FROM merged
 """
@@ -48,7 +49,8 @@ FROM inspection_updates WHERE camis IS NOT NULL AND alert_kind IS NOT NULL
 
 def _stored_rate(area: str) -> str:
     return f"""(
-        SELECT avg(inspection_failed) FROM labelled WHERE {area} = arrived.{area} HAVING count(*) >= 20
+        SELECT avg(inspection_failed) FROM labelled WHERE {area} = arrived.{area}
+        HAVING count(*) >= 20
     )"""
 
 
@@ -85,8 +87,9 @@ WITH {LABELLED}
 SELECT camis, count(*) AS row_count, avg(inspection_failed) AS fail_rate, max(score) AS worst_score,
     max(inspection_date) AS last_date,
     last(score ORDER BY inspection_date, row_id) AS last_score,
-    length(regexp_extract(string_agg(inspection_failed, '' ORDER BY inspection_date, row_id), '1*$'))
-        AS current_fail_streak,
+    length(regexp_extract(
+        string_agg(inspection_failed, '' ORDER BY inspection_date, row_id), '1*$'
+    )) AS current_fail_streak,
     {by_risk("fail_rate")} AS risk_level
 FROM labelled WHERE camis IS NOT NULL GROUP BY camis
 """

@@ -137,5 +137,8 @@ RISK_LEVELS = (
 )
 MAP_COLOURS = {"red": 0.5, "orange": 0.3, "green": 0.0}
 
+# The failure rate that cards and map markers show for a table without history features.
+ASSUMED_FAIL_RATE = 0.35
+
 # A model predicts failure above this probability.
 DECISION_THRESHOLD = 0.5

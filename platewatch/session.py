@@ -27,6 +27,8 @@ SEGMENT_ROWS = Setting("spark.platewatch.segmentRows", 32_768)
 BROADCAST_ROWS = Setting("spark.platewatch.broadcastRows", 200_000)
 # The points that one task of the neighbour search indexes.
 CELL_ROWS = Setting("spark.platewatch.cellRows", 65_536)
+# CSV files of more bytes than this are split among tasks, even if cells hold line breaks.
+WHOLE_FILE_BYTES = Setting("spark.platewatch.wholeFileBytes", 512 * 2**20)
 # Independent jobs, such as the fits of a grid search, that are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.platewatch.concurrentJobs", 8)
 

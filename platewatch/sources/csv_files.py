@@ -1,20 +1,19 @@
 """Headered CSV files: raw exports coming in, and typed tables going out and back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from platewatch.functions.sql import quoted
 from platewatch.schema import RECORD_FIELDS, column_name
-from platewatch.sources.paths import MissingInputError, require_input
+from platewatch.session import WHOLE_FILE_BYTES
+from platewatch.sources.csv_lines import records_of
+from platewatch.sources.paths import MissingInputError, require_input, require_replaceable
 
 # Quotes are doubled, a backslash is plain text, and padding belongs to the value.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Cells may hold line breaks, so Spark cannot split a file; this bounds what one reader gets.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Keeps written files small enough for one task each to read back.
 ROWS_PER_FILE = 500_000
 
 
@@ -27,26 +26,38 @@ def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> Data
     """Read raw exports as text, in columns named after their headers.
 
     The files of a folder share one column order, but some may stop before the optional fields.
-    Absent fields and the cells of records that are cut short are null. Turn `multi_line` off
-    if no cell holds a line break: Spark can then split large files among tasks.
+    Absent fields and the cells of records that are cut short are null.
+
+    Spark gives a whole file to one task if cells may hold line breaks, so large files are read as
+    lines instead and put together again. Turning `multi_line` off saves that work.
     """
     require_input(spark, path, "CSV export")
-    if not spark.read.text(path).head(1):
-        raise MissingInputError(f"No CSV export found at {path}: it holds no lines")
-    options = {**_DIALECT, "multiLine": multi_line}
+    largest = spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()[0]
+    if not largest:
+        raise MissingInputError(f"No CSV export found at {path}: it holds no data")
+    options = {**_DIALECT, "header": True, "multiLine": multi_line}
     names = [column_name(header) for header in spark.read.csv(path, **options).columns]
     names += [field for field in RECORD_FIELDS if field not in names]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.csv(path, schema=schema, **options)
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    rows = spark.read.csv(path, schema=schema, **options)
+
+    limit = WHOLE_FILE_BYTES.get(spark)
+    if largest <= limit or not multi_line:
+        return rows
+    lines = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {limit}")
+    cells = records_of(lines).select(F.from_csv("record", schema, _DIALECT).alias("cells"))
+    return rows.where(f"_metadata.file_size <= {limit}").union(cells.select("cells.*"))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files. Each file keeps the order of its partition."""
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder, mode="overwrite", **_DIALECT)
+    require_replaceable(rows.sparkSession, folder)
+    writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.csv(folder, mode="overwrite", header=True, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_csv` wrote, with its types. Empty text returns as null."""
     return spark.read.csv(
-        folder, schema=schema, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT
+        folder, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT
     )

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc,inspection_year=*}"
+
 
 class MissingInputError(FileNotFoundError):
     """An input that a job needs is absent or was never finished."""
@@ -38,14 +42,17 @@ class StoragePath:
                 return self._files.getFileStatus(path._path).getModificationTime()
         return None
 
-    def finished_children(self) -> dict[str, int]:
+    def finished_children(self, pattern: str = "*") -> dict[str, int]:
         """The finished folders in this one, each with its time of finishing in epoch ms."""
-        markers = self._files.globStatus((self / "*/_SUCCESS")._path) or []
         return {
             marker.getPath().getParent().getName(): marker.getModificationTime()
-            for marker in markers
+            for marker in self._matching(f"{pattern}/_SUCCESS")
         }
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether this is a folder in which every name matches the glob pattern."""
+        return len(self._files.listStatus(self._path)) == len(self._matching(pattern))
+
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._path, True)
         try:
@@ -67,8 +74,18 @@ class StoragePath:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def _matching(self, pattern: str) -> Sequence:
+        return self._files.globStatus((self / pattern)._path) or []
+
 
 def require_input(spark: SparkSession, location: str, description: str) -> None:
     """Stop with a message that names the input if nothing is stored at `location`."""
     if not StoragePath(spark, location).exists():
         raise MissingInputError(f"No {description} found at {location}")
+
+
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Stop unless `location` is free or an earlier output, so a mistyped path destroys nothing."""
+    path = StoragePath(spark, location)
+    if path.exists() and not path.holds_only(_WRITTEN_BY_SPARK):
+        raise FileExistsError(f"Will not replace {location}: it is not a table written by Spark")

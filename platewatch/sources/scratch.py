@@ -32,13 +32,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a narrow result once and cut its lineage."""
+    """Compute a result once and cut its lineage, for later passes that need its whole rows."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a wide result once, as Parquet, so that later passes read only what they need."""
+    """Compute a result once as Parquet, for later passes that each need a few of its columns."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)

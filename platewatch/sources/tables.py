@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewatch.schema import TABLE_SCHEMAS
-from platewatch.sources.paths import require_input
+from platewatch.sources.paths import require_input, require_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,6 +34,7 @@ def write_stage(rows: DataFrame, path: str, by_year: bool = False) -> DataFrame:
     With `by_year` it is partitioned by `inspection_year`, so that a reader of some years
     skips the files of the others.
     """
+    require_replaceable(rows.sparkSession, path)
     if by_year:
         rows = rows.withColumn("inspection_year", F.year("inspection_date"))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -32,7 +32,7 @@ def model_monitor(predictions: DataFrame) -> DataFrame:
 
     To count a case once however far apart its copies arrive, the state also keeps each case's id.
     """
-    cases = evaluation.judged_cases(predictions.where("inspection_date IS NOT NULL"))
+    cases = evaluation.complete_cases(predictions.where("inspection_date IS NOT NULL"))
     by_month = cases.withColumn("year_month", year_month("inspection_date"))
     counts = evaluation.confusion_counts(by_month, MONITOR_KEYS)
     return counts.withColumn("accuracy", evaluation.scores()["accuracy"])

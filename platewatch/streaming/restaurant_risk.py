@@ -46,10 +46,7 @@ class RestaurantRisk:
         labelled = add_label(records.where("camis IS NOT NULL"))
         totals = checkpoint(self._merged_totals(labelled))
         if self._open_failures.upserted(tag) is None:
-            if self._open_failures.needs_snapshot():
-                still_open = _after_last_pass(self._open_failures.read(), self._totals.read())
-                self._open_failures.replace(still_open)
-            self._open_failures.upsert(_after_last_pass(labelled.where(f"{LABEL} = 1"), totals), tag)
+            self._remember(_after_last_pass(labelled.where(f"{LABEL} = 1"), totals), tag)
         streaks = _after_last_pass(self._open_failures.read(), totals).groupBy("camis").count()
         changed = totals.join(streaks, "camis", "left").selectExpr(
             "camis", *_TOTALS, "coalesce(count, 0) AS current_fail_streak"
@@ -58,7 +55,7 @@ class RestaurantRisk:
 
     def read(self) -> DataFrame:
         """One row per restaurant."""
-        return self._totals.read().selectExpr(
+        restaurants = self._totals.read().selectExpr(
             "camis",
             "row_count",
             "failed_rows / row_count AS fail_rate",
@@ -66,7 +63,15 @@ class RestaurantRisk:
             "last_row.inspection_date AS last_date",
             "last_row.score AS last_score",
             "current_fail_streak",
-        ).withColumn("risk_level", risk_level("fail_rate"))
+        )
+        return restaurants.withColumn("risk_level", risk_level("fail_rate"))
+
+    def _remember(self, failures: DataFrame, tag: str) -> None:
+        """Store open failures. Now and then, forget those that a pass has closed since."""
+        if self._open_failures.needs_snapshot():
+            still_open = _after_last_pass(self._open_failures.read(), self._totals.read())
+            self._open_failures.replace(still_open)
+        self._open_failures.upsert(failures, tag)
 
     def _merged_totals(self, labelled: DataFrame) -> DataFrame:
         parts = labelled.selectExpr(

@@ -32,7 +32,8 @@ def watch_folder(
 ) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, as a stream."""
     require_input(spark, folder, "landing folder")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
@@ -82,7 +83,11 @@ def run_stream(
     Each batch is logged with its rows and whatever the stream observes about it.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _unless_set(spark, _STATE_ON_DISK):
+    settings = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Spark does not adapt the partitions of stateful queries, and each has a store to open.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_set(spark, settings):
         query = writer.option("checkpointLocation", checkpoint_folder).trigger(**trigger).start()
     last_logged, has_ended = -1, False
     try:

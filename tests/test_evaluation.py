@@ -31,8 +31,9 @@ def test_an_absent_class_gives_zero_scores_and_no_area(spark):
     measured = evaluation.evaluate(cases).select(*evaluation.SCORES, "roc_auc").first()
     assert measured == (1, 0, 0, 0, None)
     assert evaluation.approximate_roc_auc(cases).collect() == [("a", 0, 2, None)]
-    assert sorted(values(evaluation.confusion_matrix(cases), "case_count", by="actual")) == [0, 0, 0, 2]
-    assert values(evaluation.roc_curve(cases), "true_positive_rate", by="point_no") == [0, None, None]
+    matrix, curve = evaluation.confusion_matrix(cases), evaluation.roc_curve(cases)
+    assert values(matrix, "case_count", by=["actual", "predicted"]) == [0, 0, 0, 2]
+    assert values(curve, "true_positive_rate", by="point_no") == [0, None, None]
 
 
 def test_the_estimated_area_is_close_on_the_prediction_log(spark, data_dir):

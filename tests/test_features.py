@@ -132,7 +132,7 @@ def test_an_area_needs_twenty_rows_for_a_rate_of_its_own(spark):
 
 def test_cuisine_risk_is_the_prior_then_the_own_rate_then_the_overall_rate(spark):
     cuisines = ["THAI"] * 101 + ["BASQUE"] * 49 + ["Basque"] + ["CZECH"] * 49
-    rows = [{"cuisine_description": name, "grade": "C" if "B" in name else "A"} for name in cuisines]
+    rows = [{"cuisine_description": name, "score": 20.0 * ("B" in name)} for name in cuisines]
     labelled = add_label(make_records(spark, rows))
 
     def risks(rates):

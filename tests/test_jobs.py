@@ -178,4 +178,5 @@ def _check_reports(folder: Path) -> None:
         assert model["balanced_rows"] > model["train_rows"] and model["balanced_rows"] % 2 == 0
     assert len(pq.read_table(folder / "confusion_matrix")) == 4
     assert len(pq.read_table(folder / "top_features")) == 20
+    assert len(pq.read_table(folder / "tuning")) == 2 * (5 + 3 + 3)
     assert len(pq.read_table(folder / "roc_curves")["model_name"].unique()) == 3

@@ -17,8 +17,9 @@ def brute_force(ids: np.ndarray, points: np.ndarray, count: int = 5) -> list[tup
     found = []
     for row_id, point in zip(ids, points):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))
-        nearest = [other for other in np.lexsort((ids, distances))[: count + 1] if ids[other] != row_id]
-        found += [(row_id, n, ids[other], distances[other]) for n, other in enumerate(nearest[:count], 1)]
+        by_distance = np.lexsort((ids, distances))
+        for place, other in enumerate(by_distance[ids[by_distance] != row_id][:count], 1):
+            found.append((row_id, place, ids[other], distances[other]))
     return found
 
 
@@ -91,7 +92,8 @@ def test_synthetic_rows_even_out_the_classes_between_near_parents(matrix, balanc
     places = {(row_id, other): place for row_id, place, other, _ in nearest}
     drawn = [places[pair] for pair in zip(synthetic.row_id, synthetic.neighbour_row_id)]
     np.testing.assert_allclose(np.bincount(drawn)[1:] / len(drawn), 0.2, atol=0.03)
-    np.testing.assert_allclose(synthetic.mix.quantile([0, 0.25, 0.5, 1]), [0, 0.25, 0.5, 1], atol=0.03)
+    shares = [0, 0.25, 0.5, 1]
+    np.testing.assert_allclose(synthetic.mix.quantile(shares), shares, atol=0.03)
 
 
 def test_oversampling_does_not_depend_on_how_rows_are_stored(spark, matrix, balanced):
@@ -99,7 +101,9 @@ def test_oversampling_does_not_depend_on_how_rows_are_stored(spark, matrix, bala
         assert_same_rows(oversample(matrix.where(IS_TRAINING).repartition(3)), balanced)
 
 
-@pytest.mark.parametrize(("failed", "passed", "added"), [(0, 4, 0), (1, 4, 0), (2, 9, 7), (3, 3, 0)])
+@pytest.mark.parametrize(
+    ("failed", "passed", "added"), [(0, 4, 0), (1, 4, 0), (2, 9, 7), (3, 3, 0)]
+)
 def test_oversampling_needs_two_parents_and_an_imbalance(spark, failed, passed, added):
     rows = spark.range(failed + passed).selectExpr(
         "id AS row_id", f"int(id < {failed}) AS {LABEL}", "double(id) AS prev_score"

@@ -1,5 +1,6 @@
 """Reports, lookups and estimates: their edge cases, their error bounds and their plans."""
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -8,6 +9,7 @@ import pytest
 
 from platewatch.operators import lookups, maps, slices
 from platewatch.operators.histograms import histogram
+from platewatch.operators.history import add_history
 from platewatch.plans import dashboard, dashboard_sql, features_sql
 from platewatch.plans.inputs import labelled
 from tests.support import (
@@ -51,8 +53,9 @@ def test_one_slice_has_the_rows_that_the_totals_count_and_filters_at_the_scan(sp
 
 def test_the_cuisine_ranking_reads_five_columns_and_shuffles_once(spark, data_dir):
     ranking = dashboard.riskiest_cuisines(spark, data_dir)
-    columns = "camis:bigint,cuisine_description:string,critical_flag:string,score:double,grade:string"
-    assert f"ReadSchema: struct<{columns}>" in physical_plan(ranking, "formatted")
+    read = re.search("ReadSchema: (.*)", physical_plan(ranking, "formatted"))[1]
+    needed = ["camis", "cuisine_description", "critical_flag", "score", "grade"]
+    assert re.findall(r"(\w+):", read) == needed
     assert physical_plan(ranking).count("Exchange") == 1
 
 
@@ -61,8 +64,10 @@ def test_restaurant_estimates_are_close(spark, data_dir):
     compared = run_sql(
         data_dir,
         f"""WITH {dashboard_sql.SLICED}
-        FROM (SELECT {keys}, count(*) AS exact_rows, count(DISTINCT camis) AS exact FROM sliced GROUP BY ALL)
-        FULL JOIN estimates USING ({keys})""",
+        FROM (
+            SELECT {keys}, count(*) AS exact_rows, count(DISTINCT camis) AS exact
+            FROM sliced GROUP BY ALL
+        ) FULL JOIN estimates USING ({keys})""",
         estimates=dashboard.approx_restaurant_counts(spark, data_dir).toArrow(),
     )
     for row in compared.to_pylist():
@@ -96,7 +101,7 @@ def test_the_map_sample_is_even_repeatable_and_rated_over_the_whole_table(spark,
     rows = labelled(spark, data_dir)
     sample = dashboard.risk_map_sample(spark, data_dir).toArrow()
     assert len(set(sample["row_id"].to_pylist())) == len(sample) == 1000
-    assert_same_rows(maps.map_sample(rows.repartition(5)), sample)
+    assert_same_rows(maps.map_sample(add_history(rows.repartition(5))), sample)
 
     rates = f"SELECT row_id, historical_fail_rate FROM ({features_sql.HISTORY_FEATURES})"
     expected = run_sql(data_dir, f"{rates} SEMI JOIN drawn USING (row_id)", drawn=sample)
@@ -113,6 +118,12 @@ def test_a_location_needs_both_coordinates(spark):
     assert values(maps.located(records), "row_id") == [1]
 
 
+def test_cards_and_markers_without_history_show_an_assumed_rate(spark):
+    records = make_records(spark, [{"latitude": 40.7, "longitude": -73.9}])
+    card, marker = lookups.risk_cards(records).first(), maps.map_sample(records).first()
+    assert (card.historical_fail_rate, card.risk_level, marker.colour) == (0.35, "LOW", "orange")
+
+
 @pytest.fixture(scope="module")
 def renamed(spark):
     """Invented restaurants, one of which changed its name."""

@@ -13,6 +13,7 @@ import pytest
 from platewatch.jobs.publish import export_timelines
 from platewatch.plans import ingestion, ingestion_sql
 from platewatch.schema import RECORD_FIELDS
+from platewatch.session import SEGMENT_ROWS, WHOLE_FILE_BYTES
 from platewatch.sources.csv_files import read_export
 from platewatch.sources.json_records import parse_payloads
 from platewatch.sources.keyed_table import KeyedTable
@@ -32,7 +33,7 @@ from tests.support import (
 
 def awkward_texts(count: int) -> list[str]:
     draw = random.Random(3)
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\n\n", "\r", "\r\n", " ", "\t", "#", "é", "寿", "0"]
+    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\n\n", "\r", "\r\n", *" \t#é寿0"]
     return pieces + ["".join(draw.choices(pieces, k=draw.randint(2, 5))) for _ in range(count)]
 
 
@@ -48,8 +49,16 @@ def test_export_files_read_as_pythons_csv_module_reads_them(spark, data_dir):
     assert_same_rows(ingestion.ingest_export_files(spark, data_dir), expected)
 
 
+@pytest.fixture(params=["whole", "split"])
+def any_file_size(request, spark):
+    """Treat files as small enough for one task, and then as too large."""
+    limits = {WHOLE_FILE_BYTES: 20, SEGMENT_ROWS: 200, "spark.sql.files.maxPartitionBytes": 1000}
+    with configured(spark, limits if request.param == "split" else {}):
+        yield
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_export_cells_arrive_unchanged(spark, tmp_path, quoting):
+def test_export_cells_arrive_unchanged(spark, tmp_path, any_file_size, quoting):
     texts = awkward_texts(500)
     with open(tmp_path / "export.csv", "w", newline="") as file:
         writer = csv.writer(file, quoting=quoting, lineterminator="\n")
@@ -59,7 +68,7 @@ def test_export_cells_arrive_unchanged(spark, tmp_path, quoting):
     assert values(export, "dba", "violation_description", by="camis") == list(zip(texts, texts))
 
 
-def test_exports_may_be_short_blank_or_end_lines_with_a_carriage_return(spark, tmp_path):
+def test_export_lines_may_be_short_blank_or_end_in_crlf(spark, tmp_path, any_file_size):
     (tmp_path / "a.csv").write_bytes(b"CAMIS,DBA,BORO\r\n1,ONE,Bronx\r\n\r\n2\r\n")
     (tmp_path / "b.csv").write_bytes(b'Camis,Dba\n3,""\n')
     (tmp_path / "c.csv").write_bytes(b"camis,dba,boro\n")
@@ -72,6 +81,12 @@ def test_exports_may_be_short_blank_or_end_lines_with_a_carriage_return(spark, t
     ]
 
 
+def test_a_quote_inside_an_unquoted_cell_is_plain_text(spark, tmp_path, any_file_size):
+    (tmp_path / "a.csv").write_text('CAMIS,DBA\n1,12" PIZZA\n2,PLAIN\n3,SUBS 6"\n4,"TWO\nLINES"\n')
+    names = values(read_export(spark, str(tmp_path)), "dba", by="camis")
+    assert names == ['12" PIZZA', "PLAIN", 'SUBS 6"', "TWO\nLINES"]
+
+
 @pytest.mark.parametrize("folder", ["absent", ""])
 def test_a_missing_export_stops_with_its_path(spark, tmp_path, folder):
     with pytest.raises(MissingInputError, match=f"No CSV export found at {tmp_path}"):
@@ -102,7 +117,8 @@ def test_only_one_complete_json_object_is_a_record(spark):
     ]
     payloads = make_table(spark, "api_records", [{"payload": text} for text in [*records, *others]])
     parsed = parse_payloads(payloads).where("is_record")
-    assert values(parsed, "record_id", "dba", by="record_id") == list(enumerate(records.values(), 1))
+    names = values(parsed, "record_id", "dba", by="record_id")
+    assert names == list(enumerate(records.values(), 1))
     assert physical_plan(parsed.where("dba > 'A'")).count("from_json") == 1
 
 
@@ -113,6 +129,15 @@ def test_a_table_stored_by_year_is_pruned_and_fully_replaced(spark, tmp_path):
     assert write_stage(records.limit(1), str(tmp_path), by_year=True).count() == 1
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="Will not replace"):
+            write_stage(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
     allow_change = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
     with configured(spark, {allow_change: False}):

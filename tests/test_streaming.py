@@ -178,8 +178,10 @@ def test_arrivals_are_scored_from_the_history_known_at_that_moment(
     spark, tiny_dir, fit_folder, tmp_path
 ):
     table = incremental.store_records(records(spark, tiny_dir), str(tmp_path / "records"))
-    landing = Landing(spark, tmp_path, "score", records=table.folder, fit=fit_folder, models=tiny_dir)
-    fit, model = FeatureFit.load(spark, fit_folder), ModelCatalog(spark, tiny_dir).newest("boosted_trees")
+    inputs = {"records": table.folder, "fit": fit_folder, "models": tiny_dir}
+    landing = Landing(spark, tmp_path, "score", **inputs)
+    fit = FeatureFit.load(spark, fit_folder)
+    model = ModelCatalog(spark, tiny_dir).newest("boosted_trees")
     updates = read_table(spark, tiny_dir, "inspection_updates").toArrow()
 
     expected = {}
