@@ -18,6 +18,7 @@ from platewatch.schema import LABEL
 from platewatch.sources.scratch import checkpoint
 
 BY_MODEL = ("model_name",)
+CASE_KEY = ("case_id", "model_name")
 CONFUSION_COUNTS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 SCORES = ("accuracy", "precision_score", "recall_score", "f1_score")
 
@@ -28,7 +29,7 @@ _RIGHT = "true_positives + true_negatives"
 
 def distinct_cases(log: DataFrame) -> DataFrame:
     """A prediction log with each case once per model. Works on batches and streams."""
-    return log.dropDuplicates(["case_id", "model_name"])
+    return log.dropDuplicates(list(CASE_KEY))
 
 
 def complete_cases(log: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewatch.functions.sql import is_in, literal
-from platewatch.session import SEGMENT_ROWS
+from platewatch.session import SEGMENT_ROWS, partitions_for
 from platewatch.sources.scratch import checkpoint
 
 # Bounds the sample, the list of cut points and the broadcast carry table at any input size.
@@ -215,19 +215,22 @@ def scan(
     one group. The input is read more than once, so store it first if it is costly to compute.
     """
     rows = rows.drop(*(name for name in measures if name in rows.columns))
-    cuts = _find_cuts(rows, keys, order)
+    total = rows.count()
+    partitions = partitions_for(rows.sparkSession, total)
+    cuts = _find_cuts(rows, keys, order, total)
     if not cuts:
-        return _measure(rows, Over(keys, order), measures).drop("_index")
+        return _measure(rows, Over(keys, order), measures, partitions).drop("_index")
 
     is_cut = is_in(_group_hash(keys), sorted({cut.group_hash for cut in cuts}))
     segmented = _add_segments(rows, [*keys, *order], cuts, is_cut)
     window = Over([*keys, "_segment"], order)
-    carries = _carries(_measure(segmented.where(is_cut), window, measures), keys, order, measures)
+    cut_groups = _measure(segmented.where(is_cut), window, measures, partitions)
+    carries = _carries(cut_groups, keys, order, measures)
     merged = {
         name: F.expr(measure.merge(name, f"_carry_{name}")) for name, measure in measures.items()
     }
     return (
-        _measure(segmented, window, measures)
+        _measure(segmented, window, measures, partitions)
         .withColumn("_segment_key", F.struct(*window.keys))
         .join(F.broadcast(carries), "_segment_key", "left")
         .withColumns(merged)
@@ -239,9 +242,8 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys) or 0})"
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> list[Row]:
     """The last row of each full segment, in order: every so many sampled rows of a group."""
-    total = rows.count()
     segment_rows = max(2, SEGMENT_ROWS.get(rows.sparkSession), total // MAX_CUTS + 1)
     if total <= segment_rows:
         return []
@@ -280,7 +282,11 @@ def _add_segments(
     return rows.drop("_place")
 
 
-def _measure(rows: DataFrame, window: Over, measures: Mapping[str, Measure]) -> DataFrame:
+def _measure(
+    rows: DataFrame, window: Over, measures: Mapping[str, Measure], partitions: int
+) -> DataFrame:
+    if window.keys:
+        rows = rows.repartition(partitions, *window.keys)
     indexed = rows.selectExpr("*", f"row_number() {window} - 1 AS _index")
     return indexed.selectExpr(
         "*", *(f"{measure.local(window)} AS {name}" for name, measure in measures.items())

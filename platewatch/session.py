@@ -32,6 +32,9 @@ WHOLE_FILE_BYTES = Setting("spark.platewatch.wholeFileBytes", 512 * 2**20)
 # Independent jobs, such as the fits of a grid search, that are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.platewatch.concurrentJobs", 8)
 
+_MIN_PARTITION_ROWS = 25_000
+_MAX_PARTITIONS = 200_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -59,6 +62,17 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def partitions_for(spark: SparkSession, rows: int, most_rows: int = 2_000_000) -> int:
+    """How many partitions a counted table should get.
+
+    That is the session's number of shuffle partitions, but fewer if they would be tiny and more
+    if they would exceed `most_rows`.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(rows // most_rows, _MAX_PARTITIONS)
+    return max(1, min(configured, rows // _MIN_PARTITION_ROWS), needed)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -33,8 +33,8 @@ def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> Data
     """
     require_input(spark, path, "CSV export")
     largest = spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()[0]
-    if not largest:
-        raise MissingInputError(f"No CSV export found at {path}: it holds no data")
+    if largest is None:
+        raise MissingInputError(f"No CSV export found at {path}: it holds no files")
     options = {**_DIALECT, "header": True, "multiLine": multi_line}
     names = [column_name(header) for header in spark.read.csv(path, **options).columns]
     names += [field for field in RECORD_FIELDS if field not in names]

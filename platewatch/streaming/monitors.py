@@ -7,6 +7,7 @@ from platewatch.functions.dates import year_month
 from platewatch.models import evaluation
 from platewatch.operators.labels import add_label
 from platewatch.schema import LABEL
+from platewatch.streaming.runner import thin_copies
 
 TREND_KEYS = ("year_month", "boro")
 MONITOR_KEYS = ("model_name", "year_month")
@@ -32,7 +33,8 @@ def model_monitor(predictions: DataFrame) -> DataFrame:
 
     To count a case once however far apart its copies arrive, the state also keeps each case's id.
     """
-    cases = evaluation.complete_cases(predictions.where("inspection_date IS NOT NULL"))
+    dated = predictions.where("inspection_date IS NOT NULL").drop("boro")
+    cases = evaluation.complete_cases(thin_copies(dated, evaluation.CASE_KEY))
     by_month = cases.withColumn("year_month", year_month("inspection_date"))
     counts = evaluation.confusion_counts(by_month, MONITOR_KEYS)
     return counts.withColumn("accuracy", evaluation.scores()["accuracy"])

@@ -14,7 +14,7 @@ from platewatch.operators.encoders import AREAS, RiskRates, add_area_risk
 from platewatch.schema import RECORD_FIELDS
 from platewatch.sources.json_records import parse_payloads
 from platewatch.sources.keyed_table import KeyedTable
-from platewatch.streaming.runner import for_each_tagged_batch
+from platewatch.streaming.runner import for_each_tagged_batch, thin_copies
 
 
 def cleaned_records(payloads: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def cleaned_records(payloads: DataFrame, as_of: date | None = None) -> DataFrame
         .transform(empty_to_null)
         .select(*RECORD_FIELDS, fingerprint(RECORD_FIELDS).alias("digest"))
     )
-    return drop_unusable(clean_cells(records), as_of).dropDuplicates(["digest"]).drop("digest")
+    return _once(drop_unusable(clean_cells(records), as_of), ["digest"]).drop("digest")
 
 
 def keep_current(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -46,12 +46,16 @@ def high_risk_alerts(updates: DataFrame) -> DataFrame:
     """One alert per inspection and kind of high-risk violation, when it is first seen."""
     kind = violation_kind("violation_code").alias("alert_kind")
     alerts = updates.select("camis", "inspection_date", kind)
-    return alerts.where("camis IS NOT NULL AND alert_kind IS NOT NULL").dropDuplicates()
+    return _once(alerts.where("camis IS NOT NULL AND alert_kind IS NOT NULL"), alerts.columns)
 
 
 def encoded_updates(updates: DataFrame, rates: RiskRates) -> DataFrame:
     """Each delivery once, with area risk scores from rates that the stream never changes."""
-    deliveries = updates.select("update_id", "row_id", "boro", *AREAS).dropDuplicates(["update_id"])
+    deliveries = _once(updates.select("update_id", "row_id", "boro", *AREAS), ["update_id"])
     return add_area_risk(deliveries, rates).select(
         "update_id", "row_id", *(f"{area}_risk_score" for area in AREAS)
     )
+
+
+def _once(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return thin_copies(rows, keys).dropDuplicates(keys)

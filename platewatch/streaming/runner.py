@@ -1,9 +1,11 @@
 """Sources, sinks and the running of streams."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -51,6 +53,22 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     return watch_folder(spark, path, schema, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together, ahead of `dropDuplicates`.
+
+    On a stream, `dropDuplicates` does not pre-aggregate, so every copy of a row that is delivered
+    over and over would be shuffled to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Append to a Parquet table. Spark's file sink commits each batch exactly once."""
     return rows.writeStream.outputMode("append").format("parquet").option("path", folder)

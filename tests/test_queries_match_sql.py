@@ -21,6 +21,7 @@ from platewatch.plans import (
     ingestion_sql,
     scoring,
     scoring_sql,
+    training,
     updates,
     updates_sql,
 )
@@ -87,6 +88,25 @@ def test_query_matches_sql_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, statement))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.ingest_export_files,
+        dashboard.risk_map_sample,
+        dashboard.approx_restaurant_counts,
+        dashboard.approx_score_quantiles,
+        evaluation.approx_roc_auc,
+        datasets.minority_neighbours,
+        scoring.tree_attributions,
+        training.logistic_coefficients,
+        training.yearly_backtest,
+        updates.stream_score_updates,
+    ],
+)
+def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(tiny_dir, tmp_path_factory) -> str:
     """Made up for the test: one restaurant has a third of the rows, half of them on one day.

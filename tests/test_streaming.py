@@ -101,6 +101,11 @@ def test_a_replay_has_several_batches_and_reports_skipped_payloads(spark, tmp_pa
     assert reports == [f"2 rows, skipped_payloads={count}" for count in (0, 1, 2)]
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    assert runner.thin_copies(rows, ["key"]).count() == 20_000 + 3
+
+
 def visits(spark, *outcomes: tuple[int, bool]):
     """Rows of one restaurant, each from its day in January and whether it failed."""
     rows = [
