@@ -19,12 +19,13 @@ from platewatch.models.catalog import NoSuchModelError
 from platewatch.models.datasets import IS_TRAINING, add_split
 from platewatch.models.families import BOOSTED, FAMILIES, QUICK_GRIDS
 from platewatch.operators.features import FeatureFit
+from platewatch.plans.directory import QUERIES
 from platewatch.schema import TABLE_SCHEMAS
 from platewatch.session import build_session
 from platewatch.sources.csv_files import read_export
 from platewatch.sources.json_records import read_json_lines
 from platewatch.sources.paths import MissingInputError
-from platewatch.sources.tables import read_stage
+from platewatch.sources.tables import read_stage, write_stage
 from platewatch.streaming.jobs import STREAM_JOBS, StreamOptions
 from platewatch.streaming.runner import MAX_FILES_PER_BATCH, watch_folder
 
@@ -69,7 +70,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def run_stages(spark: SparkSession, args: Namespace) -> None:
     """Go from a raw export to trained models, continuing after the last finished stage."""
-    run = StagedRun(spark, args.export, args.folder, args.as_of, _options(TrainingOptions, args))
+    options = _options(TrainingOptions, args)
+    run = StagedRun(spark, args.export, args.folder, args.as_of, options, args.csv)
     if args.stage:
         run.run(args.stage)
     else:
@@ -121,6 +123,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.run(arriving, _options(StreamOptions, args))
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and show or write its result."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output:
+        write_stage(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="platewatch", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -147,9 +158,9 @@ def build_parser() -> ArgumentParser:
         "--test-year", type=int, help="learn only from the years before this one"
     )
     add(train, "feature_table", "models", shared=[training])
-    add(run_stages, "export", "folder", shared=[as_of, training]).add_argument(
-        "--stage", choices=STAGES, help="run only this stage"
-    )
+    staged = add(run_stages, "export", "folder", shared=[as_of, training])
+    staged.add_argument("--stage", choices=STAGES, help="run only this stage")
+    staged.add_argument("--csv", action="store_true", help="the export is CSV, not Parquet")
     add(score, "feature_table", "models", "output").add_argument("--model-id", type=int)
     add(explain, "feature_table", "models", "output").add_argument(
         "--model", choices=FAMILIES, default=BOOSTED.name
@@ -159,6 +170,9 @@ def build_parser() -> ArgumentParser:
     add(store, "records", "table", shared=[history])
     add(merge, "updates", "table", shared=[history])
     add(stream, "landing", "output", "checkpoint", shared=[as_of, _stream_options()])
+    named = add(query, "data_dir")
+    named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    named.add_argument("--output", help="write the result here as Parquet")
     return parser
 
 
@@ -225,5 +239,6 @@ def _grids(text: str) -> dict:
     return named[text] if text in named else json.loads(text)
 
 
-def _options(kind: type, args: Namespace):
+def _options[Options](kind: type[Options], args: Namespace) -> Options:
+    """A dataclass of options, filled from the arguments of the same names."""
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})

@@ -5,12 +5,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platewatch.functions.sql import literals
 from platewatch.operators import exploration, lookups, maps, quality, reports, slices
 from platewatch.operators.histograms import histogram
-from platewatch.operators.history import add_history
+from platewatch.operators.history import TABLE_ORDER, add_history, with_table_order
 from platewatch.operators.labels import add_label
 from platewatch.operators.ordered import Position, scan
 from platewatch.session import concurrently
@@ -88,10 +87,8 @@ def export_timelines(records: DataFrame, folder: str) -> DataFrame:
 
     `timeline_position` numbers the whole table in that order, with unknown restaurants last.
     """
-    order = ["_unknown", "camis", "inspection_date", "row_id"]
-    sortable = records.withColumn("_unknown", F.isnull("camis"))
     timelines = (
-        scan(sortable, [], order, {"timeline_position": Position()})
+        scan(with_table_order(records), [], TABLE_ORDER, {"timeline_position": Position()})
         .select("row_id", "timeline_position", *records.drop("row_id").columns)
         .sortWithinPartitions("timeline_position")
     )

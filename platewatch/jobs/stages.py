@@ -16,6 +16,7 @@ from platewatch.jobs.modelling import (
     train_models,
     write_feature_table,
 )
+from platewatch.sources.csv_files import read_export
 from platewatch.sources.paths import MissingInputError, StoragePath
 from platewatch.sources.tables import read_stage
 
@@ -26,7 +27,7 @@ STAGES = ("cleaned", "featured", "models")
 
 @dataclass(frozen=True)
 class StagedRun:
-    """Cleans the Parquet export at `source`, builds features and trains, all under `folder`.
+    """Cleans the raw export at `source`, builds features and trains, all under `folder`.
 
     Each stage reads what the one before wrote. When it has finished it leaves a receipt that
     names its settings and the run of the stage before. Without a matching receipt a stage counts
@@ -38,6 +39,7 @@ class StagedRun:
     folder: str
     as_of: date | None = None
     options: TrainingOptions = TrainingOptions()
+    is_csv: bool = False
 
     def run_all(self) -> DataFrame:
         """Run the stages that are not done, and return the row counts and model quality."""
@@ -84,6 +86,8 @@ class StagedRun:
         )
 
     def _raw(self) -> DataFrame:
+        if self.is_csv:
+            return read_export(self.spark, self.source)
         return read_stage(self.spark, self.source, "raw export")
 
     def _output(self, stage: str) -> str:

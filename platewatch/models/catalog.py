@@ -51,8 +51,8 @@ class LinearModel:
 
     def log_odds(self) -> Column:
         terms = (
-            f"{literal(self.weights[name])} * ({quoted(name)} - {literal(mean)}) / {literal(scale)}"
-            for name, (mean, scale) in self.scaler.moments.items()
+            f"{literal(weight)} * {self.scaler.z_score(name)}"
+            for name, weight in self.weights.items()
         )
         return F.expr(" + ".join([literal(self.intercept), *terms]))
 

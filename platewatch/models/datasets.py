@@ -134,16 +134,14 @@ class Scaler:
         rows = [(name, *pair) for name, pair in self.moments.items()]
         return small_table(spark, rows, "feature string, feature_mean double, feature_scale double")
 
-    def projection(self) -> list[str]:
-        """A select list that keeps all other columns and replaces features by their z-scores."""
-        scores = [
-            f"({quoted(name)} - {literal(mean)}) / {literal(spread)} AS {quoted(name)}"
-            for name, (mean, spread) in self.moments.items()
-        ]
-        return [f"* EXCEPT ({', '.join(map(quoted, self.moments))})", *scores]
+    def z_score(self, feature: str) -> str:
+        """SQL for a feature's z-score."""
+        mean, spread = self.moments[feature]
+        return f"(({quoted(feature)} - {literal(mean)}) / {literal(spread)})"
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.projection())
+        """Replace the features by their z-scores."""
+        return rows.withColumns({name: F.expr(self.z_score(name)) for name in self.moments})
 
 
 def add_folds(

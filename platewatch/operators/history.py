@@ -24,6 +24,9 @@ _YEAR = ("_year",)
 _INSPECTION = (*_YEAR, "inspection_date")
 _TIMELINE = (*_INSPECTION, "row_id")
 
+# Restaurant and date order over a whole table, with unknown restaurants last.
+TABLE_ORDER = ("camis_unknown", "camis", "inspection_date", "row_id")
+
 _GAP = "days_since_last_inspection"
 _FILLED_WITH_MEAN = ("historical_fail_rate", "historical_avg_score")
 _FILLED_WITH_ZERO = (
@@ -188,6 +191,11 @@ def add_findings(rows: DataFrame) -> DataFrame:
     return along_timeline(add_violation_flags(rows), findings)
 
 
+def with_table_order(rows: DataFrame) -> DataFrame:
+    """Add the column that `TABLE_ORDER` needs."""
+    return rows.withColumn("camis_unknown", F.isnull("camis"))
+
+
 def with_risk(rows: DataFrame, risk: str) -> DataFrame:
     """The rows, with an assumed failure rate as `risk` if they have no such column."""
     return rows if risk in rows.columns else rows.withColumn(risk, F.lit(presets.ASSUMED_FAIL_RATE))

@@ -1,29 +1,17 @@
 """Training sets: the matrix, its split, scaling, folds and balancing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewatch import presets
 from platewatch.models import datasets, oversampling
 from platewatch.models.datasets import IS_TRAINING, Scaler, add_split, store_matrix
 from platewatch.operators.features import FeatureFit, build_features
-from platewatch.plans.inputs import labelled, matrix, records
+from platewatch.operators.history import TABLE_ORDER, with_table_order
+from platewatch.plans.inputs import labelled, matrix, records, training_rows
 from platewatch.schema import LABEL
-from platewatch.sources.scratch import checkpoint, scratch_path
+from platewatch.sources.scratch import scratch_path
 from platewatch.sources.tables import write_stage
 
-# Restaurant and date order, with unknown restaurants last. Needs `with_timeline_order`.
-TIMELINE_ORDER = ("camis_unknown", "camis", "inspection_date", "row_id")
-
-
-def with_timeline_order(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("camis_unknown", F.isnull("camis"))
-
-
-def training_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The stored training rows of the model matrix."""
-    return checkpoint(matrix(spark, data_dir, keep=keep).where(IS_TRAINING))
-
 
 def prepare_model_data(
     spark: SparkSession, data_dir: str, test_year: int = presets.FIRST_TEST_YEAR
@@ -46,20 +34,22 @@ def split_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.class_balance(add_split(labelled(spark, data_dir)))
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: str, scaler_path: str | None = None
+) -> DataFrame:
     """All rows as z-scores by the training rows, whose means and deviations are saved."""
     stored = store_matrix(matrix(spark, data_dir)).drop(LABEL)
     scaler = Scaler.fit(stored.where(IS_TRAINING), datasets.feature_names(stored))
     if scaler is None:
         return stored.limit(0)
-    write_stage(scaler.to_table(spark), scratch_path(spark, "scaler"))
+    write_stage(scaler.to_table(spark), scaler_path or scratch_path(spark, "scaler"))
     return scaler.apply(stored)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's fold out of five and out of three, in timeline order."""
-    training = with_timeline_order(add_split(labelled(spark, data_dir)).where(IS_TRAINING))
-    folded = datasets.add_folds(training, [5, 3], TIMELINE_ORDER)
+    training = with_table_order(add_split(labelled(spark, data_dir)).where(IS_TRAINING))
+    folded = datasets.add_folds(training, [5, 3], TABLE_ORDER)
     return folded.select("row_id", LABEL, "fold_of_5", "fold_of_3")
 
 

@@ -106,11 +106,14 @@ def cuisine_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_risk_encoders(
-    spark: SparkSession, data_dir: str, test_year: int = presets.FIRST_TEST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    test_year: int = presets.FIRST_TEST_YEAR,
+    output: str | None = None,
 ) -> DataFrame:
     """Learn area and cuisine rates from the training years alone, save them and return them."""
     training = add_split(labelled(spark, data_dir), test_year).where(IS_TRAINING)
-    return write_stage(encoders.fit_rates(training), scratch_path(spark, "rates"))
+    return write_stage(encoders.fit_rates(training), output or scratch_path(spark, "rates"))
 
 
 def inspection_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

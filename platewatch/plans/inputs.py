@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch import presets
-from platewatch.models.datasets import model_matrix
+from platewatch.models.datasets import IS_TRAINING, model_matrix
 from platewatch.operators.features import build_features
 from platewatch.operators.labels import add_label, add_score_label
+from platewatch.sources.scratch import checkpoint
 from platewatch.sources.tables import read_table
 
 # The day on which the export was taken. Later inspection dates are errors.
@@ -38,3 +39,8 @@ def matrix(
 ) -> DataFrame:
     """The model matrix of the cleaned records, not yet computed."""
     return model_matrix(build_features(records(spark, data_dir)), test_year, keep=keep)
+
+
+def training_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The training rows of the model matrix, computed and stored."""
+    return checkpoint(matrix(spark, data_dir, keep=keep).where(IS_TRAINING))

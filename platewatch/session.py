@@ -2,14 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, NamedTuple, TypeVar
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 class Setting(NamedTuple):
     """A whole-number tuning knob, read from the session. None of them changes a result."""
@@ -28,11 +25,10 @@ BROADCAST_ROWS = Setting("spark.platewatch.broadcastRows", 200_000)
 # The points that one task of the neighbour search indexes.
 CELL_ROWS = Setting("spark.platewatch.cellRows", 65_536)
 # CSV files of more bytes than this are split among tasks, even if cells hold line breaks.
-WHOLE_FILE_BYTES = Setting("spark.platewatch.wholeFileBytes", 512 * 2**20)
+WHOLE_FILE_BYTES = Setting("spark.platewatch.wholeFileBytes", 4 * 2**30)
 # Independent jobs, such as the fits of a grid search, that are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.platewatch.concurrentJobs", 8)
 
-_MIN_PARTITION_ROWS = 25_000
 _MAX_PARTITIONS = 200_000
 
 SESSION_DEFAULTS = {
@@ -62,18 +58,20 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def partitions_for(spark: SparkSession, rows: int, most_rows: int = 2_000_000) -> int:
+def partitions_for(
+    spark: SparkSession, rows: int, fewest_rows: int = 25_000, most_rows: int = 2_000_000
+) -> int:
     """How many partitions a counted table should get.
 
-    That is the session's number of shuffle partitions, but fewer if they would be tiny and more
-    if they would exceed `most_rows`.
+    That is the session's number of shuffle partitions, unless each would then hold too few or too
+    many rows.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     needed = min(rows // most_rows, _MAX_PARTITIONS)
-    return max(1, min(configured, rows // _MIN_PARTITION_ROWS), needed)
+    return max(1, min(configured, rows // fewest_rows), needed)
 
 
-def concurrently(
+def concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit `job` for several items at once, so that short Spark jobs fill the cluster."""

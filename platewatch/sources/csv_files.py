@@ -32,8 +32,9 @@ def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> Data
     lines instead and put together again. Turning `multi_line` off saves that work.
     """
     require_input(spark, path, "CSV export")
-    largest = spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()[0]
-    if largest is None:
+    files = spark.read.format("binaryFile").load(path)
+    largest = files.selectExpr("max(length)").first()[0] or 0
+    if not largest and not files.inputFiles():
         raise MissingInputError(f"No CSV export found at {path}: it holds no files")
     options = {**_DIALECT, "header": True, "multiLine": multi_line}
     names = [column_name(header) for header in spark.read.csv(path, **options).columns]

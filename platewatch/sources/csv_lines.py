@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.sql import literal
+from platewatch.operators.joins import lookup_join
 from platewatch.operators.ordered import Earlier, Position, Total, scan
 from platewatch.sources.scratch import checkpoint, materialize
 
@@ -31,14 +32,15 @@ def records_of(lines: DataFrame) -> DataFrame:
         ),
         "lines",
     )
-    texts, pieces = numbered.select("id", "value"), _pieces(numbered.drop("value"))
+    pieces = checkpoint(_pieces(numbered.drop("value")))
+    texts = lookup_join(numbered.select("id", "value"), pieces, "id", spread_by="id")
     joined = (
-        texts.join(pieces.where("record_no > 1"), "id")
+        texts.where("record_no > 1")
         .groupBy("file", "record_no")
         .agg(F.expr("sort_array(collect_list(struct(line_no, value))).value AS parts"))
         .select(F.array_join("parts", "\n"))
     )
-    records = texts.join(pieces, "id", "left_anti").select("value").union(joined)
+    records = texts.where("record_no IS NULL").select("value").union(joined)
     return records.select(F.rtrim("value", F.lit("\r")).alias("record")).where("record != ''")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans.datasets import prepare_model_data
 from platewatch.session import build_session
+from tests.invented import write_invented_tables
 
 settings.register_profile(
     "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -46,6 +47,20 @@ def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def invented_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """About 2,000 made-up records, odd ones among them."""
+    folder = str(tmp_path_factory.mktemp("invented"))
+    write_invented_tables(spark, folder)
+    return folder
+
+
+@pytest.fixture(params=["data_dir", "invented_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The given records, and then the made-up ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model matrix of `data_dir`."""

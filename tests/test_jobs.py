@@ -86,6 +86,18 @@ def test_a_missing_input_stops_with_a_message(spark, tmp_path, capsys, command,
     assert not (tmp_path / "output").exists()
 
 
+def test_a_query_can_be_run_by_name(run, tiny_dir, tmp_path):
+    run("query", tiny_dir, "riskiest_cuisines", "--output", tmp_path)
+    assert_same_rows(pq.read_table(tmp_path), run_sql(tiny_dir, dashboard_sql.RISKIEST_CUISINES))
+
+
+def test_a_single_stage_can_start_from_csv(run, tmp_path):
+    (tmp_path / "export.csv").write_text("CAMIS,BORO,INSPECTION DATE\n1,Bronx,1/2/2024\n")
+    run("run-stages", tmp_path / "export.csv", tmp_path, "--csv", "--stage", "cleaned")
+    assert len(pq.read_table(tmp_path / "cleaned")) == 1
+    assert not (tmp_path / "featured").exists()
+
+
 def test_published_tables_hold_what_their_queries_return(run, tiny_dir, tmp_path):
     stale = tmp_path / "monthly_trend"
     stale.mkdir()

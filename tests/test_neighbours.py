@@ -7,6 +7,8 @@ from platewatch.models.datasets import IS_TRAINING, feature_names
 from platewatch.models.kd_tree import KdTree
 from platewatch.models.neighbours import nearest_neighbours
 from platewatch.models.oversampling import minority_neighbours, oversample
+from platewatch.plans import datasets
+from platewatch.plans.inputs import training_rows
 from platewatch.schema import LABEL
 from platewatch.session import BROADCAST_ROWS, CELL_ROWS, SEGMENT_ROWS
 from platewatch.sources.tables import small_table
@@ -40,6 +42,19 @@ def test_minority_neighbours_are_exact(spark, matrix):
         assert_exact(minority_neighbours(training), ids, points)
 
 
+def test_the_queries_agree_with_brute_force_on_odd_rows(spark, invented_dir):
+    training = training_rows(spark, invented_dir)
+    ids, points, labels = features_and_labels(training)
+    is_rare = labels == np.bincount(labels).argmin()
+    assert_exact(datasets.minority_neighbours(spark, invented_dir), ids[is_rare], points[is_rare])
+
+    balanced = datasets.oversample_minority(spark, invented_dir)
+    parents = balanced.where("is_synthetic").select("row_id", "neighbour_row_id").collect()
+    nearest = brute_force(ids[is_rare], points[is_rare])
+    assert len(parents) == len(ids) - 2 * is_rare.sum()
+    assert set(parents) <= {(row_id, other) for row_id, _, other, _ in nearest}
+
+
 @pytest.mark.parametrize("cell_rows", [1, 40, 10_000])
 def test_copies_ties_and_outliers_are_exact_at_any_cell_size(spark, cell_rows):
     draw = np.random.default_rng(5)

@@ -9,42 +9,33 @@ import pyarrow.parquet as pq
 import pytest
 
 from platewatch.plans import (
-    dashboard,
     dashboard_sql,
-    datasets,
     datasets_sql,
-    evaluation,
     evaluation_sql,
-    features,
     features_sql,
-    ingestion,
     ingestion_sql,
-    scoring,
     scoring_sql,
-    training,
-    updates,
     updates_sql,
 )
+from platewatch.plans.directory import QUERIES
 from platewatch.schema import TABLE_SCHEMAS
 from platewatch.session import BROADCAST_ROWS, SEGMENT_ROWS
 from platewatch.sources.tables import table_path
 from tests.support import assert_same_rows, configured, physical_plan, run_sql
 
-CHECKED = {
-    name.lower(): (getattr(queries, name.lower()), statement)
-    for queries, statements in (
-        (ingestion, ingestion_sql),
-        (features, features_sql),
-        (datasets, datasets_sql),
-        (evaluation, evaluation_sql),
-        (scoring, scoring_sql),
-        (dashboard, dashboard_sql),
-        (updates, updates_sql),
+STATEMENTS = {
+    name: getattr(statements, name.upper())
+    for statements in (
+        ingestion_sql,
+        features_sql,
+        datasets_sql,
+        evaluation_sql,
+        scoring_sql,
+        dashboard_sql,
+        updates_sql,
     )
-    for name, statement in vars(statements).items()
-    if name.isupper()
-    and not name.startswith("_")
-    and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
+    for name in QUERIES
+    if hasattr(statements, name.upper())
 }
 
 # The queries that treat large groups and large lookups in a way of their own.
@@ -65,46 +56,43 @@ SKEW_SENSITIVE = (
 )
 
 
-@pytest.mark.parametrize("name", CHECKED)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_sql(spark, data_dir, name):
-    query, statement = CHECKED[name]
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, statement))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in physical_plan(result)
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
 def test_query_matches_sql_when_groups_are_cut_and_joins_salted(spark, skewed_dir, name):
-    query, statement = CHECKED[name]
     at_scale = {SEGMENT_ROWS: 16, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with configured(spark, at_scale):
-        assert_same_rows(query(spark, skewed_dir), run_sql(skewed_dir, statement))
+        assert_same_rows(QUERIES[name](spark, skewed_dir), run_sql(skewed_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", CHECKED)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_sql_on_empty_tables(spark, empty_dir, name):
-    query, statement = CHECKED[name]
-    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, statement))
+    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(empty_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize(
-    "query",
+    "name",
     [
-        ingestion.ingest_export_files,
-        dashboard.risk_map_sample,
-        dashboard.approx_restaurant_counts,
-        dashboard.approx_score_quantiles,
-        evaluation.approx_roc_auc,
-        datasets.minority_neighbours,
-        scoring.tree_attributions,
-        training.logistic_coefficients,
-        training.yearly_backtest,
-        updates.stream_score_updates,
+        "ingest_export_files",
+        "risk_map_sample",
+        "approx_restaurant_counts",
+        "approx_score_quantiles",
+        "approx_roc_auc",
+        "minority_neighbours",
+        "tree_attributions",
+        "logistic_coefficients",
+        "yearly_backtest",
+        "stream_score_updates",
     ],
 )
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
 
 
 @pytest.fixture(scope="module")

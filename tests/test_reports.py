@@ -59,16 +59,16 @@ def test_the_cuisine_ranking_reads_five_columns_and_shuffles_once(spark, data_di
     assert physical_plan(ranking).count("Exchange") == 1
 
 
-def test_restaurant_estimates_are_close(spark, data_dir):
+def test_restaurant_estimates_are_close(spark, any_dir):
     keys = ", ".join(slices.SLICE)
     compared = run_sql(
-        data_dir,
+        any_dir,
         f"""WITH {dashboard_sql.SLICED}
         FROM (
             SELECT {keys}, count(*) AS exact_rows, count(DISTINCT camis) AS exact
             FROM sliced GROUP BY ALL
         ) FULL JOIN estimates USING ({keys})""",
-        estimates=dashboard.approx_restaurant_counts(spark, data_dir).toArrow(),
+        estimates=dashboard.approx_restaurant_counts(spark, any_dir).toArrow(),
     )
     for row in compared.to_pylist():
         assert row["row_count"] == row["exact_rows"]
@@ -80,15 +80,15 @@ def test_a_slice_without_known_restaurants_estimates_none(spark):
     assert values(estimates, "approx_restaurants", by="boro") == [0] * 4
 
 
-def test_estimated_quantiles_lie_near_their_position(spark, data_dir):
+def test_estimated_quantiles_lie_near_their_position(spark, any_dir):
     exact = run_sql(
-        data_dir,
+        any_dir,
         f"""WITH {dashboard_sql.SLICED}
         SELECT boro, inspection_year, list(score ORDER BY score) AS scores FROM sliced
         WHERE cuisine_description = 'All' AND score IS NOT NULL GROUP BY ALL""",
     )
     ordered = {(row["boro"], row["inspection_year"]): row["scores"] for row in exact.to_pylist()}
-    estimates = dashboard.approx_score_quantiles(spark, data_dir).collect()
+    estimates = dashboard.approx_score_quantiles(spark, any_dir).collect()
     assert len(estimates) == 5 * len(ordered)
     for row in estimates:
         known = np.array(ordered[row.boro, row.inspection_year])
@@ -97,14 +97,14 @@ def test_estimated_quantiles_lie_near_their_position(spark, data_dir):
         assert abs(positions - row.percent_point * len(known) / 100).min() <= 0.005 * len(known) + 1
 
 
-def test_the_map_sample_is_even_repeatable_and_rated_over_the_whole_table(spark, data_dir):
-    rows = labelled(spark, data_dir)
-    sample = dashboard.risk_map_sample(spark, data_dir).toArrow()
+def test_the_map_sample_is_even_repeatable_and_rated_over_the_whole_table(spark, any_dir):
+    rows = labelled(spark, any_dir)
+    sample = dashboard.risk_map_sample(spark, any_dir).toArrow()
     assert len(set(sample["row_id"].to_pylist())) == len(sample) == 1000
     assert_same_rows(maps.map_sample(add_history(rows.repartition(5))), sample)
 
     rates = f"SELECT row_id, historical_fail_rate FROM ({features_sql.HISTORY_FEATURES})"
-    expected = run_sql(data_dir, f"{rates} SEMI JOIN drawn USING (row_id)", drawn=sample)
+    expected = run_sql(any_dir, f"{rates} SEMI JOIN drawn USING (row_id)", drawn=sample)
     assert_same_rows(sample.select(expected.column_names), expected)
 
     boroughs = Counter(values(maps.located(rows), "boro"))
