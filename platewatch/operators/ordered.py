@@ -25,9 +25,11 @@ from platewatch.functions.sql import is_in, literal
 from platewatch.session import SEGMENT_ROWS, partitions_for
 from platewatch.sources.scratch import checkpoint
 
-# Bounds the sample, the list of cut points and the broadcast carry table at any input size.
+# Bounds the sample, the list of cut points and the broadcast carry table. Segments grow instead.
 MAX_CUTS = 32_768
-_SAMPLES_PER_SEGMENT = 32
+_SAMPLES_PER_SEGMENT = 16
+# A group that would not fill this many segments is not worth cutting.
+_FEWEST_SEGMENTS = 4
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -216,8 +218,10 @@ def scan(
     """
     rows = rows.drop(*(name for name in measures if name in rows.columns))
     total = rows.count()
-    partitions = partitions_for(rows.sparkSession, total)
-    cuts = _find_cuts(rows, keys, order, total)
+    segment_rows = max(2, SEGMENT_ROWS.get(rows.sparkSession), total // MAX_CUTS + 1)
+    partitions = partitions_for(rows.sparkSession, total, fewest_rows=segment_rows)
+    is_small = total < _FEWEST_SEGMENTS * segment_rows
+    cuts = [] if is_small else _find_cuts(rows, keys, order, segment_rows)
     if not cuts:
         return _measure(rows, Over(keys, order), measures, partitions).drop("_index")
 
@@ -242,11 +246,10 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys) or 0})"
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> list[Row]:
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int
+) -> list[Row]:
     """The last row of each full segment, in order: every so many sampled rows of a group."""
-    segment_rows = max(2, SEGMENT_ROWS.get(rows.sparkSession), total // MAX_CUTS + 1)
-    if total <= segment_rows:
-        return []
     stride = min(_SAMPLES_PER_SEGMENT, segment_rows)
     place = ", ".join([*keys, *order])
     return (
@@ -255,8 +258,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total
             f"struct({place}) AS place",
             f"{_group_hash(keys)} AS group_hash",
             f"row_number() {Over(keys, order)} AS sample_no",
+            f"count(*) {Over(keys)} AS samples",
         )
-        .where(f"sample_no % {stride} = 0")
+        .where(f"sample_no % {stride} = 0 AND samples >= {_FEWEST_SEGMENTS * stride}")
         .orderBy("place")
         .limit(MAX_CUTS)
         .selectExpr("to_json(place) AS place", "group_hash")

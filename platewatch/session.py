@@ -18,8 +18,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Groups with more rows than this are cut into segments before a window runs over them.
-SEGMENT_ROWS = Setting("spark.platewatch.segmentRows", 32_768)
+# The rows in each piece that a large group is split into, for a window or a salted join.
+SEGMENT_ROWS = Setting("spark.platewatch.segmentRows", 8192)
 # Lookup tables with more rows than this are joined by a salted shuffle instead of a broadcast.
 BROADCAST_ROWS = Setting("spark.platewatch.broadcastRows", 200_000)
 # The points that one task of the neighbour search indexes.

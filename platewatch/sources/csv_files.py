@@ -11,7 +11,12 @@ from platewatch.sources.csv_lines import records_of
 from platewatch.sources.paths import MissingInputError, require_input, require_replaceable
 
 # Quotes are doubled, a backslash is plain text, and padding belongs to the value.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Keeps written files small enough for one task each to read back.
 ROWS_PER_FILE = 500_000

@@ -86,8 +86,8 @@ def test_any_segment_size_gives_the_same_measures(spark, segment_rows):
 @given(
     st.lists(
         st.tuples(st.sampled_from("ab"), st.integers(0, 2), st.none() | st.integers(-1, 2)),
-        min_size=8,
-        max_size=40,
+        min_size=32,
+        max_size=60,
     ),
     st.integers(2, 4),
 )

@@ -34,6 +34,7 @@ from tests.support import (
 def awkward_texts(count: int) -> list[str]:
     draw = random.Random(3)
     pieces = ['"', '""', ",", "\\", '\\"', "\n", "\n\n", "\r", "\r\n", *" \t#é寿0"]
+    pieces += ["\0", "\x85", "\u2028", "\ufeff", "🍜"]
     return pieces + ["".join(draw.choices(pieces, k=draw.randint(2, 5))) for _ in range(count)]
 
 
