@@ -3,10 +3,11 @@
 import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from posixpath import normpath
 
 from pyspark.sql import SparkSession
 
@@ -140,7 +141,7 @@ def build_parser() -> ArgumentParser:
     def add(command: Command, *paths: str, shared: Sequence[ArgumentParser] = ()) -> ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, paths=paths)
         for path in paths:
             added.add_argument(path)
         return added
@@ -171,14 +172,19 @@ def build_parser() -> ArgumentParser:
     add(merge, "updates", "table", shared=[history])
     add(stream, "landing", "output", "checkpoint", shared=[as_of, _stream_options()])
     named = add(query, "data_dir")
-    named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see below")
+    named.formatter_class = RawDescriptionHelpFormatter
+    named.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in QUERIES.items())
     named.add_argument("--output", help="write the result here as Parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if len({normpath(getattr(args, path)) for path in args.paths}) < len(args.paths):
+        parser.error(f"{' and '.join(args.paths)} must be different paths")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platewatch").setLevel(logging.INFO)
     try:

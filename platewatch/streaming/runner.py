@@ -16,7 +16,7 @@ from platewatch.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-# Bounds a batch, and with it the rows that any one key can bring to a stateful task.
+# Keeps a long backlog from becoming one batch that has to succeed as a whole.
 MAX_FILES_PER_BATCH = 1000
 _LOG_INTERVAL_SECONDS = 30
 

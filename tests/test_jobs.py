@@ -86,6 +86,12 @@ def test_a_missing_input_stops_with_a_message(spark, tmp_path, capsys, command,
     assert not (tmp_path / "output").exists()
 
 
+def test_an_input_is_never_replaced_by_its_own_output(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["features", str(tmp_path), f"{tmp_path}/"])
+    assert "records and output must be different paths" in capsys.readouterr().err
+
+
 def test_a_query_can_be_run_by_name(run, tiny_dir, tmp_path):
     run("query", tiny_dir, "riskiest_cuisines", "--output", tmp_path)
     assert_same_rows(pq.read_table(tmp_path), run_sql(tiny_dir, dashboard_sql.RISKIEST_CUISINES))
