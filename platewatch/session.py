@@ -64,11 +64,11 @@ def partitions_for(
     """How many partitions a counted table should get.
 
     That is the session's number of shuffle partitions, unless each would then hold too few or too
-    many rows.
+    many rows. It is at least two, so that a small sample is planned like the full table.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     needed = min(rows // most_rows, _MAX_PARTITIONS)
-    return max(1, min(configured, rows // fewest_rows), needed)
+    return max(2, min(configured, rows // fewest_rows), needed)
 
 
 def concurrently[Item, Result](

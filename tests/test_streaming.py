@@ -1,6 +1,8 @@
 """Merges and streams under repeats, late arrivals, stops and restarts."""
 
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -101,6 +103,25 @@ def test_a_replay_has_several_batches_and_reports_skipped_payloads(spark, tmp_pa
     assert reports == [f"2 rows, skipped_payloads={count}" for count in (0, 1, 2)]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "trend", every="100 milliseconds")
+    pq.write_table(make_records(spark, [{}, {"grade": "C"}]).toArrow(), tmp_path / "pull.parquet")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(landing.run)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                (landing.folder / "pull.parquet").hardlink_to(tmp_path / "pull.parquet")
+                # The first wait may be ended by a look that began before the file had landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert values(running.result(), "row_count", "failed_rows", by="boro") == [(2, 1)]
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
     assert runner.thin_copies(rows, ["key"]).count() == 20_000 + 3
