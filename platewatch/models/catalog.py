@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.sql import is_in, literal, quoted
-from platewatch.models.arrays import ship_with_tasks
 from platewatch.models.datasets import Scaler
 from platewatch.models.families import FOREST, LOGISTIC, family_named
 from platewatch.models.trees import Trees
+from platewatch.shipping import ship_with_tasks
 from platewatch.sources.paths import StoragePath
 from platewatch.sources.tables import read_table, table_path
 
