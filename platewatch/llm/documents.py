@@ -24,15 +24,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def join_narrow(rows: DataFrame, narrow: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a stored table of a few numbers per document: by broadcast if it is counted small."""
+    is_small = narrow.count() <= BROADCAST_ROWS.get(rows.sparkSession)
+    return rows.join(F.broadcast(narrow) if is_small else narrow, key, how)
+
+
 def filter_by_keys(
     docs: DataFrame, keys: DataFrame, how: Literal["left_anti", "left_semi"]
 ) -> DataFrame:
-    """The documents that are not, or are, listed in the `doc_key` column of a stored table.
-
-    If the keys are counted few they are broadcast, and the texts do not move.
-    """
+    """The documents that are not, or are, listed in the `doc_key` column of a stored table."""
     name = unused_name(docs, "doc_key")
     listed = keys.select(F.col("doc_key").alias(name))
-    if listed.count() <= BROADCAST_ROWS.get(docs.sparkSession):
-        listed = F.broadcast(listed)
-    return docs.withColumn(name, doc_key()).join(listed, name, how).drop(name)
+    return join_narrow(docs.withColumn(name, doc_key()), listed, name, how).drop(name)

@@ -4,14 +4,29 @@ Each applies one operator to a whole table, and reduces bulky outputs to counts
 two runs can be compared by.
 """
 
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.llm.decontamination import find_contamination
+from platewatch.llm.expressions import let
+from platewatch.llm.jaccard_join import near_duplicate_groups
+from platewatch.llm.language_id import identify_languages, train_language_model
+from platewatch.llm.packing import pack_documents
+from platewatch.llm.quality_classifier import score_quality
 from platewatch.llm.quality_rules import judge_quality
 from platewatch.llm.secrets import KNOWN_SHAPES, scan_secrets
+from platewatch.llm.substring_dedup import remove_repeats
+from platewatch.llm.token_files import read_token_files, write_token_files
+from platewatch.llm.tokens import tokenizer_file
+from platewatch.llm.warc_sink import write_warc
+from platewatch.llm.warc_source import read_warc
+from platewatch.sources.scratch import scratch_path
 from platewatch.sources.tables import table_path
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables `documents`, `benchmark`, `labels` and `pages`."""
@@ -37,6 +52,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=3, min_percent=90)
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in 13-word benchmark passages, and flag 5% or more."""
     report = find_contamination(
@@ -66,3 +86,84 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "distance",
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, with repeated payloads as revisits, and describe the records read back.
+
+    A response is measured by its payload. A revisit has none, and states that of its response.
+    """
+    folder = scratch_path(spark, "archives")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    is_response = F.col("record_type") == "response"
+    stated_bytes = F.col("http_headers")["content-length"].cast("long")
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    return (
+        read_warc(spark, folder)
+        .where(F.col("record_type").isin("response", "revisit"))
+        .select(
+            F.col("headers")["page-id"].cast("long").alias("page_id"),
+            F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+            F.when(is_response, let(F.sha1("payload"), _base32))
+            .otherwise(stated_digest)
+            .alias("payload_digest"),
+            "record_type",
+            F.col("headers")["refers-to-page-id"].cast("long").alias("refers_to"),
+        )
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as Simple-8b token files, and give each one's place and checksum there."""
+    folder = scratch_path(spark, "tokens")
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
+    write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer, end_id=1)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality. Lacking a URL, its source is its host and its language its path."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
+def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and give each piece's place and checksum."""
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
+    return pack_documents(read_corpus_table(spark, data_dir), tokenizer, end_id=2).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and predict that of every document."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return identify_languages(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out every passage of 35 words or more that occurs twice, and digest what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir), min_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def _base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in the Base32 of RFC 4648. Ten digits make eight."""
+    parts = (F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31))
+    return F.translate(F.concat(*parts), digits + ascii_uppercase[:22], ascii_uppercase + "234567")
