@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from platewatch.llm.batches import Words, list_array, offsets
 
 _PROBE = " One,  two\tthree's\n\n45 6 (é) ... été\r\n- x "
+_WORDS_AT_ONCE = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,7 +46,7 @@ class TokenEncoder:
             by_word = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
             ids, bounds = by_word.values, by_word.offsets.to_numpy()[words.bounds]
         else:
-            by_text = self._tokenize(texts.fill_null(""), at_once=16)
+            by_text = self._tokenize_texts(texts.fill_null(""))
             ids, bounds = by_text.values, by_text.offsets.to_numpy()
         return np.insert(ids.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -60,16 +61,23 @@ class TokenEncoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        whole, *by_word = self._tokenize(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        whole, *by_word = self._tokenize_texts(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         return whole == list(chain.from_iterable(by_word))
 
-    def _tokenize(self, strings: pa.Array, at_once: int = 256) -> pa.ListArray:
-        ids, counts = [], []
-        for some in batched(strings.to_numpy(zero_copy_only=False), at_once):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                counts.append(len(encoding))
-        return list_array(np.array(ids, np.uint32), offsets(counts))
+    def _tokenize_texts(self, texts: pa.Array) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32()))
+
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text, which saves a quarter, and part the ids by their offsets."""
+        ids, bounds = [], [[0]]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_ends = np.cumsum([len(word) + 1 for word in some]) - 1
+            token_ends = [end for _, end in encoding.offsets]
+            bounds.append(len(ids) + np.searchsorted(token_ends, word_ends, side="right"))
+            ids += encoding.ids
+        return list_array(np.array(ids, np.uint32), np.concatenate(bounds))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. The hash table is built on the batch's words, which are fewer."""
@@ -84,7 +92,7 @@ class TokenEncoder:
         new = distinct.filter(is_new)
         entries[is_new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new)])
         self._calls += 1
         self._last_used = np.pad(self._last_used, (0, len(new)))
         self._last_used[entries] = self._calls
