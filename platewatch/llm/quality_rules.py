@@ -90,8 +90,7 @@ def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFram
         F.when(~failed, F.array(*(shape[name] for name in LEAST_SPREAD))).alias("point"),
     )
     grouped = _with_cohorts(measured, rules.min_cohort)
-    points = grouped.where("NOT base_failed").select("cohort", "point").distinct()
-    estimates = fit_mcd(materialize(points, "points"), list(LEAST_SPREAD.values()), rules.support)
+    estimates = fit_mcd(grouped.where("NOT base_failed"), [*LEAST_SPREAD.values()], rules.support)
     cutoff = chi_square_quantile(1 - rules.outlier_chance, len(LEAST_SPREAD))
     return with_distances(grouped, estimates, len(LEAST_SPREAD), "spread").withColumn(
         "kept", F.coalesce(F.col("distance") <= cutoff, F.lit(False))

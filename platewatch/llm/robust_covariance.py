@@ -1,12 +1,13 @@
-"""Minimum-covariance-determinant estimates for any number of groups, in SQL.
+"""Minimum-covariance-determinant estimates for any number of cohorts, in SQL.
 
-The estimate is the mean and covariance of the share of a group's points whose covariance has the
-least determinant, so the other points cannot distort it. It is found by concentration steps
-(Rousseeuw and Van Driessen, 1999): keep the points nearest to the current estimate, and estimate
-again. A fixed ridge keeps it invertible (Boudt et al., 2020).
+The estimate is the mean and covariance of the share of a cohort's points whose covariance has the
+least determinant, so the other points cannot distort it. It is found as in FAST-MCD (Rousseeuw and
+Van Driessen, 1999). A concentration step keeps the points nearest to an estimate and estimates
+again. Many trials, each started from a handful of points, take two steps, and the best goes on
+until it settles. A fixed ridge keeps every estimate invertible (Boudt et al., 2020).
 
-One step is one pass. Points are summed, in each task first, into thin shells of equal distance,
-and the innermost shells are then added up. So no task holds a group, however large it is.
+One step is one pass for all cohorts and trials. Points are summed, in each task first, into shells
+of equal distance, and the innermost shells are added up. So no task ever holds a cohort.
 """
 
 from collections.abc import Sequence
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.sql import literal
 from platewatch.operators.joins import lookup_join
+from platewatch.operators.ranking import first_rows, ranked
 from platewatch.sources.scratch import materialize
 
-_SHELLS_PER_DOUBLING = 8
-# The interquartile range of a standard normal distribution.
-_NORMAL_IQR = 1.349
+# With six dimensions and a fifth of outliers, some trial starts from none in 99.6% of cohorts.
+_TRIALS = 24
+_TRIAL_STEPS = 2
+# The shells within which the squared distance doubles. Trials need only a rough ranking.
+_TRIAL_SHELLS, _FINAL_SHELLS = 2, 8
 
 
 def fit_mcd(
@@ -32,26 +36,35 @@ def fit_mcd(
     tolerance: float = 0.02,
     max_steps: int = 20,
 ) -> DataFrame:
-    """Fit each `cohort` of a stored table of `point` arrays.
+    """Fit each `cohort` of a table of `point` arrays. Equal points of a cohort count once.
 
     `ridge` has the least standard deviation of each dimension, and `support` is the share of points
-    to keep. Steps end once no cohort's log-determinant moves by more than `tolerance`. The result is
-    stored, and has a row per cohort: `center`, the covariance's Cholesky `factor` and `log_det`.
+    to keep. Steps end once no cohort's log-determinant moves by more than `tolerance`. The stored
+    result has a row per cohort: `center`, the covariance's Cholesky `factor` and `log_det`.
     """
-    estimates = materialize(_quartile_start(points, ridge), "estimates")
+    # With few cohorts in each task, the sums per task stay few as well.
+    drawn = points.select("cohort", "point").distinct().withColumn("draw", F.xxhash64("point"))
+    drawn = materialize(drawn.repartitionByRange("cohort", "draw"), "points")
+
+    def concentrated(estimates: DataFrame, shells: int) -> DataFrame:
+        measured = with_distances(drawn, estimates, len(ridge), "draw")
+        return _estimate(_inner_moments(measured, len(ridge), support, shells), ridge, support)
+
+    trials = _estimate(_starting_moments(drawn, len(ridge)), ridge, support)
+    for _ in range(_TRIAL_STEPS):
+        trials = concentrated(materialize(trials, "trials"), _TRIAL_SHELLS)
+    estimates = materialize(first_rows(trials, ["cohort"], ["log_det", "trial"]), "estimates")
     for _ in range(max_steps):
-        measured = with_distances(points, estimates, len(ridge))
-        moments = _inner_moments(measured, len(ridge), support)
-        estimates = materialize(_estimate(moments, ridge, support), "estimates")
-        if estimates.where(f"change IS NULL OR change > {literal(tolerance)}").isEmpty():
+        estimates = materialize(concentrated(estimates, _FINAL_SHELLS), "estimates")
+        if estimates.where(F.col("change") > tolerance).isEmpty():
             break
-    return estimates.drop("change")
+    return estimates.drop("trial", "change")
 
 
 def with_distances(
     points: DataFrame, estimates: DataFrame, dimensions: int, spread_by: str = "point"
 ) -> DataFrame:
-    """Add `distance`, the squared Mahalanobis distance; null where a cohort has no estimate."""
+    """Add each cohort's estimate and the squared Mahalanobis `distance`; null if it has none."""
     whitened = [
         f"(point[{i}] - center[{i}]"
         + "".join(f" - factor[{_cell(i, j)}] * z{j}" for j in range(i))
@@ -59,11 +72,8 @@ def with_distances(
         for i in range(dimensions)
     ]
     squares = " + ".join(f"z{i} * z{i}" for i in range(dimensions))
-    return (
-        lookup_join(points, estimates, "cohort", spread_by=spread_by)
-        .selectExpr("*", *whitened)
-        .selectExpr(*points.columns, "log_det", f"{squares} AS distance")
-    )
+    joined = lookup_join(points, estimates, "cohort", spread_by=spread_by)
+    return joined.selectExpr("*", *whitened).selectExpr(*joined.columns, f"{squares} AS distance")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -96,44 +106,37 @@ def _triangle(dimensions: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(dimensions) for j in range(i + 1)]
 
 
-def _quartile_start(points: DataFrame, ridge: Sequence[float]) -> DataFrame:
-    """Medians and interquartile ranges. Rounding bounds the values that `percentile` counts."""
-    steps = [literal(least / 8) for least in ridge]
-    quartiles = (
-        F.expr(f"percentile(rint(point[{i}] / {step}) * {step}, array(0.25, 0.5, 0.75)) AS q{i}")
-        for i, step in enumerate(steps)
-    )
-    factor = (
-        f"hypot((q{i}[2] - q{i}[0]) / {_NORMAL_IQR}, {literal(ridge[i])})" if i == j else "0D"
-        for i, j in _triangle(len(ridge))
-    )
+def _terms(dimensions: int) -> dict[str, str]:
+    """What the means `m_i` and mean products `m_i_j` are taken of."""
+    products = {f"m_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _triangle(dimensions)}
+    return {f"m_{i}": f"point[{i}]" for i in range(dimensions)} | products
+
+
+def _starting_moments(drawn: DataFrame, dimensions: int) -> DataFrame:
+    """For each `trial`, the moments of the fewest points that can span the space."""
+    dealt = drawn.withColumn("trial", F.pmod("draw", F.lit(_TRIALS)))
     return (
-        points.groupBy("cohort")
-        .agg(*quartiles)
-        .selectExpr(
-            "cohort",
-            f"array({', '.join(f'q{i}[1]' for i in range(len(ridge)))}) AS center",
-            f"array({', '.join(factor)}) AS factor",
-            "double(NULL) AS log_det",
-        )
+        ranked(dealt, ["draw"], dimensions + 1, within=["cohort", "trial"])
+        .groupBy("cohort", "trial")
+        .agg(*(F.expr(f"avg({term}) AS {name}") for name, term in _terms(dimensions).items()))
+        .withColumn("log_det", F.lit(None).cast("double"))
     )
 
 
-def _inner_moments(measured: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """Means `m_i` and mean products `m_i_j` of each cohort's nearest points.
+def _inner_moments(measured: DataFrame, dimensions: int, support: float, shells: int) -> DataFrame:
+    """The moments of the points nearest to each estimate.
 
     The shell in which the support runs out counts in part, so ties need no breaking.
     """
-    terms = {f"m_{i}": f"point[{i}]" for i in range(dimensions)}
-    terms |= {f"m_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _triangle(dimensions)}
-    shell = F.expr(f"floor({_SHELLS_PER_DOUBLING} * log2(distance + 0.01)) AS shell")
+    terms = _terms(dimensions)
+    shell = F.expr(f"floor({shells} * log2(distance + 0.01)) AS shell")
     return (
-        measured.groupBy("cohort", "log_det", shell)
+        measured.groupBy("cohort", "trial", "log_det", shell)
         .agg(F.count("*").alias("n"), *(F.expr(f"sum({x}) AS {name}") for name, x in terms.items()))
         .selectExpr(
             "*",
-            "sum(n) OVER (PARTITION BY cohort ORDER BY shell) - n AS nearer",
-            "sum(n) OVER (PARTITION BY cohort) AS total",
+            "sum(n) OVER (PARTITION BY cohort, trial ORDER BY shell) - n AS nearer",
+            "sum(n) OVER (PARTITION BY cohort, trial) AS total",
         )
         .selectExpr(
             "*",
@@ -141,7 +144,7 @@ def _inner_moments(measured: DataFrame, dimensions: int, support: float) -> Data
             "least(1, (wanted - nearer) / n) AS share",
         )
         .where("share > 0")
-        .groupBy("cohort", "log_det")
+        .groupBy("cohort", "trial", "log_det")
         .agg(*(F.expr(f"sum(share * {name}) / sum(share * n) AS {name}") for name in terms))
     )
 
@@ -161,6 +164,7 @@ def _estimate(moments: DataFrame, ridge: Sequence[float], support: float) -> Dat
     log_det = f"2 * ({' + '.join(f'ln(l_{i}_{i})' for i in range(dimensions))})"
     return moments.selectExpr("*", *(cholesky(i, j) for i, j in _triangle(dimensions))).selectExpr(
         "cohort",
+        "trial",
         f"array({', '.join(f'm_{i}' for i in range(dimensions))}) AS center",
         f"array({', '.join(f'l_{i}_{j}' for i, j in _triangle(dimensions))}) AS factor",
         f"abs(log_det - {log_det}) AS change",

@@ -61,7 +61,9 @@ def test_the_same_text_is_judged_by_its_site_as_far_as_that_is_known(spark):
         documents(spark, docs), spark.createDataFrame(labels_table(labels)), F.col("source"), F.col("lang")
     )
     good, _, bad, _, sparse, _, new, new_path = values(scored.where("doc_id % 100 = 0"), "score", by="doc_id")
-    assert max(bad, new_path) < 0.2 < sparse < 0.4 and good > 0.8
+    # Large sites keep their own rates of 0.9 and 0.1. One bad label alone is not taken for 0.
+    assert (good, bad, new_path) == pytest.approx((0.9, 0.1, 0.1), abs=0.03)
+    assert 0.1 < sparse < 0.4
     assert new == pytest.approx(0.5, abs=0.01)
 
 

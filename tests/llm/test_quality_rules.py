@@ -41,6 +41,16 @@ def base_counts(doc):
     )
 
 
+def concentrated_covariance(points, kept):
+    """The covariance of the `kept` most central points, by concentration steps on single points."""
+    inner = points
+    for _ in range(100):
+        offsets = points - inner.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(np.cov(inner.T)) * offsets).sum(axis=1)
+        inner = points[np.argsort(distances)[:kept]]
+    return np.cov(inner.T, bias=True)
+
+
 def test_counts_match_plain_python_and_verdicts_match_the_labels(spark, tmp_path, data_dir):
     nine = "a b c d e f g h i "
     edges = [
@@ -93,14 +103,15 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_hide_in_the_margins(spark
     cloud = np.vstack([sound, strays])
     table = {"cohort": [1] * 5000 + [2] * 4000, "point": from_matrix(np.vstack([cloud, sound]))}
     points = spark.createDataFrame(pa.table(table | {"row_id": np.arange(9000)}))
-    estimates = fit_mcd(points, [0.01] * 3, tolerance=0.01)
+    estimates = fit_mcd(points, [0.01] * 3, tolerance=1e-4)
 
     for row in estimates.collect():
         assert row["center"] == pytest.approx([5, 5, 5], abs=0.15)
     clean = estimates.where("cohort = 2").first()
     factor = np.zeros((3, 3))
     factor[np.tril_indices(3)] = clean["factor"]
-    assert factor @ factor.T == pytest.approx(covariance, abs=0.3)
+    # The central three quarters of a normal cloud in three dimensions have 1 / 1.609 of its variance.
+    assert factor @ factor.T == pytest.approx(1.609 * concentrated_covariance(sound, 3000), abs=0.1)
     distances = np.array(values(with_distances(points, estimates, 3), "distance"))
     whitened = np.linalg.solve(factor, (sound - clean["center"]).T)
     assert distances[5000:] == pytest.approx((whitened**2).sum(axis=0))
