@@ -53,7 +53,7 @@ class Chains:
         self.marginals /= self.marginals.sum(axis=0)
 
     def gradient(self, labels: np.ndarray) -> np.ndarray:
-        """The slope of the log-likelihood of one label per word: counts seen less counts expected."""
+        """The slope of the log-likelihood of these labels: counts seen less counts expected."""
         languages = len(self.marginals)
         truth = (labels == np.arange(languages)[:, None]).astype(np.float32)
         by_word = (np.bincount(self.words.codes, errors) for errors in truth - self.marginals)

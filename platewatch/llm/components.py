@@ -8,11 +8,11 @@ from platewatch.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links in two integer columns: each `node` that reaches a smaller one, and the least, `root`.
+    """For links in two integer columns: each `node` that reaches smaller ones, and their `root`.
 
-    A node's parent is its smallest neighbour. Each pass points nodes at their grandparents and moves
-    all other links up to the parents of their ends (Liu and Tarjan, 2019), so paths halve until
-    only stars are left. Every pass is stored, and the joins on busy nodes are salted.
+    A node's parent is its smallest neighbour. Each pass points nodes at their grandparents and
+    moves all other links up to the parents of their ends (Liu and Tarjan, 2019), so paths halve
+    until only stars are left. Every pass is stored, and the joins on busy nodes are salted.
     """
 
     def oriented(pairs: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.max("moved").alias("moved"))
         )
 
-    edges = materialize(oriented(links.toDF("one", "other").withColumn("moved", F.lit(True))), "edges")
+    given = links.toDF("one", "other").withColumn("moved", F.lit(True))
+    edges = materialize(oriented(given), "edges")
     while not edges.where("moved").isEmpty():
         parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
         known = lookup_join(edges, parents, "high", spread_by="low")

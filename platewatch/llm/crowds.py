@@ -1,7 +1,8 @@
 """Link the similar sets within crowds, exactly, without ever listing their pairs.
 
 A crowd is a group of sets that all have to be compared, such as thousands of near copies of one
-page, around a `hub` that is likely to resemble most of them. It is dealt into tiles of bounded size:
+page, around a `hub` that is likely to resemble most of them. It is dealt into tiles of bounded
+size:
 
 1. Each tile, with the hub added, is compared within itself by one matrix product.
 2. Members that reached the hub are connected already. Only the others still meet every tile.
@@ -40,11 +41,9 @@ def link_crowds(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
         return F.least(F.ceil(load / capacity), F.count_if(chosen))
 
     crowds = members.groupBy("hub").agg(tiles_for(F.lit(True)).alias("tiles"))
-    tiled = lookup_join(members, materialize(crowds, "crowds"), "hub", spread_by="node").selectExpr(
-        "*",
-        "explode(if(node = hub, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))) AS cell",
-    )
-    within = _link_cells(tiled, sets, min_percent)
+    counted = lookup_join(members, materialize(crowds, "crowds"), "hub", spread_by="node")
+    own_tiles = F.expr("if(node = hub, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))")
+    within = _link_cells(counted.withColumn("cell", F.explode(own_tiles)), sets, min_percent)
 
     is_stray = F.col("root") != F.col("hub")
     unsettled = (

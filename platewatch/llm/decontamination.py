@@ -2,9 +2,9 @@
 
 A benchmark item is cut into windows, and a window is a set of word shingles. To contain a share t
 of a set of n shingles, a document must hold one of any n - ceil(t * n) + 1 of them. Exact
-containment has t = 1, so that necessary prefix is a single shingle, and the rarest one in the corpus
-is the cheapest to join on. Its place in the window fixes where the window would have to start, the
-document's length says whether it can fit there, and comparing the words settles it.
+containment has t = 1, so that necessary prefix is a single shingle, and the rarest one in the
+corpus is the cheapest to join on. Its place in the window fixes where the window would have to
+start, the document's length says whether it can fit there, and comparing the words settles it.
 
 Only SQL functions are used, and texts are never shuffled: the corpus is scanned once to count
 shingles and once to probe. A benchmark too large to broadcast is handled in blocks that are not.
@@ -38,10 +38,10 @@ _SHINGLE_WORDS = 3
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5
 ) -> DataFrame:
-    """Report, for every row of `docs`, its overlap with the items (`item_id`, `text`) of a benchmark.
+    """Report each document's overlap with the items (`item_id`, `text`) of a benchmark.
 
-    Words are compared with A to Z lower-cased. A window is `window` consecutive words of an item, or
-    the whole of a shorter item. The result has `doc_id`, `n_words`, `n_hit` (words inside an
+    Words are compared with A to Z lower-cased. A window is `window` consecutive words of an item,
+    or the whole of a shorter item. The result has `doc_id`, `n_words`, `n_hit` (words inside an
     occurrence of a window), `spans` (each occurrence's `start` and `end`, in words), `item_ids`
     (sorted) and `contaminated` (some words, and at least `min_percent` of them, are hit).
 
@@ -113,7 +113,7 @@ def _shingle(start: Column, width: int) -> Column:
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's distinct windows, as a `passage` of `length` words, with its shingles' `width`."""
+    """Each item's distinct windows: a `passage` of `length` words, and its shingles' `width`."""
     length = F.least(F.size("words"), F.lit(window))
     return (
         _with_words(benchmark, "item_id")

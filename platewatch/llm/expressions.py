@@ -45,7 +45,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, doublings: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), doublings)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
 
     def totals(array: Column) -> Column:
         return F.aggregate(positions(F.ceil(F.log2(F.size(array))).cast("int")), array, add_earlier)

@@ -27,7 +27,9 @@ PAIRED_HOLDERS = Setting("spark.platewatch.llm.pairedHolders", 16)
 _MAX_MATCHES = 6
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
     """Give each row's `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     A document is the set of its runs of `shingle_words` words, with A to Z lower-cased, compared by
@@ -46,7 +48,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
     """Keep exactly one whole row of each of the `near_duplicate_groups`: that with the least id.
 
     Null ids come last, and equal ids are ordered by a hash of the text.
@@ -63,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """A `node` per row, with the `leader` and number of `members` of its group unless it is alone."""
+    """A `node` per row, with its group's `leader` and number of `members` unless it is alone."""
     texts = docs.select(doc_key().alias("doc_key"), "text")
     described = shingle_prefixes(texts, width, 100 - percent, _MAX_MATCHES)
     nodes = materialize(described.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -82,7 +86,9 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _copies(nodes: DataFrame) -> DataFrame:
     """Each `node` whose set is also that of an earlier node, with the first such node."""
     signed = nodes.where("size > 0").select("node", "signature")
-    originals = signed.groupBy("signature").agg(F.min("node").alias("root"), F.count("*").alias("n"))
+    originals = signed.groupBy("signature").agg(
+        F.min("node").alias("root"), F.count("*").alias("n")
+    )
     originals = materialize(originals.where("n > 1"), "originals")
     copies = lookup_join(signed, originals, "signature", "inner", "node").where("node != root")
     return materialize(copies.select("node", "root"), "copies")
@@ -112,7 +118,8 @@ def _shared_postings(nodes: DataFrame, percent: int) -> DataFrame:
         postings_met = F.coalesce(F.sum(met).over(document), F.lit(0))
         candidates = F.when(F.count(met).over(document) >= matches, postings_met / matches)
         cost = postings_met + size * candidates.otherwise(0)
-        return F.when(size - spare >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("m")))
+        priced = F.struct(cost.alias("cost"), F.lit(matches).alias("m"))
+        return F.when(size - spare >= matches, priced)
 
     planned = shared.select(
         "*",
@@ -130,8 +137,9 @@ def _links(
     """Verified links. Whole sets are made only for the documents that the prefixes leave open."""
     pairs = materialize(_candidate_pairs(postings.where("NOT is_crowded"), percent), "pairs")
     members = materialize(_crowd_members(postings.where("is_crowded"), percent), "members")
-    open_nodes = pairs.selectExpr("explode(array(node, other)) AS node").union(members.select("node"))
-    keys = materialize(nodes.select("node", "doc_key").join(open_nodes, "node", "left_semi"), "keys")
+    open_nodes = members.select("node").union(pairs.selectExpr("explode(array(node, other))"))
+    keys = nodes.select("node", "doc_key").join(open_nodes, "node", "left_semi")
+    keys = materialize(keys, "keys")
     open_texts = join_narrow(texts, keys, "doc_key", "inner").select("node", "text")
     sets = materialize(shingle_sets(open_texts.dropDuplicates(["node"]), width), "sets")
 

@@ -37,7 +37,7 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned `languages`, each with a row of `weights` (1 MB) and a lexicon of frequent words."""
+    """The learned `languages`, each with a row of `weights` (1 MB) and its frequent words."""
 
     languages: list[str]
     weights: np.ndarray
@@ -51,11 +51,12 @@ def train_language_model(
 
     Runs are drawn from anywhere in the texts by hashes of the texts, so copies count once and the
     order of rows does not matter. Several tasks each take `steps` AdaGrad steps on their share, and
-    their weights are averaged. Rows without a language or a letter are passed over; if none is left,
-    the model knows no language. More than `max_languages` different labels are an error.
+    their weights are averaged. Rows without a language or a letter are passed over; if none is
+    left, the model knows no language. More than `max_languages` different labels are an error.
     """
     ship_with_tasks()
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & has_letter)
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(sizes.orderBy("lang").take(max_languages + 1))
     if len(sizes) > max_languages:
@@ -101,7 +102,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_label(batch["text"], shared.value)})
+            labelled = _label(batch["text"], shared.value)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **labelled})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, _RESULT)
 
@@ -164,7 +166,8 @@ def _label(texts: pa.Array, model: LanguageModel) -> dict[str, pa.Array | np.nda
     chains = Chains(texts, model.weights, model.lexicons)
     bounds = chains.words.bounds
     owners = np.repeat(np.arange(len(texts)), chains.words.counts)
-    mass = np.array([np.bincount(owners, p * chains.has_letter, len(texts)) for p in chains.marginals])
+    counted = chains.marginals * chains.has_letter
+    mass = np.array([np.bincount(owners, chances, len(texts)) for chances in counted])
     is_known = mass.any(axis=0)
 
     labels = chains.marginals.argmax(axis=0)

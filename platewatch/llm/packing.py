@@ -72,7 +72,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """A row per sequence: `sequence_id`, `n_tokens`, `piece_lengths` (for attention masks) and `ids`.
+    """A row per sequence: `sequence_id`, `n_tokens`, `piece_lengths` (for masking) and `ids`.
 
     `ids` is padded to `capacity` with `pad_id`, unless `n_tokens` is a power of two.
     """

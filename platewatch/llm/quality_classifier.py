@@ -37,10 +37,10 @@ def score_quality(
     chance of being good, and a document is `kept` if that is at least a half. For web pages, take
     `host` and `path` from `site_priors.url_levels`.
 
-    A null or wordless text scores 0. Null hosts and paths are sites like any other. Null labels, and
-    labels of an id that disagree, are ignored; rows with one id share its label. Without labels of
-    both kinds all texts are alike to the classifier. Other columns are ignored, and an empty table
-    gives an empty result.
+    A null or wordless text scores 0. Null hosts and paths are sites like any other. Null labels,
+    and labels of an id that disagree, are ignored; rows with one id share its label. Without labels
+    of both kinds all texts are alike to the classifier. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     counted = docs.select(
         "doc_id",
@@ -55,7 +55,8 @@ def score_quality(
     log_odds = sum((weight * x for weight, x in zip(weights, features)), F.lit(intercept))
     text_score = F.when(F.col("counts.n_words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
     scored = measured.select("doc_id", "site", "label", text_score.alias("text_score"))
-    rated, hierarchy = with_site_rates(scored.withColumn("evidence", F.coalesce("label", "text_score")))
+    evidence = F.coalesce("label", "text_score")
+    rated, hierarchy = with_site_rates(scored.withColumn("evidence", evidence))
 
     good = F.col("text_score") * _odds(F.col("path_rate")) / _odds(F.lit(hierarchy.rate))
     score = good / (good + 1 - F.col("text_score"))
@@ -75,7 +76,9 @@ def _features(counts: Column) -> list[Column]:
     return [*text_shape(counts).values(), F.log(words), 1 / F.sqrt(words), repeats]
 
 
-def _fit(labelled: DataFrame, features: list[Column], training_rows: int) -> tuple[float, list[float]]:
+def _fit(
+    labelled: DataFrame, features: list[Column], training_rows: int
+) -> tuple[float, list[float]]:
     """The intercept and weights of a logistic regression."""
     share = training_rows / max(labelled.count(), 1)
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) < share * 2**52)

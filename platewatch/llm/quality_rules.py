@@ -1,4 +1,4 @@
-"""Reject documents that break fixed rules, or that are unlike the others of their language and source.
+"""Reject documents that break fixed rules, or are unlike the others of their language and source.
 
 Only SQL functions are used. Texts are measured once and never shuffled; the fit then reads six
 numbers per document.
@@ -32,11 +32,11 @@ LEAST_SPREAD = {
 class QualityRules:
     """When a document is rejected.
 
-    It fails outright with fewer than `min_words` words, or more than `max_repeat_percent` of them in
-    repeated runs. Otherwise it is an outlier if a normal member of its cohort would lie as far out
-    only with probability `outlier_chance`. A cohort is a language and source, of which the share
-    `support` is taken to be sound. Sources with fewer than `min_cohort` documents in a language are
-    too small to fit alone, and share one cohort.
+    It fails outright with fewer than `min_words` words, or more than `max_repeat_percent` of them
+    in repeated runs. Otherwise it is an outlier if a normal member of its cohort would lie as far
+    out only with probability `outlier_chance`. A cohort is a language and source, of which the
+    share `support` is taken to be sound. Sources with fewer than `min_cohort` documents in a
+    language are too small to fit alone, and share one cohort.
     """
 
     min_words: int = 20

@@ -34,7 +34,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets of known shapes, and list them with its high-entropy strings."""
+    """Count each document's secrets of known shapes, and list them with its random strings."""
     kinds = [shape.kind for shape in KNOWN_SHAPES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -54,7 +54,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90% alike."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=3, min_percent=90)
+    docs = read_corpus_table(spark, data_dir)
+    return near_duplicate_groups(docs, shingle_words=3, min_percent=90)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write all documents as Simple-8b token files, and give each one's place and checksum there."""
+    """Write all documents as Simple-8b token files, and give each one's place and checksum."""
     folder = scratch_path(spark, "tokens")
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer, end_id=1)
@@ -124,13 +125,13 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality. Lacking a URL, its source is its host and its language its path."""
+    """Score each document's quality. With no URL, its host is `source` and its path `lang`."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
 
 
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens, and give each piece's place and checksum."""
+    """Pack all documents into sequences of 4,096 tokens; give each piece's place and checksum."""
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     return pack_documents(read_corpus_table(spark, data_dir), tokenizer, end_id=2).select(
         "doc_id",

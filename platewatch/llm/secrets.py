@@ -131,8 +131,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         change = F.when(enters == leaves, 0.0).otherwise(gain[counts[enters]] - lost)
         return state(
             F.transform(
-                counts,
-                lambda n, symbol: n + (symbol == enters).cast("int") - (symbol == leaves).cast("int"),
+                counts, lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int")
             ),
             before["total"] + change,
             F.least(before["lowest"], F.when(was_full, before["total"])),

@@ -39,7 +39,7 @@ class _Shingles:
         self.word_counters = (word_hashes.view(np.int64) & (2**_WORD_BITS - 1)) + 2**_SHINGLE_BITS
 
     def commonness(self, levels: np.ndarray) -> np.ndarray:
-        """A 16-bit rank: first the level of a shingle's own counter, then the mean of its words'."""
+        """A 16-bit rank: the level of a shingle's own counter, then the mean of its words'."""
         sums = offsets(levels[self.word_counters])
         of_words = (sums[self.starts + self.lengths] - sums[self.starts]) // self.lengths
         return levels[self.counters].astype(np.uint16) << 8 | of_words.astype(np.uint16)
@@ -52,7 +52,8 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             shingles = _Shingles(batch["text"], width)
-            sets = [pc.unique(shingles.hashes[a:b]).to_numpy() for a, b in pairwise(shingles.bounds)]
+            own = (shingles.hashes[start:end] for start, end in pairwise(shingles.bounds))
+            sets = [pc.unique(hashes).to_numpy() for hashes in own]
             yield batch.drop_columns("text").append_column("shingles", _lists(sets))
 
     return texts.mapInArrow(hash_sets, _in_place_of_text(texts, "shingles array<long>"))
@@ -110,7 +111,8 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for part in batch["counts"].to_pylist():
                 total += np.frombuffer(pa.decompress(part, 4 * _SLICE_COUNTERS, "zstd"), np.uint32)
-        yield pa.record_batch({"slice": batch["slice"][:1], "counts": [total.astype("f4").tobytes()]})
+        summed = total.astype("f4").tobytes()
+        yield pa.record_batch({"slice": batch["slice"][:1], "counts": [summed]})
 
     schema = "slice long, counts binary"
     partial = texts.select(F.col("text")).mapInArrow(count, schema)

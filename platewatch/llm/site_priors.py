@@ -40,9 +40,9 @@ def url_levels(url: Column | str) -> tuple[Column, Column]:
 def with_site_rates(rows: DataFrame, spread_by: str = "doc_id") -> tuple[DataFrame, Hierarchy]:
     """Add the posterior means `host_rate` and `path_rate`, given each row's `evidence` of 0 to 1.
 
-    `rows` must be stored and have a struct `site` of `host` and `path`, in which null is a value like
-    any other. A row's own evidence is left out of its rates, so that it cannot count twice: the only
-    document of a host gets the corpus's rate.
+    `rows` must be stored and have a struct `site` of `host` and `path`, in which null is a value
+    like any other. A row's own evidence is left out of its rates, so that it cannot count twice:
+    the only document of a host gets the corpus's rate.
     """
     paths = rows.groupBy("site").agg(
         F.count("*").cast("double").alias("count"),
@@ -65,7 +65,8 @@ def with_site_rates(rows: DataFrame, spread_by: str = "doc_id") -> tuple[DataFra
     host_rate = (fit.rate + fit.host_variance * host_total) / (1 + fit.host_variance * host_weight)
     path_rate = others_precision * (fit.path_variance * others_total + fit.noise * host_rate)
     joined = lookup_join(rows, materialize(sites, "sites"), "site", spread_by=spread_by)
-    return joined.select(*rows.columns, host_rate.alias("host_rate"), path_rate.alias("path_rate")), fit
+    rates = host_rate.alias("host_rate"), path_rate.alias("path_rate")
+    return joined.select(*rows.columns, *rates), fit
 
 
 def _fit_hierarchy(paths: DataFrame) -> Hierarchy:

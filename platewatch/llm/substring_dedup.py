@@ -62,7 +62,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     ship_with_tasks()
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    size = docs.agg(F.sum(row_bytes)).first()[0] or 1
     tasks = partitions_for(spark, size, fewest_rows=2**18, most_rows=2**27)
     chunks = tasks * ceil(size / tasks / CHUNK_BYTES.get(spark))
     block = (min_words + 1) // 2

@@ -68,7 +68,7 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_spans(ordered: Column) -> Column:
         def is_repeated(own: Column, at: Column) -> Column:
-            return own["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+            return own["words"].isin([F.get(ordered, at + step)["words"] for step in (-1, 1)])
 
         return F.transform(
             F.sort_array(F.filter(ordered, is_repeated)["start"]),

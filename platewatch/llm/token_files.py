@@ -1,8 +1,9 @@
 """Write a corpus as compact files of token ids, and read them back.
 
 A folder holds files `part-NNNNNN.s8b`, in document order, and a Parquet table `index`. A file is a
-series of frames, each with a few megabytes of whole documents. A frame is the magic `S8B1`, a CRC-32
-of all that follows, the length of each of `_SECTIONS` and then those arrays, all little-endian.
+series of frames, each with a few megabytes of whole documents. A frame is the magic `S8B1`, a
+CRC-32 of all that follows, the length of each of `_SECTIONS` and then those arrays, all
+little-endian.
 
 `index` has a row per frame with its `file`, byte `position` and `size`, its `lowest_id` and
 `highest_id`, its `n_tokens`, and `start`, the number of ids before it. It is written last, so a
@@ -103,7 +104,8 @@ def read_token_files(
     uri = StoragePath(spark, folder).uri()
     index = spark.read.parquet(f"{folder}/index")
     if between:
-        index = index.where((F.col("highest_id") >= between[0]) & (F.col("lowest_id") <= between[1]))
+        low, high = between
+        index = index.where((F.col("highest_id") >= low) & (F.col("lowest_id") <= high))
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = locate(uri)

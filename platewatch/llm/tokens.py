@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from platewatch.llm.batches import Words, list_array, offsets
+from platewatch.llm.batches import Words, list_array
 
 _PROBE = " One,  two\tthree's\n\n45 6 (é) ... été\r\n- x "
 _WORDS_AT_ONCE = 200
@@ -65,11 +65,12 @@ class TokenEncoder:
         return whole == list(chain.from_iterable(by_word))
 
     def _tokenize_texts(self, texts: pa.Array) -> pa.ListArray:
-        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        encode = self._tokenizer.encode
+        encodings = (encode(text.as_py(), add_special_tokens=False) for text in texts)
         return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32()))
 
     def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words as one text, which saves a quarter, and part the ids by their offsets."""
+        """Encode many words as one text, which is faster, and part the ids by their offsets."""
         ids, bounds = [], [[0]]
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
             encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)

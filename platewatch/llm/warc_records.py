@@ -9,7 +9,7 @@ from typing import BinaryIO
 Headers = dict[str, str]
 
 _RECORD_END = b"\r\n\r\n"
-# A gzip header with the standard extra field `sl`, which holds the member's packed and unpacked size.
+# A gzip header with the extra field `sl`, which holds the member's packed and unpacked size.
 _GZIP_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _GZIP_OVERHEAD = len(_GZIP_START) + 16
 _READ_AHEAD = 1024
@@ -18,10 +18,12 @@ _READ_AHEAD = 1024
 def pack_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record as one gzip member that readers can skip unread. Null headers are left out."""
     fields = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
-    record = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + _RECORD_END
+    head = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+    record = head.encode() + block + _RECORD_END
     packed = zlib.compress(record, level=3, wbits=-15)
     sizes = struct.pack("<II", len(packed) + _GZIP_OVERHEAD, len(record))
-    return b"".join([_GZIP_START, sizes, packed, struct.pack("<II", zlib.crc32(record), len(record))])
+    trailer = struct.pack("<II", zlib.crc32(record), len(record))
+    return b"".join([_GZIP_START, sizes, packed, trailer])
 
 
 def scan_records(file: BinaryIO) -> Iterator[tuple[int, Headers, Callable[[], bytes]]]:
@@ -98,7 +100,8 @@ class _GzipMember(io.RawIOBase):
     def readinto(self, buffer: memoryview) -> int:
         plain = b""
         while not plain and not self._inflater.eof:
-            packed = self._inflater.unconsumed_tail or self._file.read(max(len(buffer), _READ_AHEAD))
+            wanted = max(len(buffer), _READ_AHEAD)
+            packed = self._inflater.unconsumed_tail or self._file.read(wanted)
             plain = self._inflater.decompress(packed, len(buffer))
             if not packed and not plain:
                 raise ValueError("The last record is cut short")

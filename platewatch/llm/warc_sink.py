@@ -85,7 +85,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    joined = lookup_join(described, materialize(originals, "originals"), "content", spread_by="page")
+    originals = materialize(originals, "originals")
+    joined = lookup_join(described, originals, "content", spread_by="page")
     return joined.selectExpr("page", "payload", "nullif(original, page) AS original")
 
 

@@ -108,7 +108,7 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> Sequence[datasource.InputPartition]:
-        """Whole archives, with small ones together. A record can only be found from the one before."""
+        """Whole archives, small ones together. A record can only be found from the one before."""
         archives = sorted(self._archives(), key=lambda archive: (-archive.size, archive.path))
         total = sum(archive.size for archive in archives)
         limit = min(_PARTITION_BYTES, total / self._min_partitions)
@@ -138,7 +138,8 @@ class WarcReader(datasource.DataSourceReader):
         files, root = locate(self._uri)
         if (single := files.get_file_info(root)).is_file:
             return [single]
-        found = {info.path: info for info in files.get_file_info(fs.FileSelector(root, recursive=True))}
+        listed = files.get_file_info(fs.FileSelector(root, recursive=True))
+        found = {info.path: info for info in listed}
         if f"{root}/{MANIFEST}" in found:
             with files.open_input_stream(f"{root}/{MANIFEST}") as manifest:
                 return [found[f"{root}/{name}"] for name in manifest.read().decode().splitlines()]
@@ -181,7 +182,7 @@ def _is_on_headers(condition: datasource.Filter) -> bool:
 
 
 def _holds(condition: datasource.Filter, row: dict) -> bool | None:
-    """A condition's value by SQL's rules, in which a comparison with null is neither true nor false."""
+    """A condition's value by SQL's rules, in which a comparison with null is unknown."""
     if isinstance(condition, datasource.Not):
         opposite = _holds(condition.child, row)
         return None if opposite is None else not opposite

@@ -14,7 +14,8 @@ from platewatch.sources.tables import table_path
 
 # Names that the operators use for results or working columns, and one that needs quoting.
 CLASHING = (
-    "doc_key text_hash words counts point cohort origin count distance kept KEPT_TEXT size node root "
+    "doc_key text_hash words counts point cohort origin count distance kept KEPT_TEXT "
+    "size node root "
     "shingle chunk start length ids label score site spans secrets n_words _salt odd.name"
 ).split()
 _SYLLABLES = "ba ren to mi sul an or the ke ding lo fa ur is no pe".split()
@@ -76,7 +77,8 @@ def given_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
 def arrow_table(rows: Sequence[Sequence], **kinds: str) -> pa.Table:
     """The rows under these names and types, beside extra columns with clashing names."""
     columns = {
-        name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(kinds.items())
+        name: pa.array([row[at] for row in rows], kind)
+        for at, (name, kind) in enumerate(kinds.items())
     }
     return pa.table(columns | {name: pa.repeat("extra", len(rows)) for name in CLASHING})
 

@@ -91,5 +91,6 @@ def test_documents_go_from_five_percent_on(spark):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    report = find_contamination(documents(spark, PLANTED[1:2]), spark.createDataFrame(benchmark_table([])))
+    empty = spark.createDataFrame(benchmark_table([]))
+    report = find_contamination(documents(spark, PLANTED[1:2]), empty)
     assert [tuple(row) for row in report.collect()] == [(7002, 12, 0, [], [], False)]

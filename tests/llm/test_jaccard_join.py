@@ -45,7 +45,8 @@ def brute_force(docs, width, percent):
     sizes = Counter(groups)
     for doc, own, group in zip(docs, sets, groups):
         ids = (peer.doc_id for peer, theirs in zip(docs, groups) if theirs == group)
-        yield doc.doc_id, len(own), min((n for n in ids if n is not None), default=None), sizes[group]
+        least = min((n for n in ids if n is not None), default=None)
+        yield doc.doc_id, len(own), least, sizes[group]
 
 
 def families():
@@ -102,7 +103,8 @@ def test_a_crowd_of_near_copies_gives_about_one_link_for_each(spark):
     sets = [(n, [*range(50), 1000 + n]) for n in range(600)]
     members = small_table(spark, [(0, n, 51) for n, _ in sets], "hub long, node long, size long")
     with configured(spark, {TILE_MEMBERS: 50}):
-        links = link_crowds(members, small_table(spark, sets, "node long, shingles array<long>"), 90)
+        stored = small_table(spark, sets, "node long, shingles array<long>")
+        links = link_crowds(members, stored, 90)
     assert_rows(links.where("node != root"), [(n, 0) for n in range(1, 600)])
 
 
@@ -110,4 +112,5 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     path = random.Random(5).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((300, n) for n in range(200, 230)), (400, 400)]
     roots = connected_components(small_table(spark, links, "one long, other long"))
-    assert_rows(roots, [*((n, 0) for n in range(1, 100)), *((n, 200) for n in [*range(201, 230), 300])])
+    star = [*range(201, 230), 300]
+    assert_rows(roots, [*((n, 0) for n in range(1, 100)), *((n, 200) for n in star)])

@@ -40,7 +40,8 @@ def test_forward_backward_equals_summing_over_all_labellings(weights):
         [chances @ (paths == label) for label in range(3)]
         for paths, chances in (path_chances(text, weights) for text in TEXTS.to_pylist() if text)
     ]
-    assert Chains(TEXTS, weights, LEXICONS).marginals == pytest.approx(np.hstack(expected), abs=1e-5)
+    marginals = Chains(TEXTS, weights, LEXICONS).marginals
+    assert marginals == pytest.approx(np.hstack(expected), abs=1e-5)
 
 
 def test_the_gradient_is_the_slope_of_the_log_likelihood(weights):
@@ -68,11 +69,13 @@ def test_held_out_documents_get_their_language(spark, tmp_path, data_dir):
         doc._replace(lang="leak") if is_held_out(doc.doc_id) else doc
         for doc in given_documents(data_dir)
     ]
-    result = queries.language_id(spark, data_folder(tmp_path, [*hidden, *odd_documents()])).collect()
+    folder = data_folder(tmp_path, [*hidden, *odd_documents()])
+    result = queries.language_id(spark, folder).collect()
     assert len(result) == len(hidden) + len(odd_documents())
     assert all(row.held_out == is_held_out(row.doc_id) for row in result if row.doc_id is not None)
     assert all(0 <= row.score <= 1 and row.lang_pred != "leak" for row in result)
-    assert {row.doc_id for row in result if row.lang_pred == "und"} == {9001, 9002, 9003, 9005, None}
+    undetermined = {row.doc_id for row in result if row.lang_pred == "und"}
+    assert undetermined == {9001, 9002, 9003, 9005, None}
     tested = [row for row in result if row.held_out and row.doc_id in truth]
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in tested]) > 0.97
 
@@ -87,7 +90,8 @@ def test_switches_within_a_text_are_found(spark):
     stay, leave = np.diag(model.weights[:, -3:]), model.weights[:, -3:].min(axis=1)
     assert (stay > leave + 1).all()
 
-    parts = [prose(count, "new", SYLLABLES[lang]) for lang, count in (("aa", 60), ("cc", 15), ("bb", 25))]
+    lengths = {"aa": 60, "cc": 15, "bb": 25}
+    parts = [prose(count, "new", SYLLABLES[lang]) for lang, count in lengths.items()]
     mixed = documents(spark, [Doc(1, " ".join(parts)), Doc(2, "?"), Doc(3, None)]).repartition(3)
     (lang, score, spans), *others = values(
         identify_languages(mixed, model), "lang_pred", "score", "spans", by="doc_id"

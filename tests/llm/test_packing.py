@@ -77,15 +77,16 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark, tmp_path, tiny_di
     assert max(lengths) == 4096 and len(lengths) <= sum(lengths) / 4096 + 2
 
 
-def test_a_hot_length_that_packs_badly_is_cut_and_partitioning_does_not_matter(spark, tokenizer_path):
+def test_a_hot_length_that_packs_badly_is_cut_under_any_partitioning(spark, tokenizer_path):
     docs = documents(spark, [Doc(n, "a " * 8) for n in range(400)])
     pieces = pack_documents(docs, tokenizer_path, end_id=70_000, capacity=16).collect()
     assert sequence_lengths(pieces) == [16] * 225
     with configured(spark, {SEGMENT_ROWS: 20}):
-        assert_rows(pack_documents(docs.repartition(5), tokenizer_path, 70_000, capacity=16), pieces)
+        again = pack_documents(docs.repartition(5), tokenizer_path, end_id=70_000, capacity=16)
+    assert_rows(again, pieces)
 
 
-def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer, tokenizer_path):
+def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer, tokenizer_path):
     (a,) = tokenizer.encode("a", add_special_tokens=False).ids
     docs = documents(spark, [Doc(n, "a " * n) for n in (9, 4, 3)])
     pieces = pack_documents(docs, tokenizer_path, end_id=2, capacity=8, max_slack=1)

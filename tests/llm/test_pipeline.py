@@ -37,7 +37,7 @@ def test_every_decision_reaches_the_packed_ids(spark, tmp_path, tokenizer):
 
     packed = {}
     for piece in pieces.orderBy("start").collect():
-        packed[piece.doc_id] = packed.get(piece.doc_id, []) + np.frombuffer(piece.ids, "<u4").tolist()
+        packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     masked = leaking._replace(text=leaking.text.replace(SECRET, "[SECRET]"))
     assert packed == {
         doc.doc_id: [*tokenizer.encode(doc.text, add_special_tokens=False).ids, 2]
@@ -45,13 +45,17 @@ def test_every_decision_reaches_the_packed_ids(spark, tmp_path, tokenizer):
     }
 
 
-def test_each_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_a_filtering_stage_takes_odd_rows_and_keeps_their_columns(with_siblings, tmp_path, stage):
     folder = corpus_folder(tmp_path, odd_documents())
-    docs = queries.read_corpus_table(spark, folder)
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = materialize(stage(spark, docs, folder), name)
-        assert kept.dtypes == docs.dtypes
-        assert kept.where("doc_id = 9011 AND n_chars = length(text)").count() == 2
+
+    def apply(spark, stage):
+        docs = queries.read_corpus_table(spark, folder)
+        return docs, materialize(stage(spark, docs, folder), "kept")
+
+    docs, kept = with_siblings(apply)
+    assert kept.dtypes == docs.dtypes
+    assert kept.where("doc_id = 9011 AND n_chars = length(text)").count() == 2
 
 
 @pytest.mark.parametrize(
@@ -70,5 +74,6 @@ def test_each_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_
         corpus_pipeline.run,
     ],
 )
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert query(spark, corpus_folder(tmp_path, [])).collect() == []
+def test_empty_tables_give_empty_results(with_siblings, tmp_path, query):
+    folder = corpus_folder(tmp_path, [])
+    assert with_siblings(lambda spark, query: query(spark, folder).collect()) == []

@@ -26,8 +26,12 @@ def labels_table(labels):
     return arrow_table(labels, doc_id="int64", quality="int32")
 
 
+def source_and_language():
+    return F.col("source"), F.col("lang")
+
+
 def nested_sample(hosts, seed):
-    """Evidence with deviations of 0.1 between hosts, 0.05 between paths and 0.2 between documents."""
+    """Evidence that deviates by 0.1 between hosts, 0.05 between paths and 0.2 between rows."""
     random, rows = np.random.default_rng(seed), []
     for host, host_rate in enumerate(random.normal(0.5, 0.1, hosts)):
         for path, path_rate in enumerate(random.normal(host_rate, 0.05, random.integers(1, 5))):
@@ -58,9 +62,10 @@ def test_the_same_text_is_judged_by_its_site_as_far_as_that_is_known(spark):
         labels += [(100 * number + n, quality ^ (n % 10 == 0)) for n in range(1, labelled + 1)]
     docs.append(Doc(700, text, "new path", "bad"))
     scored = score_quality(
-        documents(spark, docs), spark.createDataFrame(labels_table(labels)), F.col("source"), F.col("lang")
+        documents(spark, docs), spark.createDataFrame(labels_table(labels)), *source_and_language()
     )
-    good, _, bad, _, sparse, _, new, new_path = values(scored.where("doc_id % 100 = 0"), "score", by="doc_id")
+    unlabelled = scored.where("doc_id % 100 = 0")
+    good, _, bad, _, sparse, _, new, new_path = values(unlabelled, "score", by="doc_id")
     # Large sites keep their own rates of 0.9 and 0.1. One bad label alone is not taken for 0.
     assert (good, bad, new_path) == pytest.approx((0.9, 0.1, 0.1), abs=0.03)
     assert 0.1 < sparse < 0.4
@@ -88,12 +93,13 @@ def test_the_variances_are_recovered(spark):
 
 def test_without_labels_every_text_is_a_toss_up(spark):
     docs = documents(spark, [Doc(1, "some words"), Doc(2, None, source="other")])
-    scored = score_quality(docs, spark.createDataFrame(labels_table([])), F.col("source"), F.col("lang"))
-    assert values(scored, "score", "kept", by="doc_id") == [(pytest.approx(0.5), True), (0.0, False)]
+    scored = score_quality(docs, spark.createDataFrame(labels_table([])), *source_and_language())
+    verdicts = values(scored, "score", "kept", by="doc_id")
+    assert verdicts == [(pytest.approx(0.5), True), (0.0, False)]
 
 
 def test_url_levels(spark):
-    urls = ["https://WWW.A.example:8080/en/1/2?x=/y/", "http://m.a.example/page.html", "not a url", None]
+    urls = ["https://WWW.A.example:8080/en/1/2?x=/y/", "http://m.a.example/1.html", "no url", None]
     table = small_table(spark, [[url] for url in urls], "url string")
     assert [tuple(row) for row in table.select(*url_levels("url")).collect()] == [
         ("a.example", "en"),

@@ -110,7 +110,7 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_hide_in_the_margins(spark
     clean = estimates.where("cohort = 2").first()
     factor = np.zeros((3, 3))
     factor[np.tril_indices(3)] = clean["factor"]
-    # The central three quarters of a normal cloud in three dimensions have 1 / 1.609 of its variance.
+    # In three dimensions, the central 75% of a normal cloud have 1 / 1.609 of its variance.
     assert factor @ factor.T == pytest.approx(1.609 * concentrated_covariance(sound, 3000), abs=0.1)
     distances = np.array(values(with_distances(points, estimates, 3), "distance"))
     whitened = np.linalg.solve(factor, (sound - clean["center"]).T)

@@ -25,7 +25,8 @@ def brute_force(docs, width):
     windows = [[" ".join(w[at : at + width]) for at in range(len(w) - width + 1)] for w in split]
     seen = Counter(window for own in windows for window in own)
     for doc, own_words, own in zip(docs, split, windows):
-        removed = {at + n for at, window in enumerate(own) if seen[window] > 1 for n in range(width)}
+        starts = (at for at, window in enumerate(own) if seen[window] > 1)
+        removed = {start + n for start in starts for n in range(width)}
         kept = " ".join(word for at, word in enumerate(own_words) if at not in removed)
         yield doc.doc_id, len(own_words), len(removed), kept
 

@@ -18,10 +18,12 @@ from tests.support import configured, physical_plan, values
 # Made-up records, as other tools write them: a folded header, and a block that looks like a record.
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 9\r\n\r\ntool: old\r\n\r\n",
-    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: http://a.example/x\r\nNote: one\r\n two\r\n"
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: http://a.example/x\r\n"
+    b"Note: one\r\n two\r\n"
     b"Content-Length: 14\r\n\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://b.example/\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 21\r\n\r\nHTTP/1.0 404 No\r\n\r\nhi\r\n\r\n",
+    b"Content-Type: application/http\r\nContent-Length: 21\r\n\r\n"
+    b"HTTP/1.0 404 No\r\n\r\nhi\r\n\r\n",
 ]
 
 
@@ -58,9 +60,11 @@ def test_pages_survive_the_round_trip(spark, tmp_path, data_dir, settings):
 def test_archives_are_plain_gzip_and_only_the_listed_ones_count(spark, tmp_path):
     pages = spark.createDataFrame(pages_table([(n, f"http://a.example/{n}", "hi") for n in (1, 2)]))
     folder = tmp_path / "archives"
-    write_warc(pages.coalesce(1), str(folder), archive_bytes=1, fetched_at=datetime(2025, 1, 2, tzinfo=UTC))
+    fetched_at = datetime(2025, 1, 2, tzinfo=UTC)
+    write_warc(pages.coalesce(1), str(folder), archive_bytes=1, fetched_at=fetched_at)
     response, revisit = sorted(gzip.decompress(file.read_bytes()) for file in folder.glob("*.gz"))
-    assert b"WARC-Date: 2025-01-02T00:00:00Z\r\n" in response and response.endswith(b"\r\nhi\r\n\r\n")
+    assert b"WARC-Date: 2025-01-02T00:00:00Z\r\n" in response
+    assert response.endswith(b"\r\nhi\r\n\r\n")
     assert b"WARC-Refers-To: " + re.search(rb"<urn:uuid:.*>", response)[0] in revisit
 
     (folder / "left-by-a-lost-task.warc.gz").write_bytes(gzip.compress(response))
@@ -79,7 +83,12 @@ def test_conditions_on_headers_are_pushed_down_and_follow_sql(spark, tmp_path):
     everything = spark.createDataFrame(read_warc(spark, str(tmp_path)).toArrow())
     assert_rows(
         everything.selectExpr("headers.note", "http_status", "payload"),
-        [(None, None, b"tool: old"), ("one two", None, b"\r\n\r\nWARC/1.0\r\n"), (None, 404, b"hi")] * 2,
+        2
+        * [
+            (None, None, b"tool: old"),
+            ("one two", None, b"\r\n\r\nWARC/1.0\r\n"),
+            (None, 404, b"hi"),
+        ],
     )
     for condition in (
         "record_type IN ('resource', 'response') AND content_length > 14",
