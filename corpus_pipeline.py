@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return those documents' own columns. Null, empty and repeated rows are handled as each
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return those documents' own columns. Null, empty and repeated rows are handled as each
 operator's docstring says; the first stage rejects texts without words.
 """
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, storing each one's result as Parquet for the next."""
+    """Apply all stages to the table `documents`, storing each result as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
