@@ -9,19 +9,22 @@ from dataclasses import fields
 from datetime import date
 from posixpath import normpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platewatch import presets
 from platewatch.jobs import incremental, ingest, modelling, publish
 from platewatch.jobs.incremental import read_records
 from platewatch.jobs.modelling import TrainingOptions
+from platewatch.jobs.refresh import refresh_risk
 from platewatch.jobs.stages import STAGES, StagedRun
 from platewatch.models.catalog import NoSuchModelError
 from platewatch.models.datasets import IS_TRAINING, add_split
 from platewatch.models.families import BOOSTED, FAMILIES, QUICK_GRIDS
+from platewatch.operators import lookups
 from platewatch.operators.features import FeatureFit
-from platewatch.plans.directory import QUERIES
-from platewatch.schema import TABLE_SCHEMAS
+from platewatch.operators.slices import ALL, filter_slice
+from platewatch.plans.directory import QUERIES, QUICK_QUERIES
+from platewatch.schema import ABSENT_FIELDS, TABLE_SCHEMAS
 from platewatch.session import build_session
 from platewatch.sources.csv_files import read_export
 from platewatch.sources.json_records import read_json_lines
@@ -35,7 +38,8 @@ Command = Callable[[SparkSession, Namespace], None]
 
 def ingest_csv(spark: SparkSession, args: Namespace) -> None:
     """Clean CSV exports and replace the cleaned table."""
-    ingest.ingest_csv(spark, args.exports, args.output, args.as_of, not args.single_line)
+    job = ingest.ingest_mixed_csv if args.mixed else ingest.ingest_csv
+    job(spark, args.exports, args.output, args.as_of)
 
 
 def ingest_json(spark: SparkSession, args: Namespace) -> None:
@@ -46,7 +50,7 @@ def ingest_json(spark: SparkSession, args: Namespace) -> None:
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Write a report on CSV exports as they are, before cleaning."""
-    publish.publish_exploration(read_export(spark, args.exports), args.output)
+    publish.publish_exploration(read_export(spark, args.exports).drop(ABSENT_FIELDS), args.output)
 
 
 def features(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +100,33 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     publish.publish_dashboard(read_records(spark, args.records), args.output).show(truncate=False)
 
 
+def insights(spark: SparkSession, args: Namespace) -> None:
+    """Train the three classifiers afresh, and replace the tables behind the model page."""
+    featured = read_stage(spark, args.feature_table, "feature table")
+    modelling.publish_insights(featured, args.output, _options(TrainingOptions, args)).show()
+
+
+def sample(spark: SparkSession, args: Namespace) -> None:
+    """Write a repeatable, stratified sample of the cleaned records as CSV."""
+    publish.publish_sample(read_records(spark, args.records), args.output, args.size, args.seed)
+
+
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Find the restaurants with a name that contains a term."""
+    _present(lookups.find_by_name(read_records(spark, args.records), args.term, args.regex), args)
+
+
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest record of one restaurant."""
+    _present(lookups.latest_record(read_records(spark, args.records), args.camis), args)
+
+
+def show_slice(spark: SparkSession, args: Namespace) -> None:
+    """Show or write the records of one borough, cuisine and year."""
+    records = read_records(spark, args.records)
+    _present(filter_slice(records, args.boro, args.cuisine, args.year), args)
+
+
 def timelines(spark: SparkSession, args: Namespace) -> None:
     """Write the cleaned records as CSV files in restaurant and date order."""
     publish.export_timelines(read_records(spark, args.records), args.output)
@@ -117,6 +148,13 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         incremental.refresh_history(incremental.open_records(spark, args.history), updates)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge updates into a stored table, rescore it, republish it, and list whose risk moved."""
+    table = incremental.open_records(spark, args.table)
+    updates = read_stage(spark, args.updates, "updates")
+    refresh_risk(table, updates, args.models, args.output).groupBy("movement").count().show()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
     job = STREAM_JOBS[args.job]
@@ -126,11 +164,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or write its result."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        write_stage(result, args.output)
-    else:
-        result.show(truncate=False)
+    chosen = QUICK_QUERIES if args.quick else QUERIES
+    _present(chosen[args.name](spark, args.data_dir), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -147,8 +182,9 @@ def build_parser() -> ArgumentParser:
         return added
 
     as_of, training, history = _as_of_option(), _training_options(), _history_option()
+    output = _output_option()
     add(ingest_csv, "exports", "output", shared=[as_of]).add_argument(
-        "--single-line", action="store_true", help="no cell has a line break, so files can be split"
+        "--mixed", action="store_true", help="keep files with different fields apart, and flag them"
     )
     add(ingest_json, "payloads", "output", shared=[as_of]).add_argument(
         "--parquet", action="store_true", help="read a table with a payload column, not JSON lines"
@@ -167,15 +203,27 @@ def build_parser() -> ArgumentParser:
         "--model", choices=FAMILIES, default=BOOSTED.name
     )
     add(dashboard, "records", "output")
+    add(insights, "feature_table", "output", shared=[training])
+    drawn = add(sample, "records", "output")
+    drawn.add_argument("--size", type=int, default=5000)
+    drawn.add_argument("--seed", type=int, default=presets.SEED)
+    searching = add(search, "records", shared=[output])
+    searching.add_argument("term")
+    searching.add_argument("--regex", action="store_true", help="the term is a regular expression")
+    add(lookup, "records", shared=[output]).add_argument("camis", type=int)
+    sliced = add(show_slice, "records", shared=[output])
+    for choice in ("--boro", "--cuisine", "--year"):
+        sliced.add_argument(choice, default=ALL)
     add(timelines, "records", "output")
     add(store, "records", "table", shared=[history])
     add(merge, "updates", "table", shared=[history])
+    add(refresh, "table", "updates", "models", "output")
     add(stream, "landing", "output", "checkpoint", shared=[as_of, _stream_options()])
-    named = add(query, "data_dir")
+    named = add(query, "data_dir", shared=[output])
     named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see below")
     named.formatter_class = RawDescriptionHelpFormatter
     named.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in QUERIES.items())
-    named.add_argument("--output", help="write the result here as Parquet")
+    named.add_argument("--quick", action="store_true", help="tune trees over two small candidates")
     return parser
 
 
@@ -195,6 +243,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        write_stage(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _output_option() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--output", help="write the result here as Parquet")
+    return shared
+
+
 def _as_of_option() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument(
@@ -224,7 +285,7 @@ def _training_options() -> ArgumentParser:
         "--no-balance", dest="balance", action="store_false", help="add no synthetic rows"
     )
     shared.add_argument(
-        "--forecast-only", action="store_true", help="leave out the inspection's own findings"
+        "--without-findings", action="store_true", help="leave out the inspection's own findings"
     )
     return shared
 

@@ -1,4 +1,4 @@
-"""Write the tables that people look at: the dashboard, the exploration report and timelines."""
+"""Write the tables that people look at: the dashboard, reports, samples and timelines."""
 
 import logging
 from collections.abc import Callable
@@ -6,80 +6,130 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from platewatch import presets
 from platewatch.functions.sql import literals
 from platewatch.operators import exploration, lookups, maps, quality, reports, slices
 from platewatch.operators.histograms import histogram
-from platewatch.operators.history import TABLE_ORDER, add_history, with_table_order
+from platewatch.operators.history import (
+    TABLE_ORDER,
+    TIMELINE_COLUMNS,
+    add_past_risk,
+    with_table_order,
+)
 from platewatch.operators.labels import add_label
 from platewatch.operators.ordered import Position, scan
+from platewatch.operators.sampling import stratified_sample
+from platewatch.operators.tallies import tally_records
+from platewatch.schema import LABEL
 from platewatch.session import concurrently
 from platewatch.sources.csv_files import read_csv, write_csv
-from platewatch.sources.tables import write_stage
+from platewatch.sources.replacement import Replacement
+from platewatch.sources.scratch import materialize
+from platewatch.sources.tables import read_stage, write_stages
 
 log = logging.getLogger(__name__)
 
+_RATED_FIELDS = ("dba", "boro", "cuisine_description", "score", "latitude", "longitude")
+
 
 class DashboardTable(NamedTuple):
+    """A table that `build` makes from a `basis`, which all tables with that basis share."""
+
     name: str
     page: str
+    basis: Callable[[DataFrame], DataFrame]
     build: Callable[[DataFrame], DataFrame]
-    needs_history: bool = False
 
 
-def history_cards(with_history: DataFrame) -> DataFrame:
+def rated_records(records: DataFrame) -> DataFrame:
+    """What cards and map markers show of each record, with its restaurant's past risk. Stored."""
+    shown = (name for name in _RATED_FIELDS if name in records.columns)
+    return add_past_risk(add_label(records).select(*TIMELINE_COLUMNS, LABEL, *shown))
+
+
+def stored_tallies(records: DataFrame) -> DataFrame:
+    return materialize(tally_records(add_label(records)), "tallies")
+
+
+def history_cards(rated: DataFrame) -> DataFrame:
     """The lookup page's cards, which rate a restaurant by its past failures."""
-    return lookups.risk_cards(with_history).drop("icon")
+    return lookups.risk_cards(rated).drop("icon")
 
 
 DASHBOARD_TABLES = (
-    DashboardTable("overview_kpis", "home", reports.overview),
-    DashboardTable("monthly_trend", "home", reports.monthly_trend),
-    DashboardTable("borough_risk_ranking", "home", reports.borough_ranking),
-    DashboardTable("risk_cards", "lookup", history_cards, needs_history=True),
-    DashboardTable("risk_map_sample", "map", maps.map_sample, needs_history=True),
-    DashboardTable("filter_choices", "analytics", slices.filter_choices),
-    DashboardTable("slice_totals", "analytics", slices.slice_totals),
-    DashboardTable("slice_grade_distribution", "analytics", slices.slice_grades),
-    DashboardTable("slice_score_histogram", "analytics", slices.slice_histograms),
-    DashboardTable("slice_riskiest_cuisines", "analytics", slices.slice_riskiest_cuisines),
+    DashboardTable("overview_kpis", "home", add_label, reports.overview),
+    DashboardTable("monthly_trend", "home", stored_tallies, reports.monthly_trend),
+    DashboardTable("borough_risk_ranking", "home", stored_tallies, reports.borough_ranking),
+    DashboardTable("risk_cards", "lookup", rated_records, history_cards),
+    DashboardTable("risk_map_sample", "map", rated_records, maps.map_sample),
+    DashboardTable("filter_choices", "analytics", stored_tallies, slices.filter_choices),
+    DashboardTable("slice_totals", "analytics", stored_tallies, slices.slice_totals),
+    DashboardTable("slice_grade_distribution", "analytics", stored_tallies, slices.slice_grades),
+    DashboardTable("slice_score_histogram", "analytics", stored_tallies, slices.slice_histograms),
+    DashboardTable(
+        "slice_riskiest_cuisines", "analytics", stored_tallies, slices.slice_riskiest_cuisines
+    ),
 )
 
 
 def publish_dashboard(records: DataFrame, folder: str) -> DataFrame:
-    """Replace every dashboard table under `folder`, and return a line about each.
+    """Replace all dashboard tables under `folder` together, and return a line about each.
 
     A DataFrame fixes its list of files when it is read, so all tables show one state of the input.
     """
-    labelled = add_label(records)
-    with_history = add_history(labelled)
-
-    def publish(table: DashboardTable) -> str:
-        rows = table.build(with_history if table.needs_history else labelled)
-        written = write_stage(rows, f"{folder}/{table.name}")
-        return f"{literals([table.name, table.page])}, {written.count()}L"
-
-    lines = concurrently(records.sparkSession, publish, DASHBOARD_TABLES)
-    return records.sparkSession.read.parquet(f"{folder}/overview_kpis").selectExpr(
+    with Replacement(records.sparkSession) as replacement:
+        sizes = draft_dashboard(records, folder, replacement)
+    lines = [f"{literals([table.name, table.page])}, {size}L" for table, size in sizes]
+    return read_stage(records.sparkSession, f"{folder}/overview_kpis").selectExpr(
         f"stack({len(lines)}, {', '.join(lines)}) AS (table_name, page, row_count)",
         "total_rows AS source_rows",
         "latest_date",
     )
 
 
+def draft_dashboard(
+    records: DataFrame, folder: str, replacement: Replacement
+) -> list[tuple[DashboardTable, int]]:
+    """Write the dashboard's tables as part of a replacement, and return each with its row count."""
+    spark = records.sparkSession
+
+    def draft_from(basis: Callable[[DataFrame], DataFrame]) -> list[tuple[DashboardTable, int]]:
+        rows = basis(records)
+
+        def draft(table: DashboardTable) -> tuple[DashboardTable, int]:
+            return table, replacement.write(table.build(rows), f"{folder}/{table.name}").count()
+
+        return concurrently(spark, draft, [t for t in DASHBOARD_TABLES if t.basis is basis])
+
+    bases = dict.fromkeys(table.basis for table in DASHBOARD_TABLES)
+    return [size for sizes in concurrently(spark, draft_from, bases) for size in sizes]
+
+
 def publish_exploration(raw: DataFrame, folder: str) -> DataFrame:
     """Write the exploration of a raw export under `folder`, and return its breakdown."""
-    typed = exploration.read_as_written(raw)
+    spark, typed = raw.sparkSession, exploration.read_as_written(raw)
     tables = {
         "breakdown": lambda: exploration.breakdown(typed),
         "headline": lambda: exploration.headline(typed),
         "missing_profile": lambda: quality.missing_profile(raw),
         "score_histogram": lambda: histogram(typed, "score", bins=50),
     }
-    breakdown, headline, *_ = concurrently(
-        raw.sparkSession, lambda name: write_stage(tables[name](), f"{folder}/{name}"), tables
-    )
-    log.info("Export: %s", ", ".join(f"{k}={v}" for k, v in headline.first().asDict().items()))
-    return breakdown
+    write_stages(spark, tables, folder)
+    headline = read_stage(spark, f"{folder}/headline").first()
+    log.info("Export: %s", ", ".join(f"{k}={v}" for k, v in headline.asDict().items()))
+    return read_stage(spark, f"{folder}/breakdown")
+
+
+def publish_sample(
+    records: DataFrame, folder: str, size: int = 5000, seed: int = presets.SEED
+) -> DataFrame:
+    """Replace the CSV files of the development sample, log what it covers, and return it."""
+    sample = materialize(stratified_sample(records, size, seed), "sample")
+    write_csv(sample, folder)
+    figures = ("total_rows", "unique_restaurants", "first_date", "last_date")
+    summary = quality.summarize(sample).select(*figures).first()
+    log.info("Sample: %d rows of %d restaurants, from %s to %s", *summary)
+    return sample
 
 
 def export_timelines(records: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from platewatch.jobs.modelling import (
     write_feature_table,
 )
 from platewatch.sources.csv_files import read_export
-from platewatch.sources.paths import MissingInputError, StoragePath
+from platewatch.sources.paths import MissingInputError, StoragePath, files_digest
 from platewatch.sources.tables import read_stage
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,11 @@ class StagedRun:
     options: TrainingOptions = TrainingOptions()
     is_csv: bool = False
 
+    @cached_property
+    def day(self) -> date:
+        """The as-of date. Without one it is today, so a run on a later day cleans again."""
+        return self.as_of or date.today()
+
     def run_all(self) -> DataFrame:
         """Run the stages that are not done, and return the row counts and model quality."""
         for stage in STAGES:
@@ -55,14 +61,14 @@ class StagedRun:
         before = _stage_before(stage)
         if before and not self.is_done(before):
             raise MissingInputError(f"Stage {stage} needs stage {before}, which is not done")
+        receipt = {"run": uuid4().hex, "inputs": self._inputs(stage)}
         self._receipt_path(stage).write_text("")
         if stage == "cleaned":
-            ingest_rows(self._raw(), self._output(stage), self.as_of)
+            ingest_rows(self._raw(), self._output(stage), self.day)
         elif stage == "featured":
             write_feature_table(read_records(self.spark, self._output(before)), self._output(stage))
         else:
             train_models(self.spark, self._output(before), self._output(stage), self.options)
-        receipt = {"run": uuid4().hex, "inputs": self._inputs(stage)}
         self._receipt_path(stage).write_text(json.dumps(receipt))
 
     def is_done(self, stage: str) -> bool:
@@ -96,8 +102,7 @@ class StagedRun:
     def _inputs(self, stage: str) -> str:
         """Everything that a stage's result depends on, as text."""
         if stage == "cleaned":
-            modified = StoragePath(self.spark, self.source).modified_at()
-            return json.dumps([self.source, modified, str(self.as_of)])
+            return json.dumps([self.source, files_digest(self.spark, self.source), str(self.day)])
         settings = asdict(self.options) if stage == "models" else None
         return json.dumps([self._receipt(_stage_before(stage)).get("run"), settings])
 

@@ -1,30 +1,32 @@
 """Models described by plain tables, whichever tool trained them.
 
 A catalog is a folder with the tables `saved_models`, `model_weights` (logistic models) and
-`model_nodes` (forests and boosted trees). A model's size does not depend on the data that it
-scores, and it is checked before the model is sent to the tasks.
+`model_nodes` (forests and boosted trees). Deep trees grow with their training data, so nodes stay
+in their table. Trees are fetched and applied in groups of bounded size, and the parts are added up.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.functions.sql import is_in, literal, quoted
+from platewatch.functions.sql import literal, quoted
 from platewatch.models.datasets import Scaler
 from platewatch.models.families import FOREST, LOGISTIC, family_named
 from platewatch.models.trees import Trees
-from platewatch.shipping import ship_with_tasks
+from platewatch.session import GROUP_NODES, concurrently
+from platewatch.shipping import broadcast
 from platewatch.sources.paths import StoragePath
+from platewatch.sources.scratch import materialize
 from platewatch.sources.tables import read_table, table_path
 
-# About 200 MB as arrays.
-MAX_MODEL_ROWS = 4_000_000
-
 
 class NoSuchModelError(LookupError):
     """The catalog does not hold the model that was asked for."""
@@ -56,8 +58,15 @@ class LinearModel:
         )
         return F.expr(" + ".join([literal(self.intercept), *terms]))
 
-    def probability(self) -> Column:
-        return sigmoid(self.log_odds())
+
+class TreeGroup(NamedTuple):
+    """Consecutive trees of a model: their number of `nodes`, and how to fetch them."""
+
+    nodes: int
+    fetch: Callable[[], Trees]
+
+
+TreeStep = tuple[TreeGroup, Callable[[DataFrame, Broadcast], DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -67,50 +76,70 @@ class TreeModel:
     is_forest: bool
     intercept: float
     features: Sequence[str]
-    trees: Trees
+    nodes: DataFrame
+    tree_sizes: Mapping[int, int]
 
     @classmethod
-    def from_nodes(cls, is_forest: bool, intercept: float, table: pd.DataFrame) -> "TreeModel":
+    def from_nodes(cls, is_forest: bool, intercept: float, nodes: DataFrame) -> "TreeModel":
+        """The model of a stored table with the columns of `model_nodes`."""
+        tested = F.expr("collect_set(if(left_no < 0, NULL, feature))")
+        trees = sorted(nodes.groupBy("tree_no").agg(F.count("*"), tested).collect())
+        features = sorted({name for _, _, names in trees for name in names})
+        sizes = {tree_no: size for tree_no, size, _ in trees}
+        return cls(is_forest, 0.0 if is_forest else intercept, features, nodes, sizes)
+
+    @property
+    def divisor(self) -> int:
+        return len(self.tree_sizes) if self.is_forest else 1
+
+    def inputs(self) -> list[Column]:
+        """The feature columns that tasks need. Trees without any test still need a batch size."""
+        return [F.col(quoted(name)).cast("double") for name in self.features] or [F.lit(0.0)]
+
+    def groups(self) -> Iterator[TreeGroup]:
+        """All trees, in groups of at most `GROUP_NODES` nodes or else a single tree."""
+        limit, members, nodes = GROUP_NODES.get(self.nodes.sparkSession), [], 0
+        for tree_no, size in self.tree_sizes.items():
+            if members and nodes + size > limit:
+                yield TreeGroup(nodes, partial(self._fetch, members[0], members[-1]))
+                members, nodes = [], 0
+            members.append(tree_no)
+            nodes += size
+        if members:
+            yield TreeGroup(nodes, partial(self._fetch, members[0], members[-1]))
+
+    def add_leaves(self, column: str, rows: DataFrame, trees: Broadcast) -> DataFrame:
+        """Add to `column` the values of the leaves that each row reaches in a group of trees."""
+
+        # As nested CASE expressions, thousands of nodes would be far too long to compile.
+        @F.arrow_udf("double")
+        def leaf_total(*columns: pa.Array) -> pa.Array:
+            return pa.array(trees.value.total(np.stack(columns)))
+
+        return rows.withColumn(column, F.col(column) + leaf_total(*self.inputs()))
+
+    def probability(self, leaf_total: Column) -> Column:
+        output = leaf_total / self.divisor + self.intercept
+        return output if self.is_forest else sigmoid(output)
+
+    def _fetch(self, first: int, last: int) -> Trees:
+        table = self.nodes.where(F.col("tree_no").between(first, last)).toArrow().to_pandas()
         table = table.sort_values(["tree_no", "node_no"], ignore_index=True)
-        is_leaf = (table["left_no"] < 0).to_numpy()
-        features = sorted(set(table["feature"][~is_leaf]))
         places = pd.MultiIndex.from_frame(table[["tree_no", "node_no"]])
 
         def children(side: str) -> np.ndarray:
             found = places.get_indexer(pd.MultiIndex.from_frame(table[["tree_no", side]]))
-            return np.where(is_leaf, table.index, found)
+            return np.where(table["left_no"] < 0, table.index, found)
 
-        trees = Trees(
+        return Trees(
             roots=np.flatnonzero(table["node_no"] == 0),
-            feature=pd.Index(features).get_indexer(table["feature"]).clip(min=0),
+            feature=pd.Index(self.features).get_indexer(table["feature"]).clip(min=0),
             threshold=table["threshold"].to_numpy(),
             left=children("left_no"),
             right=children("right_no"),
             value=table["leaf_value"].to_numpy(),
             cover=table["cover"].to_numpy(),
         )
-        return cls(is_forest, 0.0 if is_forest else intercept, features, trees)
-
-    @property
-    def divisor(self) -> int:
-        return len(self.trees.roots) if self.is_forest else 1
-
-    def inputs(self) -> list[Column]:
-        """The feature columns that tasks need. Trees without any test still need a batch size."""
-        columns = [F.expr(f"double({name}) AS {name}") for name in map(quoted, self.features)]
-        return columns or [F.expr("0D AS _unused")]
-
-    def probability(self) -> Column:
-        # As nested CASE expressions, thousands of nodes would be far too long to compile.
-        trees = self.trees
-
-        @F.arrow_udf("double")
-        def leaf_total(*columns: pa.Array) -> pa.Array:
-            return pa.array(trees.total(np.stack(columns)))
-
-        ship_with_tasks()
-        output = leaf_total(*self.inputs()) / self.divisor + self.intercept
-        return output if self.is_forest else sigmoid(output)
 
 
 @dataclass(frozen=True)
@@ -153,33 +182,47 @@ class ModelCatalog:
         raise NoSuchModelError(f"There is no {description} in {self._folder}")
 
     def _load(self, entries: DataFrame) -> list[SavedModel]:
-        listed = fetch_model_rows(entries.drop("modified_at"))
-        is_linear = listed["model_name"] == LOGISTIC.name
-        parts = self._parts("model_weights", listed["model_id"][is_linear].tolist())
-        parts |= self._parts("model_nodes", listed["model_id"][~is_linear].tolist())
-        saved = []
-        for entry in listed.itertuples():
-            part = parts[entry.model_id]
-            if entry.model_name == LOGISTIC.name:
-                model = LinearModel.from_weights(entry.intercept, part)
-            else:
-                model = TreeModel.from_nodes(entry.model_name == FOREST.name, entry.intercept, part)
-            saved.append(SavedModel(entry.model_id, entry.model_name, entry.model_version, model))
-        return saved
-
-    def _parts(self, table: str, model_ids: list[int]) -> dict[int, pd.DataFrame]:
-        if not model_ids:
-            return {}
-        rows = read_table(self._spark, self._folder, table).where(is_in("model_id", model_ids))
-        return dict(list(fetch_model_rows(rows).groupby("model_id")))
-
-
-def fetch_model_rows(rows: DataFrame) -> pd.DataFrame:
-    """Fetch the rows that describe models, refusing more than tasks could hold."""
-    fetched = rows.limit(MAX_MODEL_ROWS + 1).toArrow()
-    if len(fetched) > MAX_MODEL_ROWS:
-        raise ValueError(f"Models of over {MAX_MODEL_ROWS:,} nodes are too large to send to tasks")
-    return fetched.to_pandas()
+        return concurrently(self._spark, self._open, entries.drop("modified_at").collect())
+
+    def _open(self, entry: Row) -> SavedModel:
+        is_linear = entry.model_name == LOGISTIC.name
+        table = "model_weights" if is_linear else "model_nodes"
+        parts = read_table(self._spark, self._folder, table).where(f"model_id = {entry.model_id}")
+        if is_linear:
+            model = LinearModel.from_weights(entry.intercept, parts.toArrow().to_pandas())
+        else:
+            model = TreeModel.from_nodes(entry.model_name == FOREST.name, entry.intercept, parts)
+        return SavedModel(entry.model_id, entry.model_name, entry.model_version, model)
+
+
+def with_probabilities(rows: DataFrame, models: Mapping[str, LinearModel | TreeModel]) -> DataFrame:
+    """Add each model's failure probability, as a column of the name that it is listed under."""
+    steps, probabilities = [], {}
+    for name, model in models.items():
+        require_features(rows, model.features)
+        if isinstance(model, LinearModel):
+            probabilities[name] = sigmoid(model.log_odds())
+        else:
+            rows = rows.withColumn(name, F.lit(0.0))
+            steps += [(group, partial(model.add_leaves, name)) for group in model.groups()]
+            probabilities[name] = model.probability(F.col(name))
+    return apply_tree_groups(rows, steps).withColumns(probabilities)
+
+
+def apply_tree_groups(rows: DataFrame, steps: Iterable[TreeStep]) -> DataFrame:
+    """Pass the rows through each step's function, with that step's trees broadcast.
+
+    Before the trees in use would exceed `GROUP_NODES`, the rows are stored and those trees let go.
+    """
+    spark, in_use, nodes = rows.sparkSession, [], 0
+    for group, apply in steps:
+        if in_use and nodes + group.nodes > GROUP_NODES.get(spark):
+            rows, nodes = materialize(rows, "partial"), 0
+            while in_use:
+                in_use.pop().destroy()
+        in_use.append(broadcast(spark, group.fetch()))
+        rows, nodes = apply(rows, in_use[-1]), nodes + group.nodes
+    return rows
 
 
 def require_features(rows: DataFrame, features: Iterable[str]) -> None:

@@ -4,14 +4,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch import presets
 from platewatch.functions.sql import literal, quoted
 from platewatch.operators.ordered import Position, Total, scan
 from platewatch.schema import FINDING_FEATURES, LABEL, MODEL_FEATURES
-from platewatch.sources.scratch import checkpoint
+from platewatch.sources.scratch import materialize
 from platewatch.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -49,31 +49,31 @@ def model_matrix(
     test_year: int = presets.FIRST_TEST_YEAR,
     label: str = LABEL,
     keep: Sequence[str] = (),
-    forecast_only: bool = False,
+    without_findings: bool = False,
 ) -> DataFrame:
     """Id, split, label, the columns in `keep`, and the model features as gap-free doubles.
 
-    `forecast_only` leaves out the features that describe the inspection's own findings.
+    `without_findings` leaves out the features that describe the inspection's own findings. That
+    is still no forecast, as a record's history includes the earlier records of its own visit.
     """
-    hidden = FINDING_FEATURES if forecast_only else ()
+    hidden = FINDING_FEATURES if without_findings else ()
     features = [name for name in feature_names(featured) if name not in hidden]
     return add_split(featured, test_year).selectExpr(
         "row_id", "data_split", f"{label} AS {LABEL}", *keep, *as_numbers(featured, features)
     )
 
 
+def log_splits(matrix: DataFrame) -> DataFrame:
+    """Log the size and balance of each split, and return the matrix."""
+    splits = matrix.groupBy("data_split").agg(F.count("*"), F.avg(LABEL))
+    for split, total, failed in splits.collect():
+        log.info("Split %s: %d rows, %.1f%% failed", split, total, 100 * failed)
+    return matrix
+
+
 def store_matrix(matrix: DataFrame) -> DataFrame:
-    """Compute the matrix once for the passes to come, and log each split's size and balance."""
-    splits = {"train": IS_TRAINING, "test": IS_TEST}
-    sizes = Observation()
-    figures = (
-        F.expr(f"array(count_if({rows}), count_if({rows} AND {LABEL} = 1)) AS {split}")
-        for split, rows in splits.items()
-    )
-    stored = checkpoint(matrix.observe(sizes, *figures))
-    for split, (total, failed) in sizes.get.items():
-        log.info("Split %s: %d rows, %.1f%% failed", split, total, 100 * failed / max(total, 1))
-    return stored
+    """Compute the matrix once, with a folder per split, for passes that each need one of them."""
+    return log_splits(materialize(matrix, "matrix", partition_by="data_split"))
 
 
 def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:

@@ -90,31 +90,48 @@ def confusion_matrix(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFram
 
 def classification_report(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Precision, recall, F1 and support of each class, then accuracy and the two averages."""
+    lines = report_lines(confusion_counts(cases, by), by)
+    return lines.select(*by, "report_line", *SCORES[1:], "support")
+
+
+def report_lines(
+    counts: DataFrame, by: Sequence[str] = BY_MODEL, after: Sequence[str] = ()
+) -> DataFrame:
+    """The five lines of a classification report for each row of confusion counts.
+
+    They also count the `predicted_rows` and `right_rows`, and repeat the columns in `after`.
+    """
 
     def class_line(hits: str, false_alarms: str, misses: str) -> Column:
         measured = _class_scores(hits, false_alarms, misses)
-        columns = (value.alias(name) for name, value in measured.items())
-        return F.struct(*columns, F.expr(f"{hits} + {misses} AS support"))
+        return F.struct(
+            F.expr(f"{hits} + {misses} AS support"),
+            F.expr(f"{hits} + {false_alarms} AS predicted_rows"),
+            F.expr(f"{hits} AS right_rows"),
+            *(value.alias(name) for name, value in measured.items()),
+        )
 
-    def line(name: str, formula: str, support: str) -> str:
+    def of_both(name: str, formula: str) -> str:
         values = ", ".join(formula.format(score=score) for score in SCORES[1:])
-        return f"'{name}', {values}, {support}"
+        return f"'{name}', cases, cases, {_RIGHT}, {values}"
 
+    figures = ("support", "predicted_rows", "right_rows", *SCORES[1:])
     weighted = "(passed.{score} * passed.support + failed.{score} * failed.support) / cases"
     lines = [
-        line("Pass", "passed.{score}", "passed.support"),
-        line("Fail", "failed.{score}", "failed.support"),
-        f"'accuracy', NULL, NULL, ({_RIGHT}) / cases, cases",
-        line("macro avg", "(passed.{score} + failed.{score}) / 2", "cases"),
-        line("weighted avg", weighted, "cases"),
+        f"'Pass', {', '.join(f'passed.{name}' for name in figures)}",
+        f"'Fail', {', '.join(f'failed.{name}' for name in figures)}",
+        f"'accuracy', cases, cases, {_RIGHT}, NULL, NULL, ({_RIGHT}) / cases",
+        of_both("macro avg", "(passed.{score} + failed.{score}) / 2"),
+        of_both("weighted avg", weighted),
     ]
     classes = {
         "passed": class_line("true_negatives", "false_negatives", "false_positives"),
         "failed": class_line("true_positives", "false_positives", "false_negatives"),
         "cases": F.expr(_CASES),
     }
-    report = f"stack(5, {', '.join(lines)}) AS (report_line, {', '.join(SCORES[1:])}, support)"
-    return confusion_counts(cases, by).withColumns(classes).selectExpr(*by, report)
+    report = f"stack(5, {', '.join(lines)}) AS (report_line, {', '.join(figures)})"
+    described = counts.select(*by, *after, *CONFUSION_COUNTS).withColumns(classes)
+    return described.selectExpr(*by, report, *after)
 
 
 def roc_curve(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:

@@ -23,8 +23,7 @@ class Family:
     """A kind of classifier.
 
     `estimator` takes the settings, the number of training rows and the seed. `grid` is the
-    default search. `quick_grid` is a small one for routine runs, and `untuned` the settings to
-    use without any search.
+    default search, and `untuned` the settings to use without any search.
     """
 
     name: str
@@ -32,7 +31,6 @@ class Family:
     needs_scaling: bool
     folds: int
     grid: Grid
-    quick_grid: Grid
     untuned: Settings
 
     def candidates(self, grid: Grid | None = None) -> list[Settings]:
@@ -88,7 +86,6 @@ LOGISTIC = Family(
     needs_scaling=True,
     folds=5,
     grid={"c": (0.01, 0.1, 1.0, 10.0), "penalty": ("l1", "l2")},
-    quick_grid={"c": (0.01, 1.0), "penalty": ("l2",)},
     untuned={"c": 1.0, "penalty": "l2", "tolerance": 1e-4},
 )
 FOREST = Family(
@@ -97,7 +94,6 @@ FOREST = Family(
     needs_scaling=False,
     folds=3,
     grid={"trees": (100, 200), "depth": (10, 20, DEEPEST), "min_leaf": (1, 2)},
-    quick_grid={"depth": (5, 8)},
     untuned={"trees": 20, "depth": 8, "min_leaf": 2},
 )
 BOOSTED = Family(
@@ -112,11 +108,11 @@ BOOSTED = Family(
         "row_share": (0.8, 1.0),
         "feature_share": (0.8, 1.0),
     },
-    quick_grid={"depth": (3, 4)},
     untuned={"rounds": 10, "depth": 4, "rate": 0.3, "row_share": 1.0, "feature_share": 1.0},
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, FOREST, BOOSTED)}
-QUICK_GRIDS = {name: family.quick_grid for name, family in FAMILIES.items()}
+# Two small candidates for each kind of trees, for runs that ask for them.
+QUICK_GRIDS = {FOREST.name: {"depth": (5, 8)}, BOOSTED.name: {"depth": (3, 4)}}
 
 
 def family_named(name: str) -> Family:

@@ -3,7 +3,7 @@
 A batch is a matrix with one row per feature and one column per record.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,9 @@ from numpy.polynomial.legendre import leggauss
 # Up to this many features on a path, the values for every way of following it are tabulated.
 _TABULATED_FEATURES = 8
 _QUADRATURES = {points: leggauss(points) for points in range(1, 17)}
+# The leaves that are traced at once, and the cells of the arrays that are computed at once.
+_TRACED_LEAVES = 20_000
+_BLOCK_CELLS = 2**17
 
 
 class Trees(NamedTuple):
@@ -37,60 +40,82 @@ class Trees(NamedTuple):
             total += self.value[nodes]
         return total
 
-    def paths(self) -> Iterator["LeafPath"]:
-        """The path to every leaf, with repeated tests of a feature merged into one interval."""
-        pending = [(root, {}) for root in self.roots]
-        while pending:
-            node, tests = pending.pop()
-            if self.left[node] == node:
-                yield LeafPath(self.value[node], tests)
-                continue
-            feature, threshold = self.feature[node], self.threshold[node]
-            low, high, share = tests.get(feature, (-np.inf, np.inf, 1.0))
-            for child, interval in (
-                (self.left[node], (low, min(high, threshold))),
-                (self.right[node], (max(low, threshold), high)),
-            ):
-                child_share = share * self.cover[child] / self.cover[node]
-                pending.append((child, {**tests, feature: (*interval, child_share)}))
-
-
-class LeafPath:
-    """A leaf's part in the game of path-dependent TreeSHAP (Lundberg et al., 2020).
-
-    The leaf pays its value times one factor per tested feature: whether the record lies in the
+    def paths(self) -> Iterator["LeafPaths"]:
+        """The paths to all leaves, packed by the number of features that they test."""
+        nodes = np.arange(len(self.left))
+        is_leaf = self.left == nodes
+        parents = np.full(len(nodes), -1)
+        parents[self.left[~is_leaf]] = parents[self.right[~is_leaf]] = nodes[~is_leaf]
+        for leaves in np.array_split(nodes[is_leaf], is_leaf.sum() // _TRACED_LEAVES + 1):
+            is_tested, *tests = self._trace(leaves, parents)
+            lengths = is_tested.sum(axis=1)
+            for length in np.unique(lengths):
+                chosen = np.flatnonzero(lengths == length)
+                features = np.nonzero(is_tested[chosen])[1].reshape(len(chosen), length)
+                packed = (cells[chosen[:, None], features, None] for cells in tests)
+                yield LeafPaths(self.value[leaves[chosen], None, None], features, *packed)
+
+    def _trace(self, leaves: np.ndarray, parents: np.ndarray) -> list[np.ndarray]:
+        """By leaf and feature: whether it is tested, its interval, and the share of rows in it."""
+        shape = len(leaves), self.feature.max() + 1
+        is_tested, low, high, share = (np.full(shape, x) for x in (False, -np.inf, np.inf, 1.0))
+        rows, nodes = np.arange(len(leaves)), leaves
+        while (climbing := parents[nodes] >= 0).any():
+            rows, children = rows[climbing], nodes[climbing]
+            nodes = parents[children]
+            cell, cut = (rows, self.feature[nodes]), self.threshold[nodes]
+            is_left = self.left[nodes] == children
+            is_tested[cell] = True
+            low[cell] = np.maximum(low[cell], np.where(is_left, -np.inf, cut))
+            high[cell] = np.minimum(high[cell], np.where(is_left, cut, np.inf))
+            share[cell] *= self.cover[children] / self.cover[nodes]
+        return [is_tested, low, high, share]
+
+
+class LeafPaths(NamedTuple):
+    """Some leaves' part in the game of path-dependent TreeSHAP (Lundberg et al., 2020).
+
+    A leaf pays its value times one factor per tested feature: whether the record lies in the
     feature's interval if the feature is known, else the share of training rows that did. The
     Shapley values of such a product are integrals of a polynomial (Owen, 1972), which Gauss
-    quadrature gives exactly.
+    quadrature gives exactly. Arrays run over leaves, then tested features, then records.
     """
 
-    def __init__(self, value: float, tests: dict[int, tuple[float, float, float]]):
-        self.value = value
-        self.features = list(tests)
-        self.low, self.high, self.share = np.array(list(tests.values())).reshape(-1, 3).T[..., None]
-        self._table = None
+    value: np.ndarray
+    features: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
 
     @property
     def expected_value(self) -> float:
-        return self.value * self.share.prod()
-
-    def shapley_values(self, batch: np.ndarray) -> np.ndarray:
-        """One row per tested feature and one column per record."""
+        return (self.value * self.share.prod(axis=1, keepdims=True)).sum()
+
+    def add_shapley_values(self, batch: np.ndarray, totals: np.ndarray) -> None:
+        """Add these leaves' contributions to `totals`, which is shaped like the batch."""
+        leaves, length = self.features.shape
+        step = 1 + _BLOCK_CELLS // ((length + 1) * max(batch.shape[1], 2**_TABULATED_FEATURES))
+        for start in range(0, leaves if length else 0, step):
+            block = LeafPaths(*(field[start : start + step] for field in self))
+            for features, values in zip(block.features, block._shapley_values(batch)):
+                for feature, share in zip(features, values):
+                    totals[feature] += share
+
+    def _shapley_values(self, batch: np.ndarray) -> Iterable[np.ndarray]:
         tested = batch[self.features]
         inside = (tested > self.low) & (tested <= self.high)
-        if len(self.features) > _TABULATED_FEATURES:
+        if inside.shape[1] > _TABULATED_FEATURES:
             return self._integrate(inside)
-        bits = np.arange(len(self.features), dtype=np.uint8)[:, None]
-        if self._table is None:
-            self._table = self._integrate(np.arange(2 ** len(bits)) >> bits & 1)
-        patterns = (inside.view(np.uint8) * (1 << bits)).sum(axis=0, dtype=np.uint8)
-        return self._table.take(patterns, axis=1)
+        bits = np.arange(inside.shape[1], dtype=np.uint8)[:, None]
+        tables = self._integrate(np.arange(2 ** len(bits)) >> bits & 1)
+        patterns = (inside.view(np.uint8) * (1 << bits)).sum(axis=1, dtype=np.uint8)
+        return (table.take(pattern, axis=1) for table, pattern in zip(tables, patterns))
 
     def _integrate(self, inside: np.ndarray) -> np.ndarray:
         gain = inside - self.share
         others = 0.0
-        points = len(self.features) // 2 + 1
+        points = self.features.shape[1] // 2 + 1
         for node, weight in zip(*(_QUADRATURES.get(points) or leggauss(points))):
             factors = self.share + gain * (node + 1) / 2
-            others += weight / 2 * factors.prod(axis=0) / factors
+            others += weight / 2 * factors.prod(axis=1, keepdims=True) / factors
         return self.value * gain * others

@@ -12,7 +12,7 @@ from platewatch.functions import parsing
 from platewatch.functions.basic import fingerprint
 from platewatch.functions.sql import is_in, literal, quoted
 from platewatch.operators.ordered import Total, scan
-from platewatch.schema import column_name
+from platewatch.schema import ABSENT_FIELDS, column_name
 from platewatch.sources.scratch import materialize
 
 Reader = Callable[[str], Column]
@@ -97,7 +97,7 @@ def clean(
     typed = clean_cells(_count_copies(empty_to_null(normalize_columns(raw)), id_column))
     if funnel is not None:
         typed = typed.observe(funnel, *_survivor_counts(typed.columns, as_of))
-    return drop_unusable(typed, as_of).drop("_copies")
+    return drop_unusable(typed, as_of).drop("_copies", ABSENT_FIELDS)
 
 
 def with_row_ids(records: DataFrame) -> DataFrame:
@@ -169,7 +169,14 @@ def _keep_conditions(
         "future_date": ("inspection_date", f"inspection_date <= {last_day}"),
         "invalid_borough": ("boro", is_in("boro", boroughs)),
     }
-    return {rule: keep if needs in columns else "true" for rule, (needs, keep) in rules.items()}
+
+    def unless_absent(needed: str, keep: str) -> str:
+        if needed not in columns:
+            return "true"
+        is_absent = f"find_in_set('{needed}', {ABSENT_FIELDS}) > 0"
+        return f"({keep} OR {is_absent})" if ABSENT_FIELDS in columns else keep
+
+    return {rule: unless_absent(*test) for rule, test in rules.items()}
 
 
 def _survivor_counts(columns: Collection[str], as_of: date | None) -> list[Column]:

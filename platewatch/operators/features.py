@@ -1,7 +1,7 @@
 """The feature table: every record with its label and all of its features."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,13 @@ from platewatch.operators.labels import add_label
 from platewatch.schema import LABEL
 from platewatch.session import side_by_side
 from platewatch.sources.paths import StoragePath
+from platewatch.sources.scratch import materialize
+
+FEATURE_INPUTS = (
+    *history.TIMELINE_COLUMNS,
+    *("boro", "zipcode", "nta", "community_board", "cuisine_description"),
+    *("inspection_type", "violation_code", "critical_flag", "score", "grade"),
+)
 
 
 def add_calendar_features(rows: DataFrame, day: str = "inspection_date") -> DataFrame:
@@ -127,7 +134,7 @@ class FeatureFit:
 
     @classmethod
     def learn(cls, records: DataFrame) -> "FeatureFit":
-        return _timeline_and_fit(add_label(records), LABEL)[1]
+        return _timeline_and_fit(add_label(records), LABEL, store=False)[1]
 
     def save(self, folder: str) -> None:
         self.rates.save(folder)
@@ -140,24 +147,37 @@ class FeatureFit:
         return cls(rates, json.loads(StoragePath(spark, f"{folder}/typical.json").read_text()))
 
 
+def feature_inputs(records: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Only the fields that features are made from, and those in `keep`."""
+    return records.select(*(name for name in records.columns if name in {*FEATURE_INPUTS, *keep}))
+
+
 def build_features(
     records: DataFrame, label: str = LABEL, fit: FeatureFit | None = None
 ) -> DataFrame:
     """Label cleaned records and add every feature. No row is added or lost.
 
-    Without `fit`, rates and gap fillers are learned from `records` themselves. The full-width
-    table is shuffled once; learning reads only the few columns that it needs.
+    The table is shuffled and sorted once. Without `fit`, rates and gap fillers are learned from
+    `records` themselves. For that their timeline is stored, with all their columns, so narrow them
+    by `feature_inputs` where the others are not needed.
     """
     labelled = add_label(records, label)
-    if fit is None:
-        timeline, fit = _timeline_and_fit(labelled, label)
-    else:
-        timeline = _timeline(labelled, label)
+    if fit is not None:
+        return _completed(_timeline(labelled, label), fit)
+    return _completed(*_timeline_and_fit(labelled, label, store=True))
+
+
+def features_on_arrival(versions: DataFrame, fit: FeatureFit) -> DataFrame:
+    """The features of each update in stored `row_versions`, from the table as it was then."""
+    return _completed(_timeline(add_label(versions), LABEL, as_of_arrival=True), fit)
+
+
+def _completed(timeline: DataFrame, fit: FeatureFit) -> DataFrame:
     filled = history.fill_gaps(timeline, fit.typical_history)
     return add_calendar_features(add_risk_scores(filled, fit.rates))
 
 
-def _timeline(labelled: DataFrame, label: str) -> DataFrame:
+def _timeline(labelled: DataFrame, label: str, as_of_arrival: bool = False) -> DataFrame:
     # Per-row features are shared out between the two sides of the shuffle. All on one side, they
     # would compile to a method too long for the JVM to optimize.
     return history.along_timeline(
@@ -167,14 +187,17 @@ def _timeline(labelled: DataFrame, label: str) -> DataFrame:
         history.cadence,
         history.findings,
         label=label,
+        as_of_arrival=as_of_arrival,
     )
 
 
-def _timeline_and_fit(labelled: DataFrame, label: str) -> tuple[DataFrame, FeatureFit]:
+def _timeline_and_fit(labelled: DataFrame, label: str, store: bool) -> tuple[DataFrame, FeatureFit]:
     """Learn the rates while the timeline is being laid out and measured."""
 
     def measured_timeline() -> tuple[DataFrame, dict[str, float | None]]:
         timeline = _timeline(labelled, label)
+        if store:
+            timeline = materialize(timeline, "timeline")
         return timeline, history.typical_values(timeline)
 
     (timeline, typical), rates = side_by_side(

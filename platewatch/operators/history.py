@@ -16,14 +16,19 @@ from platewatch.functions.basic import flag
 from platewatch.functions.categories import violation_flags
 from platewatch.functions.outcomes import IS_CRITICAL
 from platewatch.functions.sql import literal
+from platewatch.operators.as_of import scan_as_of
 from platewatch.operators.ordered import Earlier, Measure, Position, Previous, Streak, Total, scan
 from platewatch.schema import LABEL
+from platewatch.sources.scratch import materialize
 
 # The year leads the order so that the yearly and daily windows share the timeline's one sort.
 _YEAR = ("_year",)
 _INSPECTION = (*_YEAR, "inspection_date")
 _TIMELINE = (*_INSPECTION, "row_id")
 
+# The columns that place a row in its timeline.
+TIMELINE_COLUMNS = ("row_id", "camis", "inspection_date")
+
 # Restaurant and date order over a whole table, with unknown restaurants last.
 TABLE_ORDER = ("camis_unknown", "camis", "inspection_date", "row_id")
 
@@ -73,6 +78,16 @@ def track_record(columns: Collection[str], label: str) -> TimelineFeatures:
     return TimelineFeatures(measures, formulas)
 
 
+def past_risk(columns: Collection[str], label: str) -> TimelineFeatures:
+    """The part of `track_record` that rates a restaurant on the dashboard."""
+    measures, formulas = track_record(columns, label)
+    needed = ("prev_inspection_count", "_failures", "prev_score")
+    return TimelineFeatures(
+        {name: measures[name] for name in needed if name in measures},
+        {"historical_fail_rate": formulas["historical_fail_rate"]},
+    )
+
+
 def streaks(columns: Collection[str], label: str) -> TimelineFeatures:
     """The run of failures or passes that ends at the row just before."""
     measures = {
@@ -110,8 +125,13 @@ def findings(columns: Collection[str], label: str) -> TimelineFeatures:
     return TimelineFeatures(measures, formulas)
 
 
-def along_timeline(rows: DataFrame, *groups: FeatureGroup, label: str = LABEL) -> DataFrame:
-    """Add groups of features to labelled rows. What has no history to go by is null."""
+def along_timeline(
+    rows: DataFrame, *groups: FeatureGroup, label: str = LABEL, as_of_arrival: bool = False
+) -> DataFrame:
+    """Add groups of features to labelled rows. What has no history to go by is null.
+
+    With `as_of_arrival`, the rows are the versions that `as_of.scan_as_of` takes.
+    """
     measures, formulas = {}, {}
     for group in groups:
         features = group(rows.columns, label)
@@ -120,8 +140,9 @@ def along_timeline(rows: DataFrame, *groups: FeatureGroup, label: str = LABEL) -
     placed = rows.selectExpr(
         "*", "if(camis IS NULL, row_id, NULL) AS _loner", "year(inspection_date) AS _year"
     )
+    measure = scan_as_of if as_of_arrival else scan
     return (
-        scan(placed, ["camis", "_loner"], _TIMELINE, measures)
+        measure(placed, ["camis", "_loner"], _TIMELINE, measures)
         .withColumns({name: F.expr(formula) for name, formula in formulas.items()})
         .drop("_loner", "_year", *(name for name in measures if name.startswith("_")))
     )
@@ -172,8 +193,16 @@ def add_violation_flags(rows: DataFrame) -> DataFrame:
 
 
 def add_history(rows: DataFrame, label: str = LABEL) -> DataFrame:
-    """Add the restaurant's earlier failure rate, scores and critical violations, gaps filled."""
-    return fill_gaps(along_timeline(rows, track_record, label=label))
+    """Add the restaurant's earlier failure rate, scores and critical violations, gaps filled.
+
+    The timeline is stored, as the fillers come from it. So pass only the columns that are needed.
+    """
+    return fill_gaps(materialize(along_timeline(rows, track_record, label=label), "history"))
+
+
+def add_past_risk(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """Like `add_history`, but only the failure rate and previous score that the dashboard shows."""
+    return fill_gaps(materialize(along_timeline(rows, past_risk, label=label), "history"))
 
 
 def add_streaks(rows: DataFrame, label: str = LABEL) -> DataFrame:
@@ -183,7 +212,7 @@ def add_streaks(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def add_cadence(rows: DataFrame) -> DataFrame:
     """Add the gap since the last row, the overdue flag, the age and the number in the year."""
-    return fill_gaps(along_timeline(rows, cadence))
+    return fill_gaps(materialize(along_timeline(rows, cadence), "cadence"))
 
 
 def add_findings(rows: DataFrame) -> DataFrame:

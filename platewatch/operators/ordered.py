@@ -25,7 +25,8 @@ from platewatch.functions.sql import is_in, literal
 from platewatch.session import SEGMENT_ROWS, partitions_for
 from platewatch.sources.scratch import checkpoint
 
-# Bounds the sample, the list of cut points and the broadcast carry table. Segments grow instead.
+# Segments grow so that a table has about this many cut points at most. That bounds the sample, the
+# list of cut points and the broadcast carry table.
 MAX_CUTS = 32_768
 _SAMPLES_PER_SEGMENT = 16
 # A group that would not fill this many segments is not worth cutting.
@@ -262,7 +263,6 @@ def _find_cuts(
         )
         .where(f"sample_no % {stride} = 0 AND samples >= {_FEWEST_SEGMENTS * stride}")
         .orderBy("place")
-        .limit(MAX_CUTS)
         .selectExpr("to_json(place) AS place", "group_hash")
         .collect()
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.operators.tallies import weighted
+
 Order = Sequence[Column | str]
 
 
@@ -41,5 +43,6 @@ def latest_rows(rows: DataFrame, keys: Sequence[str] = ("camis",)) -> DataFrame:
 
 def value_counts(rows: DataFrame, column: str, limit: int | None = None) -> DataFrame:
     """The non-null values of a column with their `row_count` and `place`, most frequent first."""
-    counts = rows.select(column).dropna().groupBy(column).agg(F.expr("count(*) AS row_count"))
+    known = weighted(rows).select(column, "_rows").dropna()
+    counts = known.groupBy(column).agg(F.expr("sum(_rows) AS row_count"))
     return ranked(counts, [F.desc("row_count"), column], limit)

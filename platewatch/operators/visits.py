@@ -111,6 +111,37 @@ def reinspection_outcomes(rows: DataFrame, failing_score: int = presets.FAILING_
     )
 
 
+def violation_recurrence(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """Per violation code, what the restaurant's next inspection found after it was cited.
+
+    `lift` compares the failure rate after the code with that after any inspection.
+    """
+    # Every inspection also counts under a null code, which gives the overall rate in the same pass.
+    cited = (
+        collapse(rows, F.expr("collect_set(violation_code) AS codes"), label=label)
+        .selectExpr("camis", "codes", f"lead(struct(codes, {label} AS failed)) {_BY_DATE} AS next")
+        .selectExpr("*", "explode(concat(codes, array(string(NULL)))) AS violation_code")
+    )
+    overall_rate = "max(if(violation_code IS NULL, next_fail_rate, NULL)) OVER ()"
+    return (
+        cited.groupBy("violation_code")
+        .agg(
+            F.expr("count(*) AS cited_inspections"),
+            F.expr("count(DISTINCT camis) AS restaurants"),
+            F.expr("count(next) AS followed_up"),
+            F.expr("count_if(array_contains(next.codes, violation_code)) AS cited_again"),
+            F.expr("count_if(next.failed = 1) AS next_failed"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(cited_again, followed_up) AS repeat_rate",
+            "try_divide(next_failed, followed_up) AS next_fail_rate",
+        )
+        .selectExpr("*", f"try_divide(next_fail_rate, {overall_rate}) AS lift")
+        .where("violation_code IS NOT NULL")
+    )
+
+
 def priority_list(
     rows: DataFrame, as_of: date, per_borough: int = 100, label: str = LABEL
 ) -> DataFrame:

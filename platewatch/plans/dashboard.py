@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.jobs import publish
 from platewatch.operators import lookups, maps, reports, slices, visits
 from platewatch.operators.histograms import histogram
-from platewatch.operators.history import add_history
 from platewatch.operators.ranking import value_counts
 from platewatch.plans.inputs import EXPORT_DAY, labelled, labelled_by_score, records
 from platewatch.sources.scratch import scratch_path
@@ -67,7 +66,7 @@ def slice_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-bin score histogram for every combination of the filters."""
-    return slices.slice_histograms(records(spark, data_dir))
+    return slices.slice_histograms(publish.stored_tallies(records(spark, data_dir)))
 
 
 def slice_riskiest_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +125,11 @@ def reinspection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.reinspection_outcomes(labelled(spark, data_dir))
 
 
+def violation_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each violation is cited again, and how often the next inspection fails."""
+    return visits.violation_recurrence(labelled(spark, data_dir))
+
+
 def inspection_priority_list(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY
 ) -> DataFrame:
@@ -146,12 +150,12 @@ def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's card, with its past failure rate, risk level and advice."""
-    return publish.history_cards(add_history(labelled(spark, data_dir)))
+    return publish.history_cards(publish.rated_records(records(spark, data_dir)))
 
 
 def risk_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,000 located records, coloured by past failure rate."""
-    return maps.map_sample(add_history(labelled(spark, data_dir)))
+    return maps.map_sample(publish.rated_records(records(spark, data_dir)))
 
 
 def risk_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:

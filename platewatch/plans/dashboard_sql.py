@@ -279,3 +279,27 @@ PUBLISH_DASHBOARD_TABLES = " UNION ALL ".join(
         ("slice_riskiest_cuisines", "analytics", SLICE_RISKIEST_CUISINES),
     )
 )
+
+VIOLATION_RECURRENCE = f"""
+WITH {LABELLED}, {VISITS},
+followed AS (
+    SELECT camis, inspection_date,
+        lead(inspection_date) OVER by_date AS next_date,
+        lead(inspection_failed) OVER by_date AS next_fails
+    FROM visits WINDOW by_date AS (PARTITION BY camis ORDER BY inspection_date)
+),
+cited AS (SELECT DISTINCT camis, inspection_date, violation_code FROM inspections)
+SELECT cited.violation_code,
+    count(*) AS cited_inspections,
+    count(DISTINCT cited.camis) AS restaurants,
+    count(next_date) AS followed_up,
+    count(again.camis) AS cited_again,
+    count(*) FILTER (next_fails = 1) AS next_failed,
+    cited_again / nullif(followed_up, 0) AS repeat_rate,
+    next_failed / nullif(followed_up, 0) AS next_fail_rate,
+    next_fail_rate / nullif((SELECT avg(next_fails) FROM followed), 0) AS lift
+FROM cited JOIN followed USING (camis, inspection_date)
+LEFT JOIN cited again ON again.camis = cited.camis AND again.inspection_date = next_date
+    AND again.violation_code = cited.violation_code
+WHERE cited.violation_code IS NOT NULL GROUP BY cited.violation_code
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch import presets
 from platewatch.models import datasets, oversampling
 from platewatch.models.datasets import IS_TRAINING, Scaler, add_split, store_matrix
+from platewatch.models.screening import screen_features
 from platewatch.operators.features import FeatureFit, build_features
 from platewatch.operators.history import TABLE_ORDER, with_table_order
 from platewatch.plans.inputs import labelled, matrix, records, training_rows
@@ -17,7 +18,7 @@ def prepare_model_data(
     spark: SparkSession, data_dir: str, test_year: int = presets.FIRST_TEST_YEAR
 ) -> DataFrame:
     """The gap-free matrix of model features, split by year. Logs the size of each split."""
-    return store_matrix(matrix(spark, data_dir, test_year))
+    return datasets.log_splits(matrix(spark, data_dir, test_year))
 
 
 def prepare_holdout_data(
@@ -26,7 +27,12 @@ def prepare_holdout_data(
     """A stricter matrix: nothing is learned from the test years, and findings are left out."""
     rows = records(spark, data_dir)
     fit = FeatureFit.learn(add_split(rows, test_year).where(IS_TRAINING))
-    return datasets.model_matrix(build_features(rows, fit=fit), test_year, forecast_only=True)
+    return datasets.model_matrix(build_features(rows, fit=fit), test_year, without_findings=True)
+
+
+def screen_failure_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone tells failed from passed rows, in the training and test years."""
+    return screen_features(matrix(spark, data_dir))
 
 
 def split_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from platewatch.plans.features_sql import BUILD_FEATURE_TABLE, feature_table
-from platewatch.plans.inputs_sql import LABELLED
+from platewatch.plans.inputs_sql import LABELLED, roc_areas
 from platewatch.schema import FINDING_FEATURES, MODEL_FEATURES
 
 
@@ -59,3 +59,22 @@ SELECT row_id, inspection_failed,
 FROM labelled WHERE data_split = 'train'
 WINDOW class AS (PARTITION BY inspection_failed ORDER BY camis NULLS LAST, inspection_date, row_id)
 """
+
+SCREEN_FAILURE_PREDICTORS = f"""
+WITH cells AS MATERIALIZED (
+    SELECT data_split, feature, value, inspection_failed AS true_label,
+        round(value, 9) AS probability
+    FROM (
+        UNPIVOT ({PREPARE_MODEL_DATA}) ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE value
+    )
+)
+SELECT *, abs(2 * roc_auc - 1) AS strength
+FROM (
+    SELECT data_split, feature,
+        count(*) FILTER (true_label = 1) AS failed_rows,
+        count(*) FILTER (true_label = 0) AS passed_rows,
+        avg(value) FILTER (true_label = 1) AS mean_if_failed,
+        avg(value) FILTER (true_label = 0) AS mean_if_passed
+    FROM cells GROUP BY ALL
+) JOIN {roc_areas("cells", "data_split, feature")} USING (data_split, feature)
+"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,24 @@ from platewatch.plans import (
     evaluation,
     features,
     ingestion,
+    quick,
     scoring,
     training,
     updates,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for module in (ingestion, features, datasets, training, evaluation, scoring, dashboard, updates)
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _queries_of(
+    ingestion, features, datasets, training, evaluation, scoring, dashboard, updates
+)
+# The same queries, but trees are tuned over two small candidates.
+QUICK_QUERIES = QUERIES | _queries_of(quick)

@@ -7,8 +7,9 @@ from platewatch.functions.outcomes import grade_from_score
 from platewatch.jobs.modelling import write_feature_table
 from platewatch.models.datasets import IS_TRAINING, add_split
 from platewatch.operators import encoders, features, history, quality, visits
+from platewatch.operators.history import TIMELINE_COLUMNS
 from platewatch.operators.labels import add_score_label
-from platewatch.plans.inputs import labelled, records
+from platewatch.plans.inputs import featured, labelled, records
 from platewatch.schema import LABEL, RECORD_FIELDS, SCORE_LABEL
 from platewatch.sources.scratch import scratch_path
 from platewatch.sources.tables import write_stage
@@ -23,7 +24,8 @@ def failure_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's view of its restaurant's earlier failures, scores and critical violations."""
-    return history.add_history(labelled(spark, data_dir)).select(
+    rows = labelled(spark, data_dir).select(*TIMELINE_COLUMNS, LABEL, "score", "critical_flag")
+    return history.add_history(rows).select(
         "row_id",
         "prev_inspection_count",
         "historical_fail_rate",
@@ -45,7 +47,7 @@ def outcome_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each row's restaurant had waited, how old it was and how often it was seen."""
-    return history.add_cadence(records(spark, data_dir)).select(
+    return history.add_cadence(records(spark, data_dir).select(*TIMELINE_COLUMNS)).select(
         "row_id",
         "days_since_last_inspection",
         "inspection_overdue",
@@ -134,4 +136,4 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalogued features the feature table holds, and how well they are filled."""
-    return quality.feature_coverage(features.build_features(records(spark, data_dir)))
+    return quality.feature_coverage(featured(spark, data_dir))

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch import presets
 from platewatch.jobs import ingest, publish
 from platewatch.operators import cleaning, quality
 from platewatch.plans.inputs import EXPORT_DAY, records
@@ -76,6 +77,14 @@ def export_restaurant_timelines(spark: SparkSession, data_dir: str) -> DataFrame
     return publish.export_timelines(records(spark, data_dir), scratch_path(spark, "timelines"))
 
 
+def draw_development_sample(
+    spark: SparkSession, data_dir: str, size: int = 5000, seed: int = presets.SEED
+) -> DataFrame:
+    """Write a repeatable sample with the table's mix of boroughs, years and outcomes as CSV."""
+    output = scratch_path(spark, "sample")
+    return publish.publish_sample(records(spark, data_dir), output, size, seed)
+
+
 def store_records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table as Parquet with a folder per year, and read it back."""
     return write_stage(records(spark, data_dir), scratch_path(spark, "records"), by_year=True)

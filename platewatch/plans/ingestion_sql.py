@@ -55,10 +55,10 @@ def _replaced(cells: dict[str, str]) -> str:
     return f"* REPLACE ({', '.join(f'{value} AS {name}' for name, value in cells.items())})"
 
 
-def cleaned(distinct_rows: str) -> str:
+def cleaned(distinct_rows: str, has_borough: str = "true") -> str:
     """SQL that cleans the cells of distinct raw rows and drops the unusable ones."""
     typed = f"SELECT {_replaced(_CLEANED)} FROM ({distinct_rows})"
-    return f"SELECT * FROM ({typed}) WHERE {_IS_PAST} AND {_IN_A_BOROUGH}"
+    return f"SELECT * FROM ({typed}) WHERE {_IS_PAST} AND ({_IN_A_BOROUGH} OR NOT {has_borough})"
 
 
 _RAW = "(SELECT row_id, nullif(COLUMNS(* EXCLUDE row_id), '') FROM export_rows)"

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch import presets
 from platewatch.models.datasets import IS_TRAINING, model_matrix
-from platewatch.operators.features import build_features
+from platewatch.operators.features import build_features, feature_inputs
 from platewatch.operators.labels import add_label, add_score_label
-from platewatch.sources.scratch import checkpoint
+from platewatch.sources.scratch import materialize
 from platewatch.sources.tables import read_table
 
 # The day on which the export was taken. Later inspection dates are errors.
@@ -31,16 +31,21 @@ def labelled_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_score_label(records(spark, data_dir))
 
 
+def featured(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The features of the cleaned records, beside the fields that they need and those in `keep`."""
+    return build_features(feature_inputs(records(spark, data_dir), keep))
+
+
 def matrix(
     spark: SparkSession,
     data_dir: str,
     test_year: int = presets.FIRST_TEST_YEAR,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The model matrix of the cleaned records, not yet computed."""
-    return model_matrix(build_features(records(spark, data_dir)), test_year, keep=keep)
+    """The model matrix of the cleaned records."""
+    return model_matrix(featured(spark, data_dir, keep), test_year, keep=keep)
 
 
 def training_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The training rows of the model matrix, computed and stored."""
-    return checkpoint(matrix(spark, data_dir, keep=keep).where(IS_TRAINING))
+    return materialize(matrix(spark, data_dir, keep=keep).where(IS_TRAINING), "training")

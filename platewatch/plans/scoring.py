@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.jobs.modelling import write_scores
 from platewatch.models import explain, scoring
-from platewatch.models.catalog import ModelCatalog
+from platewatch.models.catalog import ModelCatalog, with_probabilities
 from platewatch.models.datasets import IS_TEST
 from platewatch.models.families import BOOSTED, FOREST, LOGISTIC
-from platewatch.operators.features import build_features
 from platewatch.operators.lookups import risk_cards
 from platewatch.operators.ranking import latest_rows
-from platewatch.plans.inputs import matrix, records
+from platewatch.plans.inputs import featured, matrix
 from platewatch.sources.scratch import checkpoint, scratch_path
 
 
@@ -18,8 +17,8 @@ def score_with_newest_model(
     spark: SparkSession, data_dir: str, model_id: int | None = None
 ) -> DataFrame:
     """Write and return every row's risk under the newest boosted model, or the one given."""
-    featured = build_features(records(spark, data_dir))
-    return write_scores(featured, data_dir, scratch_path(spark, "scored"), model_id)
+    output = scratch_path(spark, "scored")
+    return write_scores(featured(spark, data_dir), data_dir, output, model_id)
 
 
 def model_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def model_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ModelCatalog(spark, data_dir).newest(BOOSTED.name).model
     shown = ["camis", "dba", "boro", "cuisine_description", "inspection_date"]
     latest = latest_rows(matrix(spark, data_dir, keep=shown))
-    return risk_cards(latest.withColumn("probability", model.probability()), "probability")
+    return risk_cards(with_probabilities(latest, {"probability": model}), "probability")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +60,4 @@ def restaurant_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(matrix(spark, data_dir).where(IS_TEST))
+    return matrix(spark, data_dir).where(IS_TEST)

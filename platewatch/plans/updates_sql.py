@@ -1,8 +1,18 @@
 """DuckDB statements with the results of the queries in `updates`."""
 
+import re
+
 from platewatch.plans.evaluation_sql import CASES
 from platewatch.plans.ingestion_sql import INGEST_API_RECORDS
-from platewatch.plans.inputs_sql import BOROUGH_PRIOR, EARLIER_ROWS, LABELLED, TIMELINE, by_risk
+from platewatch.plans.inputs_sql import (
+    BOROUGH_PRIOR,
+    EARLIER_ROWS,
+    IS_LATEST,
+    LABELLED,
+    TIMELINE,
+    by_risk,
+)
+from platewatch.plans.scoring_sql import SCORE_WITH_NEWEST_MODEL
 
 _MERGED = """winners AS (
     FROM inspection_updates
@@ -20,6 +30,26 @@ SELECT row_id,
 FROM merged
 """
 
+
+def _latest_risk(table: str) -> str:
+    scored = re.sub(r"\binspections\b", table, SCORE_WITH_NEWEST_MODEL)
+    return f"""
+    SELECT scores.*, list_position(['LOW', 'MEDIUM', 'HIGH'], risk_level) AS level
+    FROM ({scored}) scores JOIN {table} USING (row_id, camis) QUALIFY {IS_LATEST}
+    """
+
+
+DAILY_RISK_REFRESH = f"""
+WITH {_MERGED}
+SELECT camis, model_id,
+    old.row_id AS old_row_id, old.probability AS old_probability, old.risk_level AS old_risk_level,
+    new.row_id AS new_row_id, new.probability AS new_probability, new.risk_level AS new_risk_level,
+    CASE WHEN old.level IS NULL THEN 'new' WHEN new.level IS NULL THEN 'gone'
+        ELSE ['down', 'same', 'up'][sign(new.level - old.level) + 2] END AS movement
+FROM ({_latest_risk("inspections")}) old
+FULL JOIN ({_latest_risk("merged")}) new USING (camis, model_id)
+"""
+
 STREAM_UPSERT_UPDATES = f"WITH {_MERGED} SELECT row_id, * EXCLUDE row_id FROM merged"
 
 REFRESH_HISTORY_AFTER_UPDATES = f"""

@@ -36,6 +36,9 @@ RECORD_TYPES = {
     "location": "string",
 }
 RECORD_FIELDS = tuple(RECORD_TYPES)
+OPTIONAL_FIELDS = RECORD_FIELDS[-7:]
+# In raw rows from files of different layouts, the column that lists what a row's file lacks.
+ABSENT_FIELDS = "absent_fields"
 
 # The inputs of the classifiers, in the order of the model matrix.
 MODEL_FEATURES = (

@@ -24,8 +24,10 @@ SEGMENT_ROWS = Setting("spark.platewatch.segmentRows", 8192)
 BROADCAST_ROWS = Setting("spark.platewatch.broadcastRows", 200_000)
 # The points that one task of the neighbour search indexes.
 CELL_ROWS = Setting("spark.platewatch.cellRows", 65_536)
-# CSV files of more bytes than this are split among tasks, even if cells hold line breaks.
-WHOLE_FILE_BYTES = Setting("spark.platewatch.wholeFileBytes", 4 * 2**30)
+# The tree nodes that are sent to the tasks at once, at about 50 bytes each.
+GROUP_NODES = Setting("spark.platewatch.groupNodes", 500_000)
+# The most rows in a file of a table that takes upserts. A change rewrites the file it falls in.
+FILE_ROWS = Setting("spark.platewatch.fileRows", 4_000_000)
 # Independent jobs, such as the fits of a grid search, that are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.platewatch.concurrentJobs", 8)
 

@@ -20,7 +20,7 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 
 class _Pickled:
-    """Unpickles to the object that it holds. Spark itself would pickle only the names of classes."""
+    """Unpickles to the object that it holds. Spark itself would pickle classes by name only."""
 
     def __init__(self, pickled: bytes):
         self._pickled = pickled

@@ -1,17 +1,28 @@
 """Headered CSV files: raw exports coming in, and typed tables going out and back."""
 
+import csv
+import logging
+from collections.abc import Sequence
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewatch.functions.sql import quoted
-from platewatch.schema import RECORD_FIELDS, column_name
-from platewatch.session import WHOLE_FILE_BYTES
-from platewatch.sources.csv_lines import records_of
-from platewatch.sources.paths import MissingInputError, require_input, require_replaceable
+from platewatch import presets
+from platewatch.functions.sql import literals, quoted
+from platewatch.operators.joins import lookup_join
+from platewatch.schema import ABSENT_FIELDS, OPTIONAL_FIELDS, RECORD_FIELDS, column_name
+from platewatch.sources.csv_lines import headers_and_records
+from platewatch.sources.paths import MissingInputError, require_input
+from platewatch.sources.replacement import Replacement
+from platewatch.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # Quotes are doubled, a backslash is plain text, and padding belongs to the value.
-_DIALECT = {
+DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -20,6 +31,8 @@ _DIALECT = {
 
 # Keeps written files small enough for one task each to read back.
 ROWS_PER_FILE = 500_000
+# So many different first lines cannot be headers.
+_TOO_MANY = 10_000
 
 
 def land_texts(files: DataFrame, column: str, folder: str) -> None:
@@ -27,43 +40,82 @@ def land_texts(files: DataFrame, column: str, folder: str) -> None:
     files.select(column).write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read raw exports as text, in columns named after their headers.
-
-    The files of a folder share one column order, but some may stop before the optional fields.
-    Absent fields and the cells of records that are cut short are null.
+def read_export(
+    spark: SparkSession, path: str, optional: Sequence[str] = OPTIONAL_FIELDS
+) -> DataFrame:
+    """Read raw exports as text, each file by its own header and split among tasks by size.
 
-    Spark gives a whole file to one task if cells may hold line breaks, so large files are read as
-    lines instead and put together again. Turning `multi_line` off saves that work.
+    Line feeds end records, after a carriage return if the header has one too. Blank lines are
+    skipped. Empty cells and those of records that are cut short are null, and so are `optional`
+    fields that a file lacks. If files differ in any other field, the column `absent_fields` says
+    what each row's file lacks, and cleaning skips the rules for that. A file that lacks a required
+    column is warned of.
     """
     require_input(spark, path, "CSV export")
-    files = spark.read.format("binaryFile").load(path)
-    largest = files.selectExpr("max(length)").first()[0] or 0
-    if not largest and not files.inputFiles():
+    lines = spark.read.text(path, lineSep="\n")
+    if not lines.inputFiles():
         raise MissingInputError(f"No CSV export found at {path}: it holds no files")
-    options = {**_DIALECT, "header": True, "multiLine": multi_line}
-    names = [column_name(header) for header in spark.read.csv(path, **options).columns]
-    names += [field for field in RECORD_FIELDS if field not in names]
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
-    rows = spark.read.csv(path, schema=schema, **options)
+    files, records = headers_and_records(lines)
+    files = materialize(files, "headers")
+    different = files.select("header").distinct().sort("header")
+    headers = [row.header for row in different.take(_TOO_MANY)]
+    if len(headers) == _TOO_MANY:
+        raise ValueError(f"The files at {path} start in {_TOO_MANY} ways, so they have no headers")
+    layouts = [_column_names(header) for header in headers] or [list(RECORD_FIELDS)]
+    columns = list(dict.fromkeys(chain(max(layouts, key=len), *layouts, optional)))
+    files = files.selectExpr(
+        "file",
+        f"int(array_position(array({literals(headers)}), header)) - 1 AS layout",
+        r"endswith(header, '\r') AS is_crlf",
+    )
+    _warn_of_missing_columns(files, layouts)
+
+    def cell(name: str) -> str:
+        places = (layout.index(name) if name in layout else -1 for layout in layouts)
+        return f"get(cells, array({literals(places)})[layout]) AS {quoted(name)}"
 
-    limit = WHOLE_FILE_BYTES.get(spark)
-    if largest <= limit or not multi_line:
-        return rows
-    lines = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {limit}")
-    cells = records_of(lines).select(F.from_csv("record", schema, _DIALECT).alias("cells"))
-    return rows.where(f"_metadata.file_size <= {limit}").union(cells.select("cells.*"))
+    shown = [cell(name) for name in columns]
+    absent = [sorted(set(columns) - {*layout, *optional}) for layout in layouts]
+    if any(absent):
+        shown.append(f"array({literals(map(','.join, absent))})[layout] AS {ABSENT_FIELDS}")
+    by_place = ", ".join(f"c{place} string" for place in range(max(map(len, layouts))))
+    text = r"if(is_crlf AND endswith(record, '\r'), left(record, length(record) - 1), record)"
+    return (
+        lookup_join(records, files, "file", "inner", spread_by="record")
+        .withColumn("record", F.expr(text))
+        .where("record != ''")
+        .select("layout", F.from_csv("record", by_place, DIALECT).alias("cells"))
+        # `explode` keeps later filters from being rewritten into further calls of `from_csv`.
+        .selectExpr("layout", "explode_outer(array(array(cells.*))) AS cells")
+        .selectExpr(*shown)
+    )
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files. Each file keeps the order of its partition."""
-    require_replaceable(rows.sparkSession, folder)
     writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(folder, mode="overwrite", header=True, **_DIALECT)
+    with Replacement(rows.sparkSession) as replacement:
+        replacement.write_with(partial(writer.csv, header=True, **DIALECT), folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_csv` wrote, with its types. Empty text returns as null."""
     return spark.read.csv(
-        folder, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT
+        folder, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **DIALECT
     )
+
+
+def _column_names(header: str) -> list[str]:
+    """A header's names. One that is empty or taken gets its column's number added."""
+    names = []
+    for number, cell in enumerate(next(csv.reader([header.replace("\r", "")]), []), 1):
+        name = column_name(cell)
+        names.append(name if name and name not in names else f"{name}_{number}")
+    return names or ["_1"]
+
+
+def _warn_of_missing_columns(files: DataFrame, layouts: Sequence[Sequence[str]]) -> None:
+    missing = [[name for name in presets.REQUIRED_COLUMNS if name not in own] for own in layouts]
+    if incomplete := [layout for layout, names in enumerate(missing) if names]:
+        for row in files.where(F.col("layout").isin(incomplete)).toLocalIterator():
+            log.warning("%s lacks required columns: %s", row.file, ", ".join(missing[row.layout]))

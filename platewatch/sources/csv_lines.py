@@ -1,4 +1,4 @@
-"""Finding the records of a large CSV file among lines that many tasks have read.
+"""Finding the records of CSV files among lines that many tasks have read.
 
 A line break inside a quoted cell does not end a record, and a task cannot see whether its first
 line starts inside one. So each line says how it would end in either case, and running measures
@@ -10,51 +10,57 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.sql import literal
 from platewatch.operators.joins import lookup_join
-from platewatch.operators.ordered import Earlier, Position, Total, scan
-from platewatch.sources.scratch import checkpoint, materialize
+from platewatch.operators.ordered import Earlier, Total, scan
+from platewatch.sources.scratch import materialize
 
 # A quote opens a cell only at the cell's start; elsewhere, as in `12" pizza`, it is plain text.
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE = literal(rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z')
+_LINE_ORDER = ("block", "id")
 
 
-def records_of(lines: DataFrame) -> DataFrame:
-    """The text of each `record` after the header, from the rows of Spark's text source."""
+def headers_and_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `file` with its `header`, and with each later `record`, from Spark's text source.
+
+    Blank lines before the header are passed over. Carriage returns stay in the text.
+    """
     # The ids follow the order within a block. They are stored so that every pass sees the same.
     numbered = materialize(
         lines.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS id",
-            f"int(value RLIKE {_ENDS_INSIDE}) AS opens",
-            f"""int(concat('"', value) RLIKE {_ENDS_INSIDE}) AS stays_open""",
+            f"""int(contains(value, '"') AND value RLIKE {_ENDS_INSIDE}) AS opens""",
+            f"""int(NOT contains(value, '"') OR concat('"', value) RLIKE {_ENDS_INSIDE})"""
+            " AS stays_open",
+            r"int(value NOT IN ('', '\r')) AS is_filled",
             "value",
         ),
         "lines",
     )
-    pieces = checkpoint(_pieces(numbered.drop("value")))
-    texts = lookup_join(numbered.select("id", "value"), pieces, "id", spread_by="id")
-    joined = (
-        texts.where("record_no > 1")
-        .groupBy("file", "record_no")
-        .agg(F.expr("sort_array(collect_list(struct(line_no, value))).value AS parts"))
-        .select(F.array_join("parts", "\n"))
-    )
-    records = texts.where("record_no IS NULL").select("value").union(joined)
-    return records.select(F.rtrim("value", F.lit("\r")).alias("record")).where("record != ''")
+    pieces = materialize(_pieces(numbered.drop("value")).select("id", "record_no"), "pieces")
+    texts = lookup_join(numbered, pieces, "id", spread_by="id")
+
+    def joined(condition: str) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "value")))["value"]
+        grouped = texts.where(condition).groupBy("file", "record_no")
+        return grouped.agg(F.array_join(parts, "\n")).drop("record_no")
+
+    single = texts.where("record_no IS NULL").selectExpr("file", "value AS record")
+    return joined("record_no = 1").toDF("file", "header"), single.union(joined("record_no > 1"))
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
     """Each file's header, as record 1, and the lines that are only part of a record."""
-    measures = {"line_no": Position(), "opened": Total("opens", so_far=True)}
-    counted = checkpoint(scan(lines, ["file"], ["block", "id"], measures))
+    measures = {"filled": Total("is_filled", so_far=True), "opened": Total("opens", so_far=True)}
+    counted = materialize(scan(lines, ["file"], _LINE_ORDER, measures), "counted")
     # A line that ends the same way in both cases settles the matter. After it, every line that
     # opens a cell turns inside into outside and back.
     settled = Earlier("max", "if(opens = stays_open, opened - opens, NULL)")
-    pieces = checkpoint(
-        scan(counted, ["file"], ["line_no"], {"settled": settled})
+    pieces = (
+        scan(counted, ["file"], _LINE_ORDER, {"settled": settled})
         .withColumn("starts_record", F.expr("(opened - opens - coalesce(settled, 0)) % 2 = 0"))
-        .where("line_no = 0 OR opens = 1 OR NOT starts_record")
+        .where("filled * is_filled = 1 OR opens = 1 OR NOT starts_record")
     )
     record_no = Total("int(starts_record)", so_far=True)
-    return scan(pieces, ["file"], ["line_no"], {"record_no": record_no})
+    return scan(materialize(pieces, "parts"), ["file"], _LINE_ORDER, {"record_no": record_no})

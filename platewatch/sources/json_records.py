@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from platewatch.schema import RAW_RECORD_SCHEMA
 from platewatch.sources.paths import require_input
 
-_ENVELOPE_SCHEMA = f"records array<struct<{RAW_RECORD_SCHEMA}>>, closed boolean, broken string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_SEALED_SCHEMA = f"array<struct<{RAW_RECORD_SCHEMA}, _seal: string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,15 +22,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     `is_record` is false unless the payload is exactly one complete JSON object. Unknown keys
     are ignored and absent ones are null. Works on batches and streams.
     """
-    # `from_json` ignores whatever follows the first value. Inside an envelope, trailing text and
-    # a second object show up without parsing the payload twice.
-    envelope = F.expr("""concat('{"records":[', payload, '],"closed":true}')""")
-    parsed = F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)
+    # `from_json` ignores whatever follows the first value, so the payload is read as the first of
+    # two in an array. The second holds its digest, which no payload can contain: finding that in
+    # second place proves that the payload was one value, and did not end the array itself.
+    seal = F.sha2("payload", 256)
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = F.struct(F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON), seal)
     others = [name for name in payloads.columns if name != "payload"]
     # `inline` keeps later filters from being rewritten into further calls of `from_json`.
-    opened = payloads.select(*others, F.inline_outer(F.array(parsed)))
-    checked = opened.withColumn("record", F.get("records", 0)).withColumn(
-        "is_record",
-        F.expr("(closed AND broken IS NULL AND size(records) = 1 AND record IS NOT NULL) IS TRUE"),
+    opened = payloads.select(*others, F.inline_outer(F.array(parsed)).alias("parsed", "seal"))
+    checked = opened.withColumn("record", F.get("parsed", 0)).withColumn(
+        "is_record", F.expr("(get(parsed, 1)._seal = seal AND record IS NOT NULL) IS TRUE")
     )
-    return checked.select(*others, "is_record", "record.*")
+    return checked.select(*others, "is_record", "record.*").drop("_seal")

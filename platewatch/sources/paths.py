@@ -32,6 +32,11 @@ class StoragePath:
         """The path with its scheme and host, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def hidden_sibling(self, suffix: str) -> StoragePath:
+        """The path `.NAME.suffix` beside this one, which Spark's readers pass over."""
+        full = self._files.makeQualified(self._path)
+        return StoragePath(self._spark, f"{full.getParent().toString()}/.{full.getName()}.{suffix}")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -39,12 +44,9 @@ class StoragePath:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
-    def modified_at(self) -> int | None:
-        """When the file, or the Spark write to the folder, was finished, in epoch ms."""
-        for path in (self / "_SUCCESS", self):
-            if path.exists():
-                return self._files.getFileStatus(path._path).getModificationTime()
-        return None
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match the glob pattern, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
 
     def finished_children(self, pattern: str = "*") -> dict[str, int]:
         """The finished folders in this one, each with its time of finishing in epoch ms."""
@@ -71,6 +73,17 @@ class StoragePath:
         finally:
             stream.close()
 
+    def set_modified(self, epoch_ms: int) -> None:
+        self._files.setTimes(self._path, epoch_ms, -1)
+
+    def move_to(self, target: StoragePath) -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
+    def remove(self) -> None:
+        """Delete a file or folder. Only for paths that the caller made itself in this run."""
+        self._files.delete(self._path, True)
+
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
@@ -89,7 +102,15 @@ def require_input(spark: SparkSession, location: str, description: str) -> None:
 
 
 def require_replaceable(spark: SparkSession, location: str) -> None:
-    """Stop unless `location` is free or an earlier output, so a mistyped path destroys nothing."""
+    """Stop unless `location` is free or an earlier output, so a mistyped path displaces nothing."""
     path = StoragePath(spark, location)
     if path.exists() and not path.holds_only(_WRITTEN_BY_SPARK):
         raise FileExistsError(f"Will not replace {location}: it is not a table written by Spark")
+
+
+def files_digest(spark: SparkSession, location: str) -> int | None:
+    """A number that changes with the name, size or time of any file at or under `location`."""
+    if not StoragePath(spark, location).exists():
+        return None
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

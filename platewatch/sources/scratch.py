@@ -18,7 +18,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="platewatch-")
+        folder = f"{tempfile.gettempdir()}/platewatch-{uuid4().hex}"
+        StoragePath(spark, folder).create_temporary()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -37,9 +38,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute a result once as Parquet, for later passes that each need a few of its columns."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

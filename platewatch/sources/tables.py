@@ -1,6 +1,6 @@
 """Parquet tables: the named tables of a data folder, and the hand-over between stages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewatch.schema import TABLE_SCHEMAS
-from platewatch.sources.paths import require_input, require_replaceable
+from platewatch.session import concurrently
+from platewatch.sources.paths import MissingInputError, StoragePath, require_input
+from platewatch.sources.replacement import Replacement, current_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,25 +25,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stage(spark: SparkSession, path: str, description: str = "table") -> DataFrame:
-    """Read a table with the columns that it really has, or stop if it is missing."""
+    """Read a table with the columns that it really has, or stop if it is missing or unfinished."""
+    path = current_version(spark, path)
     require_input(spark, path, description)
+    folder = StoragePath(spark, path)
+    if folder.children("_temporary") and not folder.is_finished():
+        raise MissingInputError(f"The {description} at {path} was never finished")
     return spark.read.parquet(path)
 
 
 def write_stage(rows: DataFrame, path: str, by_year: bool = False) -> DataFrame:
-    """Replace the table at `path` and return what is stored there.
+    """Replace the table at `path`, once the new one is whole, and return what is stored there.
 
     With `by_year` it is partitioned by `inspection_year`, so that a reader of some years
     skips the files of the others.
     """
-    require_replaceable(rows.sparkSession, path)
     if by_year:
         rows = rows.withColumn("inspection_year", F.year("inspection_date"))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=["inspection_year"] if by_year else None)
+    with Replacement(rows.sparkSession) as replacement:
+        replacement.write(rows, path, "inspection_year" if by_year else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_stages(
+    spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> None:
+    """Build the named tables side by side, and replace those under `folder` once all are whole."""
+    with Replacement(spark) as drafts:
+        concurrently(spark, lambda name: drafts.write(tables[name](), f"{folder}/{name}"), tables)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a model's weights, as a table that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

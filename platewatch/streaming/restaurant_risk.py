@@ -33,7 +33,9 @@ class RestaurantRisk:
 
     def __init__(self, spark: SparkSession, folder: str, max_changes: int = 32):
         self._totals = KeyedTable(spark, f"{folder}/totals", ["camis"], max_changes)
-        self._open_failures = KeyedTable(spark, f"{folder}/open_failures", ["row_id"], max_changes)
+        self._open_failures = KeyedTable(
+            spark, f"{folder}/open_failures", ["camis", "row_id"], max_changes
+        )
 
     def follow(self, records: DataFrame) -> DataStreamWriter:
         """Absorb each batch of a stream of records."""
@@ -47,7 +49,8 @@ class RestaurantRisk:
         totals = checkpoint(self._merged_totals(labelled))
         if self._open_failures.upserted(tag) is None:
             self._remember(_after_last_pass(labelled.where(f"{LABEL} = 1"), totals), tag)
-        streaks = _after_last_pass(self._open_failures.read(), totals).groupBy("camis").count()
+        failures = self._open_failures.read(near=totals)
+        streaks = _after_last_pass(failures, totals).groupBy("camis").count()
         changed = totals.join(streaks, "camis", "left").selectExpr(
             "camis", *_TOTALS, "coalesce(count, 0) AS current_fail_streak"
         )
@@ -68,9 +71,10 @@ class RestaurantRisk:
 
     def _remember(self, failures: DataFrame, tag: str) -> None:
         """Store open failures. Now and then, forget those that a pass has closed since."""
-        if self._open_failures.needs_snapshot():
-            still_open = _after_last_pass(self._open_failures.read(), self._totals.read())
-            self._open_failures.replace(still_open)
+        if self._open_failures.needs_compaction():
+            self._open_failures.compact(
+                lambda stored: _after_last_pass(stored, self._totals.read(near=stored))
+            )
         self._open_failures.upsert(failures, tag)
 
     def _merged_totals(self, labelled: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ class RestaurantRisk:
         )
         if self._totals.exists():
             touched = labelled.select("camis").distinct()
-            stored = self._totals.read().join(touched, "camis", "left_semi")
+            stored = self._totals.read(near=labelled).join(touched, "camis", "left_semi")
             parts = stored.select(*parts.columns).unionByName(parts)
         return parts.groupBy("camis").agg(
             *(F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _TOTALS.items())

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from platewatch.sources.keyed_table import KeyedTable
-from platewatch.sources.paths import require_input
+from platewatch.sources.paths import StoragePath, require_input
 from platewatch.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -53,6 +53,20 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     return watch_folder(spark, path, schema, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
+def replay_in_order(
+    spark: SparkSession, path: str, schema: str, order: str, batches: int = 3
+) -> DataFrame:
+    """Like `replay`, but batches follow the column `order`, however the table is stored."""
+    table = spark.read.schema(schema).parquet(path)
+    files_per_batch = max(1, len(table.inputFiles()) // batches)
+    folder = StoragePath(spark, scratch_path(spark, "replay"))
+    table.repartitionByRange(batches * files_per_batch, order).write.parquet(str(folder))
+    # A stream takes files by their times, and Spark names them in the order of their ranges.
+    for second, name in enumerate(folder.children("part-*"), 1):
+        (folder / name).set_modified(1000 * second)
+    return watch_folder(spark, str(folder), schema, min(files_per_batch, MAX_FILES_PER_BATCH))
+
+
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the copies that lie close together, ahead of `dropDuplicates`.
 

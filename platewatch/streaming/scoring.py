@@ -1,65 +1,50 @@
 """Scoring new and corrected rows as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from platewatch.jobs.incremental import merge_updates
 from platewatch.models.catalog import SavedModel
 from platewatch.models.datasets import model_matrix
 from platewatch.models.scoring import score
-from platewatch.operators.features import FeatureFit, build_features
-from platewatch.operators.updates import rows_of_restaurants
+from platewatch.operators.features import FEATURE_INPUTS, FeatureFit, features_on_arrival
+from platewatch.operators.updates import VERSION, row_versions
 from platewatch.sources.keyed_table import KeyedTable
-from platewatch.sources.scratch import checkpoint
+from platewatch.sources.scratch import materialize
 from platewatch.streaming.runner import for_each_tagged_batch
 
 SCORE_KEYS = ("update_id",)
 _SHOWN = ("update_id", "pulled_at", "row_id", "camis", "inspection_date")
-_FEATURE_INPUTS = (
-    "boro",
-    "zipcode",
-    "nta",
-    "community_board",
-    "cuisine_description",
-    "inspection_type",
-    "violation_code",
-    "critical_flag",
-    "score",
-    "grade",
-)
 
 
 def score_arrivals(
     updates: DataFrame, records: KeyedTable, scores: KeyedTable, fit: FeatureFit, model: SavedModel
 ) -> DataStreamWriter:
-    """Merge each batch into `records`, and add a row to `scores` for each update that took effect.
+    """Add each batch's `score_updates` to `scores`, and then merge the batch into `records`.
 
-    A row's history is that of its restaurant once its own batch is merged; later batches never
-    change a score. Rates and gap fillers stay those of `fit`. An update that is repeated, or
-    older than what is already known, is not scored.
+    As long as batches come in the order of landing, their number and sizes change no score.
     """
 
     def handle(batch: DataFrame, tag: str) -> None:
-        if scores.upserted(tag) is not None:
-            return
-        arrived = records.upserted(tag)
-        if arrived is None:
-            arrived = merge_updates(records, batch, tag)
-        featured = build_features(_with_timelines(arrived, records.read()), fit=fit)
-        kept = [name for name in _SHOWN if name != "row_id"]
-        matrix = model_matrix(featured.where("has_arrived"), keep=kept)
-        scores.upsert(score(matrix, model, _SHOWN), tag)
+        if scores.upserted(tag) is None:
+            scores.upsert(score_updates(records.read(), batch, fit, model), tag)
+        if records.upserted(tag) is None:
+            merge_updates(records, batch, tag)
 
     return for_each_tagged_batch(updates, handle)
 
 
-def _with_timelines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived rows, marked `has_arrived`, and the other rows of their restaurants."""
-    columns = [*_SHOWN, *_FEATURE_INPUTS]
-    others = (
-        rows_of_restaurants(stored.select(*columns), arrived)
-        .join(arrived.select("row_id"), "row_id", "left_anti")
-        .withColumn("has_arrived", F.lit(False))
-    )
-    return checkpoint(others.unionByName(arrived.selectExpr(*columns, "true AS has_arrived")))
+def score_updates(
+    stored: DataFrame, updates: DataFrame, fit: FeatureFit, model: SavedModel
+) -> DataFrame:
+    """Score every update that takes effect, from the table as it was just after that update.
+
+    `update_id` is the order of landing, so an update never sees one that landed later. Rates and
+    gap fillers stay those of `fit`. An update that is repeated, or older than what is known of its
+    row, takes no effect and is not scored.
+    """
+    columns = (*FEATURE_INPUTS, *VERSION)
+    versions = row_versions(stored.select(*columns), updates.select(*columns))
+    featured = features_on_arrival(materialize(versions, "versions"), fit)
+    kept = [name for name in _SHOWN if name != "row_id"]
+    return score(model_matrix(featured, keep=kept), model, _SHOWN)

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -35,16 +36,59 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def finished_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def with_siblings(
+    request: pytest.FixtureRequest, spark: SparkSession, finished_cases: dict[str, Future]
+) -> Callable:
+    """Gives the result of `work(session, **parameters)` for this case of a parametrized test.
+
+    Small queries mostly wait for their planning, so the first case does the work of all selected
+    ones side by side, each in a session of its own. Every case still passes or fails by itself.
+    """
+
+    def run(work: Callable) -> object:
+        if request.node.nodeid not in finished_cases:
+            with ThreadPoolExecutor(5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        parameters = case.callspec.params
+                        finished_cases[case.nodeid] = pool.submit(
+                            work, spark.newSession(), **parameters
+                        )
+        return finished_cases.pop(request.node.nodeid).result()
+
+    return run
+
+
+def _given(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """About 20,000 inspection records."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """About 2,000 inspection records."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Tables with many nulls, repeated rows and repeated keys, where they are provided."""
+    if not os.path.isdir(_given("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return _given("odd")
 
 
 @pytest.fixture(scope="session")

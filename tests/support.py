@@ -5,6 +5,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ from platewatch.schema import LABEL, TABLE_SCHEMAS
 from platewatch.session import Setting
 from platewatch.sources.tables import small_table, table_path
 
+_PRINTING = Lock()
 _DEFAULTS = {
     "inspections": {"camis": 1, "boro": "QUEENS", "inspection_date": date(2023, 1, 2)},
     "inspection_updates": {"camis": 1, "boro": "QUEENS", "inspection_date": date(2023, 1, 2)},
@@ -111,7 +113,7 @@ def pairwise_auc(labels: Sequence[int], probabilities: Sequence[float]) -> float
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """What `explain` prints."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
 

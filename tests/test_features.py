@@ -13,6 +13,7 @@ from platewatch.operators import features, history
 from platewatch.operators.encoders import RiskRates, add_area_risk, add_cuisine_risk
 from platewatch.operators.features import FeatureFit, build_features
 from platewatch.operators.labels import add_label
+from platewatch.plans.directory import QUERIES
 from platewatch.plans.inputs import records as stored_records
 from platewatch.schema import FINDING_FEATURES, LABEL, MODEL_FEATURES
 from platewatch.sources.tables import small_table
@@ -161,9 +162,30 @@ def test_a_saved_fit_gives_some_restaurants_the_features_they_have_among_all(
     assert_same_rows(alone, build_features(records.repartition(5)).where(some))
 
 
+@pytest.mark.parametrize(
+    "name", ["history_features", "prepare_model_data", "risk_cards", "publish_dashboard_tables"]
+)
+def test_the_timeline_runs_in_one_action_only(spark, tiny_dir, monkeypatch, name):
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return action(rows, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    for action in ("collect", "count", "checkpoint"):
+        monkeypatch.setattr(frame, action, recording(getattr(frame, action)))
+    QUERIES[name](spark, tiny_dir).count()
+    assert sum("windowspecdefinition(camis" in plan and "_loner" in plan for plan in plans) == 1
+
+
 def test_the_matrix_costs_one_shuffle_and_one_sort_and_compiles(spark, tiny_dir):
+    records = stored_records(spark, tiny_dir)
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
-        matrix = datasets.model_matrix(build_features(stored_records(spark, tiny_dir)))
+        matrix = datasets.model_matrix(build_features(records, fit=FeatureFit.learn(records)))
         plan, code = physical_plan(matrix), physical_plan(matrix, "codegen")
     assert matrix.columns[3:] == list(MODEL_FEATURES)
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
@@ -183,7 +205,7 @@ def test_the_matrix_has_no_gaps_and_splits_by_year(spark):
         (1, "train", 0, 0.0, 0.0),
         (2, "test", 1, 0.0, 3.0),
     ]
-    assert datasets.model_matrix(featured, forecast_only=True).columns[3:] == ["prev_score"]
+    assert datasets.model_matrix(featured, without_findings=True).columns[3:] == ["prev_score"]
 
 
 def test_scaler_uses_the_population_deviation_and_survives_saving(spark):

@@ -17,6 +17,7 @@ from platewatch.jobs.publish import DASHBOARD_TABLES
 from platewatch.plans import dashboard_sql, ingestion_sql, updates_sql
 from platewatch.plans.inputs import EXPORT_DAY
 from platewatch.sources.csv_files import write_csv
+from platewatch.sources.keyed_table import KeyedTable
 from platewatch.sources.paths import MissingInputError
 from platewatch.sources.tables import table_path
 from tests.support import assert_same_rows, run_sql
@@ -97,12 +98,64 @@ def test_a_query_can_be_run_by_name(run, tiny_dir, tmp_path):
     assert_same_rows(pq.read_table(tmp_path), run_sql(tiny_dir, dashboard_sql.RISKIEST_CUISINES))
 
 
-def test_a_single_stage_can_start_from_csv(run, tmp_path):
-    (tmp_path / "export.csv").write_text("CAMIS,BORO,INSPECTION DATE\n1,Bronx,1/2/2024\n")
-    run("run-stages", tmp_path / "export.csv", tmp_path, "--csv", "--stage", "cleaned")
+def test_a_stage_from_csv_is_outdated_by_an_overwritten_file(spark, run, tmp_path):
+    export = tmp_path / "exports" / "export.csv"
+    export.parent.mkdir()
+    export.write_text("CAMIS,BORO,INSPECTION DATE\n1,Bronx,1/2/2024\n")
+    run("run-stages", export.parent, tmp_path, "--csv", "--stage", "cleaned")
     assert len(pq.read_table(tmp_path / "cleaned")) == 1
     assert not (tmp_path / "featured").exists()
 
+    staged = stages.StagedRun(spark, str(tmp_path / "exports"), str(tmp_path), is_csv=True)
+    assert staged.is_done("cleaned") and replace(staged, as_of=staged.day).is_done("cleaned")
+    assert not replace(staged, as_of=EXPORT_DAY).is_done("cleaned")
+    export.write_text("CAMIS,BORO,INSPECTION DATE\n2,Bronx,1/2/2024\n")
+    assert not staged.is_done("cleaned")
+
+
+def test_one_name_id_or_slice_can_be_looked_up(run, invented_dir, tmp_path):
+    def answer(command, *arguments):
+        records = table_path(invented_dir, "inspections")
+        run(command, records, *arguments, "--output", tmp_path / command)
+        return pq.read_table(tmp_path / command).to_pandas()
+
+    assert answer("search", "diner 159").camis.tolist() == [40_000_159]
+    assert answer("lookup", 40_000_007).dba.tolist() == ["INVENTED DINER 7"]
+    rows = answer("show-slice", "--boro", "BRONX", "--year", 2024)
+    assert {(row.boro, row.inspection_date.year) for row in rows.itertuples()} == {("BRONX", 2024)}
+
+
+def test_the_sample_is_written_as_csv_and_reported(spark, run, tiny_dir, tmp_path, caplog):
+    run("sample", table_path(tiny_dir, "inspections"), tmp_path / "sample", "--size", 77)
+    written = []
+    for file in (tmp_path / "sample").glob("*.csv"):
+        with open(file, newline="") as lines:
+            written += [row["row_id"] for row in csv.DictReader(lines)]
+    assert len(set(written)) == 77 and "Sample: 77 rows of" in caplog.text
+
+
+def test_a_stopped_refresh_is_completed_by_a_rerun(spark, run, tiny_dir, tmp_path, monkeypatch):
+    table, output = tmp_path / "table", tmp_path / "output"
+    refresh = ("refresh", table, table_path(tiny_dir, "inspection_updates"), tiny_dir, output)
+    run("store", table_path(tiny_dir, "inspections"), table)
+
+    def stop(*_):
+        raise OSError("made-up storage failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        run(*refresh)
+    run(*refresh)
+    expected = run_sql(tiny_dir, updates_sql.DAILY_RISK_REFRESH)
+    assert_same_rows(pq.read_table(output / "movements"), expected)
+    assert_same_rows(read_records(spark, str(table)), spark.read.parquet(str(output / "merged")))
+
+    scored = pq.read_table(output / "scored")
+    run(*refresh)
+    assert_same_rows(pq.read_table(output / "scored"), scored)
+    assert pq.read_table(output / "movements")["movement"].unique().to_pylist() == ["same"]
+    assert len(list((output / "dashboard").glob("[a-z]*"))) == len(DASHBOARD_TABLES)
+
 
 def test_published_tables_hold_what_their_queries_return(run, tiny_dir, tmp_path):
     stale = tmp_path / "monthly_trend"
@@ -196,5 +249,6 @@ def _check_reports(folder: Path) -> None:
         assert model["balanced_rows"] > model["train_rows"] and model["balanced_rows"] % 2 == 0
     assert len(pq.read_table(folder / "confusion_matrix")) == 4
     assert len(pq.read_table(folder / "top_features")) == 20
+    assert len(pq.read_table(folder / "classification_reports")) == 3 * 5
     assert len(pq.read_table(folder / "tuning")) == 2 * (5 + 3 + 3)
     assert len(pq.read_table(folder / "roc_curves")["model_name"].unique()) == 3

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch.models.datasets import IS_TRAINING, feature_names
 from platewatch.models.kd_tree import KdTree
-from platewatch.models.neighbours import nearest_neighbours
+from platewatch.models.neighbours import in_parties, nearest_neighbours
 from platewatch.models.oversampling import minority_neighbours, oversample
 from platewatch.plans import datasets
 from platewatch.plans.inputs import training_rows
@@ -85,6 +86,15 @@ def test_a_point_visits_few_of_the_cells():
     assert visits < 3 * len(points)
 
 
+def test_a_crowded_cells_visitors_are_dealt_out_and_each_meets_all_members(spark):
+    visits = spark.range(30_020).selectExpr("id AS row_id", "1 AS cell", "id - 19.5D AS reach")
+    with configured(spark, {CELL_ROWS: 3000}):
+        parties = in_parties(visits).groupBy("party")
+    counts = F.expr("count_if(reach < 0)"), F.expr("count_if(reach >= 0)")
+    members, visitors = zip(*parties.agg(*counts).drop("party").collect())
+    assert set(members) == {20} and sum(visitors) == 30_000 and max(visitors) < 3300
+
+
 @pytest.fixture(scope="module")
 def balanced(matrix):
     return oversample(matrix.where(IS_TRAINING)).toArrow()

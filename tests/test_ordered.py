@@ -1,13 +1,16 @@
 """Segmented windows give what a loop over each whole group gives."""
 
+import json
 import random
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from platewatch.operators import ordered
+from platewatch.operators.as_of import scan_as_of
 from platewatch.operators.joins import lookup_join, salted_join
 from platewatch.operators.ordered import Earlier, Position, Previous, Streak, Total, scan
 from platewatch.session import BROADCAST_ROWS, SEGMENT_ROWS
@@ -107,6 +110,37 @@ def test_a_group_with_most_rows_is_spread_over_the_tasks(spark):
         assert largest_share(scan(rows, ["site"], ["row_id"], {"place": Position()})) < 0.25
 
 
+@pytest.mark.parametrize("rows", range(20_000, 20_400, 100))
+def test_no_cut_point_is_dropped_when_segments_have_to_grow(spark, monkeypatch, rows):
+    monkeypatch.setattr(ordered, "MAX_CUTS", 100)
+    segment_rows = rows // 125
+    cuts = ordered._find_cuts(spark.range(rows), [], ["id"], segment_rows)
+    ends = [0, *(json.loads(cut.place)["id"] for cut in cuts), rows]
+    assert max(later - earlier for earlier, later in pairwise(ends)) < 3 * segment_rows
+
+
+@pytest.mark.parametrize("segment_rows", [25, 10_000])
+def test_each_arrival_is_measured_among_the_rows_of_its_moment(spark, segment_rows):
+    draw = random.Random(12)
+
+    def drawn(row_id: int) -> tuple:
+        return row_id, draw.choice("aaab"), draw.randrange(6), draw.choice([None, -1, 2, 3, 5, 8])
+
+    versions = [[*drawn(row_id), None, None] for row_id in range(100)]
+    current, expected = dict(enumerate(versions)), []
+    for moment in sorted(draw.sample(range(-40, 900), 90)):
+        row = drawn(draw.randrange(120))
+        current.get(row[0], [None])[-1] = moment
+        versions.append([*row, moment, None])
+        current[row[0]] = versions[-1]
+        table = sorted(tuple(version[:4]) for version in current.values())
+        expected.append(by_loop(table)[table.index(row)])
+    with configured(spark, {SEGMENT_ROWS: segment_rows}):
+        stored = small_table(spark, versions, f"{SCHEMA}, valid_from bigint, valid_to bigint")
+        measured = scan_as_of(stored, ["site"], ["day", "row_id"], MEASURES)
+    assert values(measured, *MEASURES, by="valid_from") == expected
+
+
 @pytest.fixture
 def rows_and_lookup(spark):
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"

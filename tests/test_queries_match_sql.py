@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from platewatch.plans import (
 )
 from platewatch.plans.directory import QUERIES
 from platewatch.schema import TABLE_SCHEMAS
-from platewatch.session import BROADCAST_ROWS, SEGMENT_ROWS
+from platewatch.session import BROADCAST_ROWS, FILE_ROWS, SEGMENT_ROWS
 from platewatch.sources.tables import table_path
 from tests.support import assert_same_rows, configured, physical_plan, run_sql
 
@@ -56,30 +57,56 @@ SKEW_SENSITIVE = (
 )
 
 
+def compare_with_sql(folder: str, spark, name: str, settings: dict | None = None) -> str:
+    """Assert that a query returns what its statement does, and return its plan."""
+    with configured(spark, settings or {}):
+        result = QUERIES[name](spark, folder)
+        assert_same_rows(result, run_sql(folder, STATEMENTS[name]))
+    return physical_plan(result)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
+def test_query_matches_sql(with_siblings, data_dir, name):
+    plan = with_siblings(partial(compare_with_sql, data_dir))
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in physical_plan(result)
+        assert slow_operator not in plan
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_query_matches_sql_when_groups_are_cut_and_joins_salted(spark, skewed_dir, name):
+def test_query_matches_sql_when_groups_are_cut_and_joins_salted(with_siblings, skewed_dir, name):
     at_scale = {SEGMENT_ROWS: 16, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, at_scale):
-        assert_same_rows(QUERIES[name](spark, skewed_dir), run_sql(skewed_dir, STATEMENTS[name]))
+    with_siblings(partial(compare_with_sql, skewed_dir, settings=at_scale | {FILE_ROWS: 300}))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_export_rows",
+        "ingest_api_records",
+        "prepare_model_data",
+        "risk_cards",
+        "search_by_name",
+        "slice_score_histogram",
+        "violation_recurrence",
+        "model_comparison",
+        "merge_daily_updates",
+    ],
+)
+def test_query_matches_sql_on_odd_rows(with_siblings, odd_dir, name):
+    with_siblings(partial(compare_with_sql, odd_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(empty_dir, STATEMENTS[name]))
+def test_query_matches_sql_on_empty_tables(with_siblings, empty_dir, name):
+    with_siblings(partial(compare_with_sql, empty_dir))
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "ingest_export_files",
+        "draw_development_sample",
+        "publish_model_insights",
         "risk_map_sample",
         "approx_restaurant_counts",
         "approx_score_quantiles",
@@ -91,8 +118,8 @@ def test_query_matches_sql_on_empty_tables(spark, empty_dir, name):
         "stream_score_updates",
     ],
 )
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_without_sql_gives_no_rows_for_empty_tables(with_siblings, empty_dir, name):
+    assert with_siblings(lambda spark, name: QUERIES[name](spark, empty_dir).collect()) == []
 
 
 @pytest.fixture(scope="module")

@@ -10,10 +10,13 @@ import pytest
 from platewatch.operators import lookups, maps, slices
 from platewatch.operators.histograms import histogram
 from platewatch.operators.history import add_history
+from platewatch.operators.sampling import stratified_sample
 from platewatch.plans import dashboard, dashboard_sql, features_sql
 from platewatch.plans.inputs import labelled
+from platewatch.session import BROADCAST_ROWS, SEGMENT_ROWS
 from tests.support import (
     assert_same_rows,
+    configured,
     make_records,
     make_table,
     physical_plan,
@@ -112,6 +115,32 @@ def test_the_map_sample_is_even_repeatable_and_rated_over_the_whole_table(spark,
         assert drawn / 1000 == pytest.approx(boroughs[boro] / boroughs.total(), abs=0.05)
 
 
+def test_spare_sample_places_go_to_the_greatest_remainders_then_the_first_stratum(spark):
+    sizes = {"QUEENS": 5, "BRONX": 1, "MANHATTAN": 3, "BROOKLYN": 1}
+    records = make_records(spark, [{"boro": boro} for boro, n in sizes.items() for _ in range(n)])
+    drawn = values(stratified_sample(records, 4), "boro", "draw_no", "stratum_rows", "drawn_rows")
+    assert sorted(drawn) == [
+        ("BRONX", 1, 1, 1),
+        ("MANHATTAN", 1, 3, 1),
+        ("QUEENS", 1, 5, 2),
+        ("QUEENS", 2, 5, 2),
+    ]
+    assert_same_rows(stratified_sample(records).select(*records.columns), records)
+
+
+def test_the_stratified_sample_is_exact_even_and_repeatable(spark, data_dir):
+    rows = labelled(spark, data_dir).drop("inspection_failed")
+    sample = stratified_sample(rows).toArrow()
+    ids, all_ids = set(sample["row_id"].to_pylist()), values(rows, "row_id")
+    assert len(ids) == len(sample) == 5000
+    shares = sample["stratum_rows"].to_numpy() * 5000 / len(all_ids)
+    assert abs(sample["drawn_rows"].to_numpy() - shares).max() < 1
+    assert len(ids & set(all_ids[: len(all_ids) // 2])) == pytest.approx(2500, abs=120)
+    assert_same_rows(stratified_sample(rows.repartition(5)), sample)
+    other = set(values(stratified_sample(rows, seed=1), "row_id"))
+    assert len(ids & other) == pytest.approx(5000**2 / len(all_ids), abs=120)
+
+
 def test_a_location_needs_both_coordinates(spark):
     points = [(40.7, -73.9), (0.0, -73.9), (40.7, 0.0), (None, -73.9), (40.7, None)]
     records = make_records(spark, [{"latitude": lat, "longitude": lon} for lat, lon in points])
@@ -157,6 +186,17 @@ def test_search_terms_are_plain_text_and_find_former_names(spark, renamed):
     ]
 
 
+def test_one_letter_terms_are_salted_and_count_every_match(spark):
+    names = [{"camis": n, "dba": "A CHAIN" if n % 3 else f"A{n}"} for n in range(600)]
+    searches = make_table(spark, "name_searches", [{"term": "a"}, {"term": "n"}])
+    at_scale = {SEGMENT_ROWS: 16, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, at_scale):
+        found = lookups.search_names(make_records(spark, names), searches, limit=2)
+        answers = values(found, "match_count", "camis", by=["search_id", "place"])
+    assert answers == [(600, 0), (600, 1), (400, 1), (400, 2)]
+    assert "_salt" in physical_plan(found)
+
+
 def test_a_single_search_may_be_a_pattern_and_show_the_first_row(renamed):
     assert values(lookups.find_by_name(renamed, "b.a"), "row_id") == [4]
     found = lookups.find_by_name(renamed, r"b\.?a\.?r", regex=True, keep="first", limit=1)

@@ -9,17 +9,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
+from platewatch.jobs.ingest import ingest_csv, ingest_mixed_csv
 from platewatch.jobs.publish import export_timelines
 from platewatch.plans import ingestion, ingestion_sql
-from platewatch.schema import RECORD_FIELDS
-from platewatch.session import SEGMENT_ROWS, WHOLE_FILE_BYTES
+from platewatch.schema import OPTIONAL_FIELDS, RECORD_FIELDS
+from platewatch.session import FILE_ROWS, SEGMENT_ROWS
 from platewatch.sources.csv_files import read_export
+from platewatch.sources.csv_lines import headers_and_records
 from platewatch.sources.json_records import parse_payloads
 from platewatch.sources.keyed_table import KeyedTable
-from platewatch.sources.paths import MissingInputError
+from platewatch.sources.paths import MissingInputError, StoragePath
 from platewatch.sources.scratch import materialize
-from platewatch.sources.tables import small_table, table_path, write_stage
+from platewatch.sources.tables import read_stage, small_table, table_path, write_stage, write_stages
 from tests.support import (
     assert_same_rows,
     configured,
@@ -52,8 +55,8 @@ def test_export_files_read_as_pythons_csv_module_reads_them(spark, data_dir):
 
 @pytest.fixture(params=["whole", "split"])
 def any_file_size(request, spark):
-    """Treat files as small enough for one task, and then as too large."""
-    limits = {WHOLE_FILE_BYTES: 20, SEGMENT_ROWS: 200, "spark.sql.files.maxPartitionBytes": 1000}
+    """Read each file in one task, and then split among many."""
+    limits = {SEGMENT_ROWS: 200, "spark.sql.files.maxPartitionBytes": 1000}
     with configured(spark, limits if request.param == "split" else {}):
         yield
 
@@ -74,7 +77,7 @@ def test_export_lines_may_be_short_blank_or_end_in_crlf(spark, tmp_path, any_fil
     (tmp_path / "b.csv").write_bytes(b'Camis,Dba\n3,""\n')
     (tmp_path / "c.csv").write_bytes(b"camis,dba,boro\n")
     export = read_export(spark, str(tmp_path))
-    assert export.columns == list(RECORD_FIELDS)
+    assert export.columns == ["camis", "dba", "boro", *OPTIONAL_FIELDS, "absent_fields"]
     assert values(export, "camis", "dba", "boro", by="camis") == [
         ("1", "ONE", "Bronx"),
         ("2", None, None),
@@ -88,6 +91,52 @@ def test_a_quote_inside_an_unquoted_cell_is_plain_text(spark, tmp_path, any_file
     assert names == ['12" PIZZA', "PLAIN", 'SUBS 6"', "TWO\nLINES"]
 
 
+@pytest.mark.parametrize("split_bytes", [7, 2**20])
+def test_carriage_returns_and_cut_off_files_read_alike_however_split(spark, tmp_path, split_bytes):
+    (tmp_path / "crlf.csv").write_bytes(b'\xef\xbb\xbfCAMIS,BORO\r\n1,"A\r\nB"\r\n')
+    (tmp_path / "lf.csv").write_bytes(b"\n\nCAMIS,BORO\n2,Bronx\r\n")
+    (tmp_path / "cut.csv").write_bytes(b'CAMIS,BORO\n3,"Bronx\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert (spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 3) == (split_bytes == 7)
+        lines = spark.read.text(str(tmp_path), lineSep="\n").select("value", "_metadata").toArrow()
+    _, records = headers_and_records(spark.createDataFrame(lines))
+    found = values(records.where("record != ''"), "record", by="record")
+    assert found == ['1,"A\r\nB"\r', "2,Bronx\r", '3,"Bronx']
+
+
+def test_only_a_file_whose_header_ends_in_crlf_loses_carriage_returns(spark, tmp_path):
+    (tmp_path / "crlf.csv").write_bytes(b'\xef\xbb\xbfCAMIS,BORO\r\n1,"A\r\nB"\r\n')
+    (tmp_path / "lf.csv").write_bytes(b"\n\nCAMIS,BORO\n2,Bronx\r\n")
+    (tmp_path / "cut.csv").write_bytes(b'CAMIS,BORO\n3,"Bronx\n')
+    export = read_export(spark, str(tmp_path))
+    assert values(export, "boro", by="camis") == ["A\r\nB", "Bronx\r", "Bronx"]
+
+
+def test_each_file_is_read_and_cleaned_by_its_own_header(spark, tmp_path, caplog):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    usual = "CAMIS,BORO,INSPECTION DATE,CUISINE DESCRIPTION"
+    (exports / "usual.csv").write_text(f"{usual}\n1,Bronx,1/2/2024,Thai\n2,,1/2/2024,Thai\n")
+    (exports / "longer.csv").write_text(f"{usual},NTA\n1,Bronx,1/2/2024,Thai,\n")
+    (exports / "reordered.csv").write_text(
+        "Cuisine Description,Boro,Inspection Date,Camis\n"
+        "Thai,Bronx,1/2/2024,1\n,Queens,1/2/2024,3\n"
+    )
+    (exports / "no_boro.csv").write_text("CAMIS,INSPECTION DATE,CUISINE DESCRIPTION\n4,1/2/2024,\n")
+
+    plain = ingest_csv(spark, str(exports), str(tmp_path / "plain"))
+    assert values(plain, "camis", "boro", by="camis") == [(1, "BRONX"), (3, "QUEENS"), (4, None)]
+    assert "no_boro.csv lacks required columns: boro" in caplog.text
+
+    mixed = ingest_mixed_csv(spark, str(exports), str(tmp_path / "mixed"))
+    assert mixed.columns == [*RECORD_FIELDS, "has_required_columns"]
+    flags = values(mixed, "camis", "has_required_columns", by="camis")
+    assert flags == [(1, True), (1, True), (3, True), (4, False)]
+
+    alone = ingest_csv(spark, str(exports / "no_boro.csv"), str(tmp_path / "alone"))
+    assert alone.count() == 1 and "Check required_columns failed" in caplog.text
+
+
 @pytest.mark.parametrize("folder", ["absent", ""])
 def test_a_missing_export_stops_with_its_path(spark, tmp_path, folder):
     with pytest.raises(MissingInputError, match=f"No CSV export found at {tmp_path}"):
@@ -115,6 +164,8 @@ def test_only_one_complete_json_object_is_a_record(spark):
         *('{"dba": "A"', '{"dba": "A', '{"dba": "A"} x', '{"dba": "A"}}', '{"dba": "A",}'),
         *('{"dba": "A"}{}', '{"dba": "A"},{}', '[{"dba": "A"}]', "{'dba': 'A'}", '{"dba": "\\q"}'),
         *('{"x": {"y": 1}', '{"x": NaN}', '"text"', '""', "7", "null", "[]", "busy", " ", "", None),
+        *('{"dba":"D"}],"closed":true} junk', '{"dba":"B"}],"x":[1', '{"dba":"B"},{"x":[1'),
+        *('{"dba":"B"}]', '{"dba":"B"},{"_seal":"guess"}]', '{"dba":"B"},{"_seal":"'),
     ]
     payloads = make_table(spark, "api_records", [{"payload": text} for text in [*records, *others]])
     parsed = parse_payloads(payloads).where("is_record")
@@ -139,6 +190,42 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_a_failed_write_leaves_all_old_tables_as_they_were(spark, tmp_path):
+    def tables(second: str) -> dict:
+        first = spark.range(len(second))
+        return {"a": lambda: first, "b": lambda: spark.range(1).selectExpr(second)}
+
+    write_stages(spark, tables("id"), str(tmp_path))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        write_stages(spark, tables("int(raise_error('made-up failure')) AS id"), str(tmp_path))
+    assert [read_stage(spark, str(tmp_path / name)).count() for name in "ab"] == [2, 1]
+    assert not list(tmp_path.glob(".*/draft-*"))
+
+
+def test_a_stop_between_the_renames_leaves_the_old_table_readable(spark, tmp_path, monkeypatch):
+    path, move_to = str(tmp_path / "table"), StoragePath.move_to
+    write_stage(spark.range(1), path)
+
+    def stop_at_the_draft(source, target):
+        if "draft-" in str(source):
+            raise OSError("made-up storage failure")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StoragePath, "move_to", stop_at_the_draft)
+        write_stage(spark.range(2), path)
+    assert read_stage(spark, path).count() == 1
+    assert write_stage(spark.range(3), path).count() == 3
+    (replaced,) = tmp_path.glob(".table.versions/replaced-*")
+    assert len(pq.read_table(replaced)) == 1
+
+
+def test_a_half_written_table_is_not_read(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(MissingInputError, match="never finished"):
+        read_stage(spark, str(tmp_path))
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
     allow_change = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
     with configured(spark, {allow_change: False}):
@@ -164,6 +251,28 @@ class TestKeyedTable:
             assert sorted(table.read().collect()) == sorted(expected.items())
         assert len(list(Path(table.folder).glob("*-snapshot-*"))) == 2
 
+    def test_a_small_change_neither_reads_nor_rewrites_other_key_ranges(self, spark, table, rows):
+        with configured(spark, {FILE_ROWS: 10}):
+            table.replace(rows(dict.fromkeys(reversed(range(100)), "old")))
+            files = set(table.read().inputFiles())
+            change = rows({30: "new", 39: "new", 100: "new"})
+            (touched,) = table.read(near=change).inputFiles()
+            table.upsert(change)
+            table.compact()
+        assert len(files) == 10 and files - set(table.read().inputFiles()) == {touched}
+        assert values(table.read().where("value = 'new'"), "key", by="key") == [30, 39, 100]
+        assert table.read().count() == 101
+
+    def test_storage_stays_bounded_and_other_runs_files_are_left(self, spark, table, rows):
+        KeyedTable(spark, table.folder, ["key"]).replace(rows({1: "earlier run"}))
+        (earlier,) = (path.name for path in Path(table.folder).iterdir())
+        stored_files = []
+        for number in range(11):
+            table.upsert(rows({1: str(number)}))
+            stored_files.append(len(list(Path(table.folder).rglob("*.parquet"))))
+        assert max(stored_files[6:]) <= max(stored_files[:6])
+        assert table.superseded() == [earlier] and table.read().collect() == [(1, "10")]
+
     def test_a_failed_upsert_leaves_the_table_as_it_was(self, table, rows):
         table.replace(rows({1: "old"}))
         table.upsert(rows({1: "half-written", 2: "half-written"}), tag="pull")

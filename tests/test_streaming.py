@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from platewatch.jobs import incremental
-from platewatch.models.catalog import ModelCatalog
-from platewatch.models.datasets import model_matrix
+from platewatch.models.catalog import LinearModel, ModelCatalog, SavedModel
+from platewatch.models.datasets import Scaler, model_matrix
 from platewatch.models.scoring import score
 from platewatch.operators.features import FeatureFit, build_features
+from platewatch.operators.updates import never_updated
 from platewatch.plans import updates_sql
 from platewatch.plans.inputs import EXPORT_DAY, records
 from platewatch.schema import TABLE_SCHEMAS
@@ -25,6 +27,7 @@ from platewatch.sources.tables import read_table, table_path
 from platewatch.streaming import runner
 from platewatch.streaming.jobs import STREAM_JOBS, StreamOptions
 from platewatch.streaming.restaurant_risk import RestaurantRisk
+from platewatch.streaming.scoring import score_updates
 from tests.support import assert_same_rows, make_records, make_table, run_sql, values
 
 
@@ -200,22 +203,64 @@ def test_a_moved_row_refreshes_both_restaurants_and_no_other(spark, tmp_path):
     assert values(table.read(), "refreshed") == [True, True, True, False, False]
 
 
-def test_arrivals_are_scored_from_the_history_known_at_that_moment(
+def test_a_later_pull_never_changes_an_earlier_score(spark, fit_folder):
+    def update(update_id, pulled_on, row_id, day, score):
+        pulled = {"update_id": update_id, "pulled_at": datetime(2026, 1, pulled_on)}
+        return pulled | {"row_id": row_id, "inspection_date": date(2024, 1, day), "score": score}
+
+    stored = make_records(spark, [{"inspection_date": date(2024, 1, 1), "score": 1.0}])
+    updates = [
+        update(1, 5, row_id=7, day=20, score=2.0),
+        update(2, 5, row_id=8, day=10, score=3.0),
+        update(3, 6, row_id=7, day=20, score=4.0),
+        update(3, 6, row_id=7, day=20, score=4.0),
+        update(4, 4, row_id=8, day=10, score=9.0),
+        update(5, 7, row_id=1, day=15, score=5.0),
+        update(6, 7, row_id=9, day=5, score=6.0),
+    ]
+    # The log-odds of this model are the score of the row before.
+    model = LinearModel(0.0, {"prev_score": 1.0}, Scaler({"prev_score": (0.0, 1.0)}))
+    scores = score_updates(
+        never_updated(stored),
+        make_table(spark, "inspection_updates", updates),
+        FeatureFit.load(spark, fit_folder),
+        SavedModel(1, "logistic_regression", "v1", model),
+    ).selectExpr("update_id", "round(ln(probability / (1 - probability)), 6) AS seen")
+    seen = values(scores, "update_id", "seen", by="update_id")
+    assert seen == [(1, 1), (2, 1), (3, 3), (5, 3), (6, 0)]
+
+
+def test_every_effective_update_gets_the_same_score_in_any_batches(
     spark, tiny_dir, fit_folder, tmp_path
 ):
     table = incremental.store_records(records(spark, tiny_dir), str(tmp_path / "records"))
-    inputs = {"records": table.folder, "fit": fit_folder, "models": tiny_dir}
-    landing = Landing(spark, tmp_path, "score", **inputs)
     fit = FeatureFit.load(spark, fit_folder)
     model = ModelCatalog(spark, tiny_dir).newest("boosted_trees")
-    updates = read_table(spark, tiny_dir, "inspection_updates").toArrow()
+    updates = read_table(spark, tiny_dir, "inspection_updates")
+    at_once = score_updates(table.read(), updates, fit, model).toArrow()
+    effective = """SELECT DISTINCT update_id FROM inspection_updates
+        QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY row_id ORDER BY update_id)"""
+    assert_same_rows(at_once.select(["update_id"]), run_sql(tiny_dir, effective))
 
-    expected = {}
-    for delivery in (updates[:70], updates[50:]):
+    inputs = {"records": table.folder, "fit": fit_folder, "models": tiny_dir}
+    landing = Landing(spark, tmp_path, "score", **inputs)
+    landed = updates.sort("update_id").toArrow()
+    for delivery in (landed[:70], landed[50:]):
         scores = landing.deliver(delivery)
         landing.forget_last_commit()
+        last = scores.orderBy(F.desc("update_id")).limit(1)
         everything = model_matrix(build_features(table.read(), fit=fit), keep=["update_id"])
-        current = score(everything.where("update_id IS NOT NULL"), model, ["update_id"])
-        expected = dict(current.select("update_id", "probability").collect()) | expected
-    assert len(expected) == scores.count() > 100
-    assert dict(scores.select("update_id", "probability").collect()) == pytest.approx(expected)
+        rebuilt = score(everything.where(f"update_id = {last.first().update_id}"), model, [])
+        assert_same_rows(last.select(*rebuilt.columns), rebuilt)
+    assert_same_rows(scores, at_once)
+
+
+@pytest.mark.parametrize("files", [1, 5, 30])
+def test_a_replay_in_order_does_not_depend_on_the_stored_files(spark, tmp_path, files):
+    spark.range(300).repartition(files).write.parquet(str(tmp_path / "stored"))
+    arriving, batches = runner.replay_in_order(spark, str(tmp_path / "stored"), "id long", "id"), []
+    writer = arriving.writeStream.foreachBatch(
+        lambda rows, _: batches.append(values(rows, "id", by="id"))
+    )
+    runner.run_stream(spark, writer, str(tmp_path / "checkpoint"))
+    assert len(batches) == 3 and sum(batches, []) == list(range(300))
