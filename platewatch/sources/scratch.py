@@ -4,12 +4,17 @@ Whatever is stored here survives the loss of any executor, unlike a cached DataF
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources.paths import StoragePath
 
+# While `materialize_only` runs, the working folders that are made on its behalf.
+_made_meanwhile: ContextVar[list[StoragePath]] = ContextVar("made_meanwhile")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -29,6 +34,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that all executors can reach, and that lasts until the application ends."""
     folder = StoragePath(spark, f"{_shared_folder(spark)}/platewatch-{uuid4().hex}")
     folder.create_temporary()
+    _made_meanwhile.get([]).append(folder)
     return f"{folder}/{purpose}"
 
 
@@ -45,3 +51,17 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     rows.write.parquet(path, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def materialize_only(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what `build` returns, and free the working tables that it stored on the way."""
+    made = []
+    outer = _made_meanwhile.set(made)
+    try:
+        rows = build()
+    finally:
+        _made_meanwhile.reset(outer)
+    stored = materialize(rows, purpose)
+    for folder in made:
+        folder.remove()
+    return stored

@@ -21,7 +21,7 @@ from platewatch.sources.csv_lines import headers_and_records
 from platewatch.sources.json_records import parse_payloads
 from platewatch.sources.keyed_table import KeyedTable
 from platewatch.sources.paths import MissingInputError, StoragePath
-from platewatch.sources.scratch import materialize
+from platewatch.sources.scratch import materialize, materialize_only
 from platewatch.sources.tables import read_stage, small_table, table_path, write_stage, write_stages
 from tests.support import (
     assert_same_rows,
@@ -234,6 +234,20 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path)
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_only_the_result_of_a_long_computation_stays_stored(spark):
+    given, steps = materialize(spark.range(3), "given"), []
+
+    def build():
+        steps.append(materialize(given.where("id > 0"), "step"))
+        return steps[0]
+
+    def is_stored(rows) -> bool:
+        return StoragePath(spark, rows.inputFiles()[0]).exists()
+
+    result = materialize_only(build, "result")
+    assert result.count() == 2 and is_stored(given) and not is_stored(steps[0])
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
