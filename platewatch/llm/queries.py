@@ -99,18 +99,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     is_response = F.col("record_type") == "response"
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.substring_index("payload_digest", ":", -1)
-    return (
-        read_warc(spark, folder)
-        .where(F.col("record_type").isin("response", "revisit"))
-        .select(
-            F.col("headers")["page-id"].cast("long").alias("page_id"),
-            F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
-            F.when(is_response, let(F.sha1("payload"), _base32))
-            .otherwise(stated_digest)
-            .alias("payload_digest"),
-            "record_type",
-            F.col("headers")["refers-to-page-id"].cast("long").alias("refers_to"),
-        )
+    digest = F.when(is_response, let(F.sha1("payload"), _base32)).otherwise(stated_digest)
+    return read_warc(spark, folder, where=F.col("record_type").isin("response", "revisit")).select(
+        F.col("headers")["page-id"].cast("long").alias("page_id"),
+        F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        F.col("headers")["refers-to-page-id"].cast("long").alias("refers_to"),
     )
 
 

@@ -9,7 +9,8 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,8 +53,10 @@ _PARTITION_BYTES = 128 * 2**20
 _BATCH_BYTES = 4 * 2**20
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """A row per record of an archive, or of the `.warc` and `.warc.gz` files under a folder.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True
+) -> DataFrame:
+    """The records that meet `where`, from an archive or a folder of `.warc` and `.warc.gz` files.
 
     Conditions on `file`, `offset`, `record_type`, `record_id`, `date`, `target_uri`, `refers_to`,
     `payload_digest`, `content_type` and `content_length` are tested on the headers, and the blocks
@@ -61,23 +64,25 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     split into `http_status`, `http_headers` and its `payload`, as it was stored; any other block is
     all payload. Without `payloads` these three are null and no block is decoded.
 
-    A folder without archives gives no rows, and a damaged archive an error that names it. Spark
-    keeps the conditions that it has pushed into a loaded source, so call this once for each query.
+    A folder without archives gives no rows, and a damaged archive an error that names it.
     """
     ship_with_tasks()
     require_input(spark, path, "WARC archive")
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.load(
+    records = spark.read.load(
         StoragePath(spark, path).uri(),
         format=WarcDataSource.name(),
         payloads=payloads,
         minPartitions=spark.sparkContext.defaultParallelism,
     )
+    # Spark 4.1 applies the conditions last pushed into a loaded Python source to every query on it.
+    # `inline` keeps later filters from being pushed, so that the result can be used more than once.
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 class WarcDataSource(datasource.DataSource):
-    """The format `warc`, with the options `payloads` and `minPartitions`."""
+    """The format `warc`, with the options `payloads` and `minPartitions`; see `read_warc`."""
 
     @classmethod
     def name(cls) -> str:

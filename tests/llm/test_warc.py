@@ -69,6 +69,7 @@ def test_archives_are_plain_gzip_and_only_the_listed_ones_count(spark, tmp_path)
 
     (folder / "left-by-a-lost-task.warc.gz").write_bytes(gzip.compress(response))
     records = read_warc(spark, str(folder))
+    assert records.where("record_type = 'revisit'").count() == 1
     assert values(records, "record_type", "payload", by="record_type") == [
         ("response", b"hi"),
         ("revisit", b""),
@@ -95,7 +96,7 @@ def test_conditions_on_headers_are_pushed_down_and_follow_sql(spark, tmp_path):
         "target_uri NOT LIKE 'http://a.%' AND file LIKE '%.gz'",
         "NOT target_uri <=> 'http://b.example/' AND content_type IS NULL",
     ):
-        pushed = read_warc(spark, str(tmp_path)).where(condition).select("file", "offset")
+        pushed = read_warc(spark, str(tmp_path), condition).select("file", "offset")
         assert "Filter (" not in physical_plan(pushed)
         assert_rows(pushed, everything.where(condition).select("file", "offset").collect())
 
@@ -106,7 +107,7 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     unwanted[-2000:-8] = b"\xff" * 1992
     archive = tmp_path / "one.warc.gz"
     archive.write_bytes(unwanted + pack_record({"WARC-Type": "metadata"}, b"fine"))
-    wanted = read_warc(spark, str(archive)).where("record_type = 'metadata'")
+    wanted = read_warc(spark, str(archive), "record_type = 'metadata'")
     assert_rows(wanted.select("offset", "payload"), [(len(unwanted), b"fine")])
     assert_rows(read_warc(spark, str(archive), payloads=False).select("payload"), [[None]] * 2)
     with pytest.raises(PythonException, match="one.warc.gz is damaged"):
