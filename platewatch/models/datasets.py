@@ -63,17 +63,18 @@ def model_matrix(
     )
 
 
-def log_splits(matrix: DataFrame) -> DataFrame:
-    """Log the size and balance of each split, and return the matrix."""
-    splits = matrix.groupBy("data_split").agg(F.count("*"), F.avg(LABEL))
+def log_splits(rows: DataFrame) -> None:
+    """Log the size and balance of each split."""
+    splits = rows.groupBy("data_split").agg(F.count("*"), F.avg(LABEL))
     for split, total, failed in splits.collect():
         log.info("Split %s: %d rows, %.1f%% failed", split, total, 100 * failed)
-    return matrix
 
 
 def store_matrix(matrix: DataFrame) -> DataFrame:
     """Compute the matrix once, with a folder per split, for passes that each need one of them."""
-    return log_splits(materialize(matrix, "matrix", partition_by="data_split"))
+    stored = materialize(matrix, "matrix", partition_by="data_split")
+    log_splits(stored)
+    return stored
 
 
 def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:

@@ -18,7 +18,8 @@ def prepare_model_data(
     spark: SparkSession, data_dir: str, test_year: int = presets.FIRST_TEST_YEAR
 ) -> DataFrame:
     """The gap-free matrix of model features, split by year. Logs the size of each split."""
-    return datasets.log_splits(matrix(spark, data_dir, test_year))
+    datasets.log_splits(add_split(labelled(spark, data_dir), test_year))
+    return matrix(spark, data_dir, test_year)
 
 
 def prepare_holdout_data(

@@ -38,7 +38,8 @@ def headers_and_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         ),
         "lines",
     )
-    pieces = materialize(_pieces(numbered.drop("value")).select("id", "record_no"), "pieces")
+    narrow = numbered.drop("value").withColumn("file", F.xxhash64("file"))
+    pieces = materialize(_pieces(narrow).select("id", "record_no"), "pieces")
     texts = lookup_join(numbered, pieces, "id", spread_by="id")
 
     def joined(condition: str) -> DataFrame:

@@ -37,7 +37,7 @@ class Landing:
     def __init__(self, spark, folder: Path, name: str, **inputs):
         self.spark, self.job, self.folder = spark, STREAM_JOBS[name], folder / "landing"
         self.options = StreamOptions(str(folder / "output"), str(folder / "checkpoint"), **inputs)
-        self.folder.mkdir()
+        self.folder.mkdir(parents=True)
 
     def deliver(self, rows: pa.Table):
         pq.write_table(rows, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
@@ -77,20 +77,22 @@ def fit_folder(spark, tiny_dir, tmp_path_factory) -> str:
     ids=lambda value: value if value in STREAM_JOBS else "",
 )
 def test_arrival_order_restarts_and_repeated_batches_change_nothing(
-    spark, tiny_dir, fit_folder, tmp_path, name, statement
+    with_siblings, tiny_dir, fit_folder, tmp_path, name, statement
 ):
-    landing = Landing(spark, tmp_path, name, as_of=EXPORT_DAY, fit=fit_folder)
-    if name == "upsert":
-        incremental.store_records(records(spark, tiny_dir), landing.options.output)
-    rows = pq.read_table(table_path(tiny_dir, landing.job.source))
-    shuffled = rows.take(np.random.default_rng(8).permutation(len(rows)))
-    half = len(rows) // 2
-    delivered_again = 0 if landing.job.source == "inspections" else 20
-
-    landing.deliver(shuffled[:half])
-    landing.forget_last_commit()
-    result = landing.deliver(shuffled[half - delivered_again :])
-    expected = run_sql(tiny_dir, statement)
+    def deliver_in_disorder(spark, name, **_):
+        landing = Landing(spark, tmp_path / name, name, as_of=EXPORT_DAY, fit=fit_folder)
+        if name == "upsert":
+            incremental.store_records(records(spark, tiny_dir), landing.options.output)
+        rows = pq.read_table(table_path(tiny_dir, landing.job.source))
+        shuffled = rows.take(np.random.default_rng(8).permutation(len(rows)))
+        half = len(rows) // 2
+        delivered_again = 0 if landing.job.source == "inspections" else 20
+
+        landing.deliver(shuffled[:half])
+        landing.forget_last_commit()
+        return landing.deliver(shuffled[half - delivered_again :])
+
+    result, expected = with_siblings(deliver_in_disorder), run_sql(tiny_dir, statement)
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
