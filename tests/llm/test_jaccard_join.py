@@ -83,10 +83,12 @@ def test_components_match_comparing_all_pairs(spark, tmp_path, data_dir):
     ],
     ids=["only pairs", "crowds in many tiles, without broadcasts"],
 )
-def test_no_link_is_lost_by_either_route(spark, settings):
-    docs = families()
-    with configured(spark, settings):
-        assert_rows(near_duplicate_groups(documents(spark, docs)), brute_force(docs, 5, 80))
+def test_no_link_is_lost_by_either_route(with_siblings, settings):
+    def group(spark, settings):
+        with configured(spark, settings):
+            return near_duplicate_groups(documents(spark, families()))
+
+    assert_rows(with_siblings(group), brute_force(families(), 5, 80))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
