@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from platewatch.llm import queries
+from platewatch.llm import decontamination, queries
 from platewatch.llm.decontamination import BLOCK_WINDOWS, drop_contaminated, find_contamination
 from tests.llm.corpus import (
     Doc,
@@ -81,6 +81,14 @@ def test_hits_match_trying_every_window(spark, tmp_path, data_dir, block_windows
         assert_rows(queries.decontamination(spark, folder), brute_force(docs, items))
 
 
+def test_a_window_is_looked_up_by_its_shingle_that_is_rarest_in_the_corpus(spark):
+    docs = documents(spark, [Doc(1, "a b c d e"), Doc(2, "a b c x c d e")])
+    benchmark = spark.createDataFrame(benchmark_table([(1, "a b c d e")]))
+    windows = decontamination._windows(benchmark, 13)
+    prefixes = decontamination._prefixes(decontamination._document_shingles(docs, [3]), windows)
+    assert values(prefixes, "offset", by="item_id") == [1]
+
+
 def test_documents_go_from_five_percent_on(spark):
     docs = documents(spark, [*PLANTED, Doc(7009, None), Doc(None, "zulu"), Doc(None, "clean")])
     kept = drop_contaminated(docs, spark.createDataFrame(benchmark_table(ITEMS)))

@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from platewatch.llm import queries
+from platewatch.llm import jaccard_join, queries
 from platewatch.llm.components import connected_components
 from platewatch.llm.crowds import TILE_MEMBERS, link_crowds
 from platewatch.llm.jaccard_join import PAIRED_HOLDERS, drop_near_duplicates, near_duplicate_groups
@@ -91,6 +91,23 @@ def test_no_link_is_lost_by_either_route(with_siblings, settings):
     assert_rows(with_siblings(group), brute_force(families(), 5, 80))
 
 
+def test_a_prefix_grows_only_as_far_as_that_saves_verifying(spark):
+    # At 90%, sets of 20 must share one of their first 3 shingles, or two of their first 4.
+    prefixes = [
+        [1, 10, 11, 12],
+        [1, 20, 21, 22],
+        *([6, 100 + n, 200 + n, 7] for n in range(2)),
+        *([1000 + n, 2000 + n, 3000 + n, 7] for n in range(100)),
+    ]
+    rows = [(node, 20, prefix) for node, prefix in enumerate(prefixes)]
+    nodes = small_table(spark, rows, "node long, size long, prefix array<long>")
+    postings = jaccard_join._shared_postings(nodes, 90)
+    chosen = dict(postings.select("node", "matches").collect())
+    assert (chosen[0], chosen[2]) == (2, 1) and 4 not in chosen
+    candidates = jaccard_join._candidate_pairs(postings, 90)
+    assert_rows(candidates, [(3, 2)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second = prose(100, "first"), prose(100, "second")
     staying = [Doc(1, first), Doc(None, second), Doc(5, None), Doc(5, None), Doc(1, "other text")]
