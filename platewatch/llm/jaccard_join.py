@@ -19,7 +19,7 @@ from platewatch.llm.documents import doc_key, filter_by_keys, join_narrow
 from platewatch.llm.shingles import shingle_prefixes, shingle_sets
 from platewatch.operators.joins import lookup_join, salted_join
 from platewatch.session import Setting
-from platewatch.sources.scratch import materialize
+from platewatch.sources.scratch import materialize, materialize_only
 
 # A shingle in more prefixes than this is crowded, and is not joined into pairs.
 PAIRED_HOLDERS = Setting("spark.platewatch.llm.pairedHolders", 16)
@@ -40,7 +40,8 @@ def near_duplicate_groups(
     ids are documents of their own, and `component_id` is null only if no member has an id. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    return _grouped(docs, shingle_words, min_percent).selectExpr(
+    groups = materialize_only(lambda: _grouped(docs, shingle_words, min_percent), "groups")
+    return groups.selectExpr(
         "doc_key.doc_id",
         "size AS n_shingles",
         "coalesce(leader.doc_key.doc_id, doc_key.doc_id) AS component_id",
@@ -55,11 +56,10 @@ def drop_near_duplicates(
 
     Null ids come last, and equal ids are ordered by a hash of the text.
     """
-    followers = _grouped(docs, shingle_words, min_percent).where("node != leader.node")
-    followers = followers.selectExpr("doc_key", "doc_key = leader.doc_key AS repeats_leader")
-    followers = materialize(followers, "followers")
+    groups = materialize_only(lambda: _grouped(docs, shingle_words, min_percent), "groups")
+    followers = groups.where("node != leader.node")
     kept = filter_by_keys(docs, followers, "left_anti")
-    twins = followers.where("repeats_leader")
+    twins = followers.where("doc_key = leader.doc_key")
     if twins.isEmpty():
         return kept
     # A key cannot tell a leader from its repeated rows, so they all went and one has to come back.
