@@ -5,6 +5,8 @@ but the last return those documents' own columns. Null, empty and repeated rows
 operator's docstring says; the first stage rejects texts without words.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from platewatch.llm.quality_rules import drop_low_quality
 from platewatch.llm.queries import TOKENIZER, read_corpus_table
 from platewatch.llm.secrets import redact_secrets
 from platewatch.llm.tokens import tokenizer_file
-from platewatch.sources.scratch import materialize
+from platewatch.sources.scratch import materialize_only
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, storing each result as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_only(partial(stage, spark, docs, sf_dir), name)
     return docs
