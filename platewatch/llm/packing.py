@@ -10,13 +10,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.llm.batches import binary_array, binary_values, bounded, ranges
 from platewatch.llm.bin_slack import fillings
 from platewatch.llm.tokens import TokenEncoder
-from platewatch.operators.ordered import Position, scan
 from platewatch.shipping import broadcast, ship_with_tasks
 from platewatch.sources.scratch import materialize
 from platewatch.sources.tables import small_table
@@ -24,6 +23,8 @@ from platewatch.sources.tables import small_table
 _PIECES = "doc_id long, text_hash long, start long, length long, doc_tokens long, ids binary"
 # Pieces of a `length` from number `first` up to `end` lie `abreast` at a time, `stride` ids apart.
 _SLOTS = "slot_length long, first long, end long, origin long, abreast long, stride long"
+_FEWEST_BUCKETS = 256
+_BUCKET_TOKENS = 2**24
 
 
 def pack_documents(
@@ -45,7 +46,7 @@ def pack_documents(
     pieces = materialize(_pieces(docs, encoder, end_id, capacity, dtype), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = small_table(docs.sparkSession, _plan(histogram, capacity, max_slack), _SLOTS)
-    numbered = scan(pieces, ["length"], ["doc_id", "text_hash", "start"], {"number": Position()})
+    numbered = _numbered(pieces, sum(length * count for length, count in histogram.items()))
     in_slot = F.expr("length = slot_length AND number >= first AND number < end")
     id_bytes = np.dtype(dtype).itemsize
     return (
@@ -120,6 +121,17 @@ def _pieces(
     return keyed.mapInArrow(cut, _PIECES)
 
 
+def _numbered(pieces: DataFrame, tokens: int) -> DataFrame:
+    """Give the pieces of each length a `number` from 0, through buckets that spread common ones."""
+    identity, group = ("doc_id", "text_hash", "start"), ["length", "bucket"]
+    buckets = max(_FEWEST_BUCKETS, tokens // _BUCKET_TOKENS)
+    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)))
+    earlier = "sum(count) OVER (PARTITION BY length ORDER BY bucket) - count AS earlier"
+    before = dealt.groupBy(*group).count().selectExpr(*group, earlier)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*identity))
+    return dealt.join(before, group).withColumn("number", F.col("earlier") + place - 1)
+
+
 def _plan(histogram: Mapping[int, int], capacity: int, max_slack: float) -> list[tuple[int, ...]]:
     """The rows of `_SLOTS`, a few per length. An `origin` counts ids through all sequences."""
     slots, placed, loose, origin = [], Counter(), Counter(), 0
