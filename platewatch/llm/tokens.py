@@ -1,6 +1,7 @@
 """Token ids for batches of texts, from a file of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from platewatch.llm.batches import Words, list_array
 
-_PROBE = " One,  two\tthree's\n\n45 6 (é) ... été\r\n- x "
+_PROBE = " One,  two\tthree's\n\n45 6 (é) ... été\r\n- x McDuff. "
 _WORDS_AT_ONCE = 200
 
 
@@ -24,10 +25,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TokenEncoder:
     """A tokenizer that remembers the ids of the words it has met most recently.
 
-    Most words of a corpus recur, so this saves most of the work. It applies to tokenizers that drop
-    white space, which is tried on a probe text; any other encodes each text whole. Broadcast the
-    encoder: a Python worker then keeps one copy, and its memory, from task to task, and only the
-    machine that submits the job needs the file.
+    Most words of a corpus recur, so this saves most of the work. A probe text shows whether the
+    tokenizer drops white space; if not, each text is encoded whole. It also shows whether `Word,`
+    gives the same ids as `word ,`, in which case all such forms share one entry.
+
+    Broadcast the encoder: a Python worker then keeps one copy, and its memory, from task to task,
+    and only the machine that submits the job needs the file.
     """
 
     def __init__(self, path: str, remembered_words: int = 2_000_000):
@@ -42,13 +45,11 @@ class TokenEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with `end_id` after each text, and the texts' bounds. A null text is empty."""
         if self._ignores_spacing:
-            words = Words(texts)
-            by_word = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
-            ids, bounds = by_word.values, by_word.offsets.to_numpy()[words.bounds]
+            by_text = _word_by_word(texts, self._ids_of_spellings)
         else:
             by_text = self._tokenize_texts(texts.fill_null(""))
-            ids, bounds = by_text.values, by_text.offsets.to_numpy()
-        return np.insert(ids.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
+        ids, bounds = by_text.values.to_numpy(), by_text.offsets.to_numpy()
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -64,6 +65,11 @@ class TokenEncoder:
         whole, *by_word = self._tokenize_texts(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         return whole == list(chain.from_iterable(by_word))
 
+    @cached_property
+    def _ignores_sentence_form(self) -> bool:
+        words = pa.array(_PROBE.split())
+        return self._tokenize_texts(words) == self._tokenize_texts(_plain_forms(words))
+
     def _tokenize_texts(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode
         encodings = (encode(text.as_py(), add_special_tokens=False) for text in texts)
@@ -80,6 +86,11 @@ class TokenEncoder:
             ids += encoding.ids
         return list_array(np.array(ids, np.uint32), np.concatenate(bounds))
 
+    def _ids_of_spellings(self, distinct: pa.Array) -> pa.ListArray:
+        if self._ignores_sentence_form:
+            return _word_by_word(_plain_forms(distinct), self._ids_of)
+        return self._ids_of(distinct)
+
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. The hash table is built on the batch's words, which are fewer."""
         if len(self._words) > self._capacity:
@@ -98,3 +109,20 @@ class TokenEncoder:
         self._last_used = np.pad(self._last_used, (0, len(new)))
         self._last_used[entries] = self._calls
         return self._ids.take(entries)
+
+
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, given those of distinct words."""
+    words = Words(texts)
+    by_word = ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
+    return list_array(by_word.values, by_word.offsets.to_numpy()[words.bounds])
+
+
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Set off a final full stop or comma after A to Z, and lower-case those in words of letters."""
+    stem, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    follows_letter = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stem, -1))
+    has_mark = pc.and_(pc.is_in(last, pa.array(".,")), follows_letter)
+    stem, mark = pc.if_else(has_mark, stem, words), pc.if_else(has_mark, last, None)
+    stem = pc.if_else(pc.utf8_is_alpha(stem), pc.ascii_lower(stem), stem)
+    return pc.binary_join_element_wise(stem, mark, " ", null_handling="skip")
