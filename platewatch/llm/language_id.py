@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.llm.batches import bounded, list_array, run_bounds
@@ -25,7 +25,7 @@ _RUN_WORDS = range(3, 30)
 _RUNS_PER_DOCUMENT = 4
 _RUNS_PER_CHAIN = 8
 _RUNS_PER_STEP = 128
-_LEXICON_WORDS = 1000
+_LOTS = 50
 _LEARNING_RATE = 0.3
 _SHARDS = 4
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
@@ -124,23 +124,22 @@ def _draw_runs(labelled: DataFrame, sizes: dict[str, int], runs_per_language: in
         .withColumn("words", F.slice("words", (start + 1).cast("int"), length.cast("int")))
         .distinct()
     )
-    return _first_of_each_label(runs, runs_per_language, F.col("draw"))
+    # Each of several lots keeps its part of the bound, so that no task gets a whole language.
+    lots = min(_LOTS, runs_per_language)
+    in_lot = Window.partitionBy("label", F.pmod(F.xxhash64("draw"), F.lit(lots))).orderBy("draw")
+    placed = runs.withColumn("place", F.row_number().over(in_lot))
+    return placed.where(F.col("place") <= runs_per_language // lots).drop("place")
 
 
 def _lexicons(runs: DataFrame, languages: int) -> list[pa.Array]:
+    """The frequent words of each language's runs, which are at most a third of the sample."""
     counts = runs.select("label", F.explode("words").alias("word")).groupBy("label", "word").count()
     # A word seen once or twice would tell training far more than it tells about unseen text.
-    frequent = counts.where(F.col("count") > 2)
-    top = _first_of_each_label(frequent, _LEXICON_WORDS, F.desc("count"), F.col("word")).toArrow()
-    words = (top["word"].filter(pc.equal(top["label"], label)) for label in range(languages))
+    frequent = counts.where(F.col("count") > 2).toArrow()
+    words = (frequent["word"].filter(pc.equal(frequent["label"], n)) for n in range(languages))
     return [pc.unique(normalized(each.combine_chunks())) for each in words]
 
 
-def _first_of_each_label(rows: DataFrame, count: int, *order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def _fit_weights(runs: pa.Table, lexicons: list[pa.Array], steps: int) -> np.ndarray:
     weights = np.zeros((len(lexicons), weight_count(len(lexicons))), np.float32)
     squares = np.ones_like(weights)
