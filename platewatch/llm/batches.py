@@ -7,19 +7,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from platewatch.shipping import ship_with_tasks
 
 _BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Any odd number with well-mixed bits serves as the base of a rolling hash modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship this package with tasks, and keep Arrow batches small unless the session says otherwise.
+
+    Spark's default suits short rows. With texts, both the JVM and Python would hold tens of
+    megabytes per batch, several times over.
+    """
+    ship_with_tasks()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches to a few megabytes of text, or one longer text, to bound a task's memory."""
     for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        for start, end in pairwise(run_bounds(sizes // _BATCH_BYTES)):
+        starts = offsets(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+        for start, end in pairwise(run_bounds(starts // _BATCH_BYTES)):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def offsets(counts: np.ndarray | list[int]) -> np.ndarray:

@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.llm.batches import bounded, list_array, run_bounds
+from platewatch.llm.batches import bounded, list_array, prepare_tasks, run_bounds
 from platewatch.llm.chain_crf import Chains, normalized, weight_count
 from platewatch.llm.expressions import WORD, find_all
-from platewatch.shipping import broadcast, ship_with_tasks
+from platewatch.shipping import broadcast
 from platewatch.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -54,7 +54,7 @@ def train_language_model(
     their weights are averaged. Rows without a language or a letter are passed over; if none is
     left, the model knows no language. More than `max_languages` different labels are an error.
     """
-    ship_with_tasks()
+    prepare_tasks(docs.sparkSession)
     has_letter = F.col("text").rlike(r"\p{L}")
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & has_letter)
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
@@ -97,7 +97,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0 and no spans, as is any text if the
     model knows no language. Null and repeated ids are passed on, and other columns are ignored.
     """
-    ship_with_tasks()
+    prepare_tasks(docs.sparkSession)
     shared = broadcast(docs.sparkSession, model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.llm.batches import binary_array, binary_values, bounded, ranges
+from platewatch.llm.batches import binary_array, binary_values, bounded, prepare_tasks, ranges
 from platewatch.llm.bin_slack import fillings
 from platewatch.llm.tokens import TokenEncoder
-from platewatch.shipping import broadcast, ship_with_tasks
+from platewatch.shipping import broadcast
 from platewatch.sources.scratch import materialize
 from platewatch.sources.tables import small_table
 
@@ -40,7 +40,7 @@ def pack_documents(
     A null or empty text is the end id alone. Rows with null or repeated ids are all packed. Other
     columns are ignored, and an empty table gives no pieces. Partitioning never changes the result.
     """
-    ship_with_tasks()
+    prepare_tasks(docs.sparkSession)
     encoder = TokenEncoder(tokenizer)
     dtype = "<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4"
     pieces = materialize(_pieces(docs, encoder, end_id, capacity, dtype), "pieces")

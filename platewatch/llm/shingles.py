@@ -16,8 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewatch.llm.batches import RollingHash, Words, bounded, list_array, offsets, ranges
-from platewatch.shipping import broadcast, ship_with_tasks
+from platewatch.llm.batches import (
+    RollingHash,
+    Words,
+    bounded,
+    list_array,
+    offsets,
+    prepare_tasks,
+    ranges,
+)
+from platewatch.shipping import broadcast
 
 _SHINGLE_BITS, _WORD_BITS = 22, 20
 _SLICE_COUNTERS = 2**16
@@ -47,7 +55,7 @@ class _Shingles:
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     """Replace `text` by `shingles`, the 64-bit hashes of its distinct shingles."""
-    ship_with_tasks()
+    prepare_tasks(texts.sparkSession)
 
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -64,7 +72,7 @@ def shingle_prefixes(texts: DataFrame, width: int, percent: int, extra: int) ->
 
     The prefix is the rarest `percent` of the set, rounded down, and `extra` more, in order.
     """
-    ship_with_tasks()
+    prepare_tasks(texts.sparkSession)
     levels = broadcast(texts.sparkSession, _frequency_levels(texts, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

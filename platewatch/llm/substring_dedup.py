@@ -29,11 +29,11 @@ from platewatch.llm.batches import (
     binary_values,
     list_array,
     offsets,
+    prepare_tasks,
     ranges,
     run_bounds,
 )
 from platewatch.session import Setting, partitions_for
-from platewatch.shipping import ship_with_tasks
 
 # The bytes of text that a task holds at once.
 CHUNK_BYTES = Setting("spark.platewatch.llm.chunkBytes", 6 * 2**20)
@@ -60,8 +60,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A null or empty text has no words. Ids may be null or repeated: every row is an occurrence, so
     repeated rows remove each other. Other columns are ignored; an empty table gives no rows.
     """
-    ship_with_tasks()
     spark = docs.sparkSession
+    prepare_tasks(spark)
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     size = docs.agg(F.sum(row_bytes)).first()[0] or 1
     tasks = partitions_for(spark, size, fewest_rows=2**18, most_rows=2**27)

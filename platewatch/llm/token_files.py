@@ -23,13 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.llm.batches import binary_array, bounded, offsets
+from platewatch.llm.batches import binary_array, bounded, offsets, prepare_tasks
 from platewatch.llm.files import locate, new_folder
 from platewatch.llm.simple8b import Coded, decode, encode
 from platewatch.llm.tokens import TokenEncoder
 from platewatch.operators.ordered import Earlier, scan
 from platewatch.session import partitions_for
-from platewatch.shipping import broadcast, ship_with_tasks
+from platewatch.shipping import broadcast
 from platewatch.sources.paths import StoragePath, require_input
 from platewatch.sources.scratch import materialize
 
@@ -55,8 +55,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     an empty index. A task renames its file only when it is whole, and a repeated task writes the
     same bytes, so a lost executor does no harm.
     """
-    ship_with_tasks()
     spark = docs.sparkSession
+    prepare_tasks(spark)
     encoder = broadcast(spark, TokenEncoder(tokenizer))
     uri = new_folder(spark, folder)
 
@@ -99,7 +99,7 @@ def read_token_files(
     `ids` holds little-endian unsigned 32-bit integers. With `between`, only the documents with ids
     in that closed range are returned, and only their frames and blocks are read and decoded.
     """
-    ship_with_tasks()
+    prepare_tasks(spark)
     require_input(spark, f"{folder}/index/_SUCCESS", "finished token index")
     uri = StoragePath(spark, folder).uri()
     index = spark.read.parquet(f"{folder}/index")

@@ -14,12 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.llm.batches import bounded
+from platewatch.llm.batches import bounded, prepare_tasks
 from platewatch.llm.files import locate, new_folder
 from platewatch.llm.warc_records import pack_record
 from platewatch.llm.warc_source import MANIFEST
 from platewatch.operators.joins import lookup_join
-from platewatch.shipping import ship_with_tasks
 from platewatch.sources.paths import StoragePath
 from platewatch.sources.scratch import materialize
 
@@ -46,7 +45,7 @@ def write_warc(
     equal in all three columns give equal records. Other columns are ignored, and an empty table
     gives an empty list.
     """
-    ship_with_tasks()
+    prepare_tasks(pages.sparkSession)
     uri = new_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
