@@ -1,20 +1,19 @@
 """Reject documents that break fixed rules, or are unlike the others of their language and source.
 
-Only SQL functions are used. Texts are measured once and never shuffled; the fit then reads six
-numbers per document.
+Only SQL functions are used. Texts are measured once; the fit then reads six numbers per document.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.sql import quoted
+from platewatch.llm.documents import doc_key, filter_by_keys
 from platewatch.llm.expressions import let, text_or_empty
 from platewatch.llm.robust_covariance import chi_square_quantile, fit_mcd, with_distances
 from platewatch.llm.text_statistics import text_counts, text_shape
 from platewatch.operators.joins import lookup_join
-from platewatch.sources.scratch import materialize
+from platewatch.sources.scratch import materialize, materialize_only
 
 # The least standard deviation of each ratio of `text_shape`. Most prose has no symbol or repeated
 # line at all, and without these a single one would put a document infinitely far out.
@@ -57,26 +56,27 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     null language or source is one like any other. Copies count once in the fit and get the same
     verdict, whatever their ids. An empty table gives an empty result.
     """
-    return _verdicts(docs, F.col("doc_id"), rules).select(
-        F.col("carried").alias("doc_id"),
-        "counts.*",
-        "base_failed",
-        F.sqrt("distance").alias("distance"),
-        "kept",
+    return _verdicts(docs, rules).select(
+        "doc_key.doc_id", "counts.*", "base_failed", F.sqrt("distance").alias("distance"), "kept"
     )
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
-    row = F.struct(*map(quoted, docs.columns))
-    return _verdicts(docs, row, rules).where("kept").select("carried.*")
+    """The rows of `docs`, with all their columns, that `judge_quality` keeps.
+
+    Rows with the same id and text are one document, which goes if any of its cohorts rejects it.
+    """
+
+    def rejected() -> DataFrame:
+        return _verdicts(docs, rules).where("NOT kept").select("doc_key")
+
+    return filter_by_keys(docs, materialize_only(rejected, "rejected"), "left_anti")
 
 
-def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     counted = docs.select(
-        carried.alias("carried"),
+        doc_key().alias("doc_key"),
         F.struct("lang", "source").alias("origin"),
-        F.xxhash64("doc_id").alias("spread"),
         let(text_or_empty(), text_counts).alias("counts"),
     )
     counts = F.col("counts")
@@ -92,7 +92,7 @@ def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFram
     grouped = _with_cohorts(measured, rules.min_cohort)
     estimates = fit_mcd(grouped.where("NOT base_failed"), [*LEAST_SPREAD.values()], rules.support)
     cutoff = chi_square_quantile(1 - rules.outlier_chance, len(LEAST_SPREAD))
-    return with_distances(grouped, estimates, len(LEAST_SPREAD), "spread").withColumn(
+    return with_distances(grouped, estimates, len(LEAST_SPREAD), "doc_key").withColumn(
         "kept", F.coalesce(F.col("distance") <= cutoff, F.lit(False))
     )
 
@@ -106,4 +106,4 @@ def _with_cohorts(measured: DataFrame, min_cohort: int) -> DataFrame:
         F.when(is_large, F.col("origin.source")).alias("source"),
         (~is_large).alias("pooled"),
     )
-    return lookup_join(measured, large, "origin", spread_by="spread").withColumn("cohort", cohort)
+    return lookup_join(measured, large, "origin", spread_by="doc_key").withColumn("cohort", cohort)
