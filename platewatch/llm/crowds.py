@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.llm.documents import join_narrow
 from platewatch.operators.joins import lookup_join
 from platewatch.session import Setting, partitions_for
 from platewatch.shipping import ship_with_tasks
@@ -86,7 +87,7 @@ def _link_cells(placed: DataFrame, sets: DataFrame, min_percent: int) -> DataFra
     shingles = placed.agg(F.sum("size")).first()[0] or 0
     tasks = partitions_for(placed.sparkSession, shingles, fewest_rows=10**5, most_rows=10**7)
     linked = (
-        placed.join(sets, "node")
+        join_narrow(sets, placed, "node", "inner")
         .repartition(tasks, "hub", "cell")
         .groupBy("hub", "cell")
         .applyInArrow(link, "hub long, tiles long, node long, size long, root long")

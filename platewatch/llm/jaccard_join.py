@@ -145,7 +145,7 @@ def _links(
 
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     verified = (
-        pairs.join(sets, "node")
+        join_narrow(sets, pairs, "node", "inner")
         .join(sets.toDF("other", "other_shingles"), "other")
         .where(overlap >= _least_overlap(F.size("shingles"), F.size("other_shingles"), percent))
     )
