@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewatch.llm.batches import (
@@ -119,17 +118,17 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for part in batch["counts"].to_pylist():
                 total += np.frombuffer(pa.decompress(part, 4 * _SLICE_COUNTERS, "zstd"), np.uint32)
-        summed = total.astype("f4").tobytes()
-        yield pa.record_batch({"slice": batch["slice"][:1], "counts": [summed]})
-
-    schema = "slice long, counts binary"
-    partial = texts.select(F.col("text")).mapInArrow(count, schema)
-    counts = np.zeros((_SLICES, _SLICE_COUNTERS), np.float32)
-    for row in partial.groupBy("slice").applyInArrow(add_up, schema).collect():
-        counts[row["slice"]] = np.frombuffer(row["counts"], "f4")
-    of_shingles = counts.ravel()[: 2**_SHINGLE_BITS]
-    of_shingles[:] = np.maximum(of_shingles - np.median(of_shingles), 0)
-    return np.minimum(5 * np.log2(1 + counts.ravel()), 255).astype(np.uint8)
+        number, counts = batch["slice"][0].as_py(), total.astype(float)
+        if number * _SLICE_COUNTERS < 2**_SHINGLE_BITS:
+            counts = np.maximum(counts - np.median(counts), 0)
+        levels = np.minimum(5 * np.log2(1 + counts), 255).astype(np.uint8)
+        yield pa.record_batch({"slice": [number], "levels": [levels.tobytes()]})
+
+    partial = texts.select("text").mapInArrow(count, "slice long, counts binary")
+    table = np.zeros((_SLICES, _SLICE_COUNTERS), np.uint8)
+    for row in partial.groupBy("slice").applyInArrow(add_up, "slice long, levels binary").collect():
+        table[row["slice"]] = np.frombuffer(row["levels"], np.uint8)
+    return table.ravel()
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
