@@ -1,19 +1,24 @@
 """Score documents' quality from their own text and from the company that they keep.
 
-A logistic regression on text statistics gives each document's own evidence. Its odds assume the
-corpus's rate of good documents; `site_priors` replaces that by the rate of its host and path.
+A logistic regression on text statistics and cue words gives each document's own evidence. Its odds
+assume the corpus's rate; `site_priors` replaces that by the rate of the document's host and path.
 """
 
-from math import log
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.llm.cue_words import find_cue_words, with_cues
+from platewatch.llm.documents import join_narrow
 from platewatch.llm.expressions import let, text_or_empty
 from platewatch.llm.site_priors import with_site_rates
 from platewatch.llm.text_statistics import text_counts, text_shape
+from platewatch.models.fitting import fit_for_scoring
+from platewatch.operators.joins import lookup_join
 from platewatch.session import partitions_for
 from platewatch.sources.scratch import materialize
 
@@ -27,71 +32,102 @@ def score_quality(
     labels: DataFrame,
     host: Column,
     path: Column,
+    flaws: Sequence[str] = (),
     training_rows: int = 100_000,
+    cue_words: int = 500,
 ) -> DataFrame:
     """Give each row's `doc_id`, `text_score`, `host_rate`, `path_rate`, `score` and `kept`.
 
     `labels` has a `quality` of 0 or 1 for some values of `doc_id`. The classifier is fitted on a
-    hashed sample of about `training_rows` of them at most, and gives `text_score`. The rates come
-    from all other documents of the site, by their label if they have one. `score` is the posterior
-    chance of being good, and a document is `kept` if that is at least a half. For web pages, take
-    `host` and `path` from `site_priors.url_levels`.
-
-    A null or wordless text scores 0. Null hosts and paths are sites like any other. Null labels,
-    and labels of an id that disagree, are ignored; rows with one id share its label. Without labels
-    of both kinds all texts are alike to the classifier. Other columns are ignored, and an empty
-    table gives an empty result.
+    hashed sample of about `training_rows` of them at most, from which it also picks up to
+    `cue_words` words per label, and gives `text_score`. The rates come from all other documents of
+    the site, by their label if they have one. `score` is the posterior chance of being good. For
+    web pages, take `host` and `path` from `site_priors.url_levels`.
+
+    `flaws` names further labels, such as `toxic`, whose 1 rules out even a well-written text. Each
+    is judged in the same way, and adds its posterior `<flaw>_score` and a boolean `<flaw>`, true
+    above a half. A document is `kept` if its `score` is at least a half and it has no flaw.
+
+    A null or wordless text scores 0 and has no flaw. Null hosts and paths are sites like any other.
+    Null labels, and labels of an id that disagree, are ignored; rows with one id share its label.
+    Without labels of both kinds all texts are alike to the classifier, and a flaw that no label
+    shows is never found. Other columns are ignored, and an empty table gives an empty result.
     """
-    counted = docs.select(
-        "doc_id",
-        F.struct(host.alias("host"), path.alias("path")).alias("site"),
-        let(text_or_empty(), text_counts).alias("counts"),
-    )
-    agreed = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
-    measured = materialize(counted.join(agreed, "doc_id", "left"), "counts")
-
-    features = _features(F.col("counts"))
-    intercept, weights = _fit(measured.where("label IS NOT NULL"), features, training_rows)
-    log_odds = sum((weight * x for weight, x in zip(weights, features)), F.lit(intercept))
-    text_score = F.when(F.col("counts.n_words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
-    scored = measured.select("doc_id", "site", "label", text_score.alias("text_score"))
-    evidence = F.coalesce("label", "text_score")
-    rated, hierarchy = with_site_rates(scored.withColumn("evidence", evidence))
+    site = F.struct(host.alias("host"), path.alias("path")).alias("site")
+    agreed = materialize(_agreed(labels, ["quality", *flaws]), "labels")
+    share = training_rows / max(agreed.count(), 1)
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) < share * 2**52
+    drawn = join_narrow(docs.select("doc_id", "text"), agreed.where(is_drawn), "doc_id", "inner")
+    counted = docs.select("doc_id", "text", site, let(text_or_empty(), text_counts).alias("counts"))
+    measured = materialize(with_cues(counted, find_cue_words(drawn, cue_words)), "counts")
+
+    points = _with_features(lookup_join(measured, agreed, "doc_id", spread_by="counts"))
+    sample = points.where(is_drawn & F.isnotnull("labels")).select("labels", "features")
+    tasks = partitions_for(docs.sparkSession, sample.count())
+    sample = materialize(sample.repartition(tasks), "sample")
+    presumed_rates = [0.5, *(0.0 for _ in flaws)]
+    for label, presumed in enumerate(presumed_rates):
+        points = _with_text_score(points, sample, label, presumed)
+    rated = materialize(points.drop("counts", "features"), "scores")
+    for label in range(len(presumed_rates)):
+        rated = _with_posterior(rated, label)
+
+    shown = {name: F.col(f"{name}_0") for name in ("text_score", "host_rate", "path_rate", "score")}
+    shown["kept"] = F.round("score_0", 9) >= 0.5
+    for label, flaw in enumerate(flaws, 1):
+        shown[f"{flaw}_score"] = F.col(f"score_{label}")
+        shown[flaw] = F.round(f"score_{label}", 9) > 0.5
+        shown["kept"] &= ~shown[flaw]
+    return rated.select("doc_id", *(column.alias(name) for name, column in shown.items()))
+
+
+def _agreed(labels: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each `doc_id` with an array of its `labels`, null where they are missing or disagree."""
+    means = (F.avg(F.col(name).cast("double")) for name in names)
+    agreed = F.array(*(F.when(mean.isin(0, 1), mean) for mean in means))
+    return labels.groupBy("doc_id").agg(agreed.alias("labels"))
+
+
+def _with_features(measured: DataFrame) -> DataFrame:
+    """Replace `cues` by the vector `features`, which has the text statistics as well."""
+    counts = F.col("counts")
+    words = counts["n_words"] + 1
+    statistics = text_shape(counts) | {
+        "log_words": F.log(words),
+        "shortness": 1 / F.sqrt(words),
+        "repeats": counts["n_repeat_words"] / words,
+    }
+    assembler = VectorAssembler(inputCols=[*statistics, "cues"], outputCol="features")
+    return assembler.transform(measured.withColumns(statistics)).drop("cues", *statistics)
 
-    good = F.col("text_score") * _odds(F.col("path_rate")) / _odds(F.lit(hierarchy.rate))
-    score = good / (good + 1 - F.col("text_score"))
+
+def _with_text_score(
+    points: DataFrame, sample: DataFrame, label: int, presumed: float
+) -> DataFrame:
+    """Add `text_score_<label>`. If the sample lacks a kind, its rate is shrunk to `presumed`."""
+    known = sample.select(F.col("labels")[label].alias("label"), "features").dropna()
+    rows, ones = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    scored, chance = points, F.lit((ones + 2 * presumed) / (rows + 2))
+    if 0 < ones < rows:
+        model = fit_for_scoring(LogisticRegression(regParam=_PENALTY, maxIter=60, tol=1e-5), known)
+        scored, chance = model.transform(points), vector_to_array("probability")[1]
+    text_score = F.when(F.col("counts.n_words") > 0, chance).otherwise(0.0)
+    return scored.select(*points.columns, text_score.alias(f"text_score_{label}"))
+
+
+def _with_posterior(scored: DataFrame, label: int) -> DataFrame:
+    """Add `host_rate_<label>`, `path_rate_<label>` and `score_<label>`."""
+    text_score = F.col(f"text_score_{label}")
+    evidence = F.coalesce(F.col("labels")[label], text_score)
+    rated, hierarchy = with_site_rates(scored.withColumn("evidence", evidence))
+    weighted = text_score * _odds(F.col("path_rate")) / _odds(F.lit(hierarchy.rate))
     return rated.select(
-        "doc_id",
-        "text_score",
-        "host_rate",
-        "path_rate",
-        score.alias("score"),
-        (F.round(score, 9) >= 0.5).alias("kept"),
+        *scored.columns,
+        *(F.col(rate).alias(f"{rate}_{label}") for rate in ("host_rate", "path_rate")),
+        (weighted / (weighted + (1 - text_score))).alias(f"score_{label}"),
     )
 
 
-def _features(counts: Column) -> list[Column]:
-    words = counts["n_words"] + 1
-    repeats = counts["n_repeat_words"] / words
-    return [*text_shape(counts).values(), F.log(words), 1 / F.sqrt(words), repeats]
-
-
-def _fit(
-    labelled: DataFrame, features: list[Column], training_rows: int
-) -> tuple[float, list[float]]:
-    """The intercept and weights of a logistic regression."""
-    share = training_rows / max(labelled.count(), 1)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) < share * 2**52)
-    rows, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if good in (0, rows):
-        return log((good + 1) / (rows - good + 1)), []
-    points = sample.select("label", F.array(*features).alias("features"))
-    points = materialize(points.repartition(partitions_for(labelled.sparkSession, rows)), "sample")
-    vectors = points.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=_PENALTY, maxIter=60, tol=1e-5).fit(vectors)
-    return model.intercept, model.coefficients.toArray().tolist()
-
-
 def _odds(rate: Column) -> Column:
     bounded = F.least(F.greatest(rate, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
     return bounded / (1 - bounded)

@@ -120,9 +120,9 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each document's quality. With no URL, its host is `source` and its path `lang`."""
+    """Score each document's quality and toxicity, with `source` as its host and `lang` as path."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"), flaws=["toxic"])
 
 
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ def corpus_folder(folder, docs):
         folder,
         docs,
         benchmark=arrow_table([(1, QUESTION)], item_id="int64", text="string"),
-        labels=arrow_table([], doc_id="int64", quality="int32"),
+        labels=arrow_table([], doc_id="int64", quality="int32", toxic="int32"),
         pages=arrow_table([], page_id="int64", url="string", html="string"),
     )
 

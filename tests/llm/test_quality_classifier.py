@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch.llm import queries
+from platewatch.llm.cue_words import find_cue_words
 from platewatch.llm.quality_classifier import score_quality
 from platewatch.llm.site_priors import url_levels, with_site_rates
 from platewatch.session import BROADCAST_ROWS, SEGMENT_ROWS
@@ -23,7 +24,9 @@ SITES = "doc_id long, site struct<host: int, path: int>, evidence double"
 
 
 def labels_table(labels):
-    return arrow_table(labels, doc_id="int64", quality="int32")
+    """Rows of an id, its quality and, where it is known, whether it is toxic."""
+    padded = [(*label, None) for label in labels]
+    return arrow_table(padded, doc_id="int64", quality="int32", toxic="int32")
 
 
 def source_and_language():
@@ -52,6 +55,35 @@ def test_unseen_labels_are_predicted(spark, tmp_path, data_dir):
     assert np.mean([kept[doc_id] == quality for doc_id, quality in labels[1::2]]) > 0.97
 
 
+def test_unseen_toxic_texts_go_however_well_written(spark, tmp_path):
+    # Made-up insults.
+    insults = ["Grubwit", "snarkle,", "VEXLING!"]
+
+    def text(n):
+        return f"{prose(90, n)} {insults[n % 3] if n % 5 == 0 else 'friend'} {prose(30, -n)}"
+
+    docs = [Doc(n, text(n)) for n in range(400)]
+    docs += [Doc(405, f"{prose(20_000, 'long')} grubwit"), Doc(406, prose(20_000, "clean"))]
+    labels = [(n, 1, int(n % 5 == 0)) for n in range(300)]
+    folder = data_folder(tmp_path, [*docs, Doc(401, None)], labels=labels_table(labels))
+    with configured(spark, {BROADCAST_ROWS: 0, SEGMENT_ROWS: 50}):
+        unseen = queries.quality_classifier(spark, folder).where("doc_id >= 300")
+    verdicts = {row.doc_id: (row.toxic, row.kept) for row in unseen.collect()}
+    expected = {n: (n % 5 == 0, n % 5 != 0) for n, *_ in docs[300:]}
+    assert verdicts == expected | {401: (False, False)}
+
+
+def test_cue_words_are_those_that_chance_does_not_explain(spark):
+    def text(n):
+        marks = {"Always": n < 40, "often": n < 25, "twice " * 50: n < 2, "even": n % 2 == 0}
+        return " ".join(["filler", *(word for word, is_held in marks.items() if is_held)])
+
+    rows = [(text(n), [float(n < 40), float(n % 2), None]) for n in range(100)]
+    labelled = small_table(spark, [*rows, (None, [0.0] * 3)], "text string, labels array<double>")
+    assert find_cue_words(labelled, 10) == ["always", "even", "often"]
+    assert find_cue_words(labelled, 1) == ["always", "even"]
+
+
 def test_the_same_text_is_judged_by_its_site_as_far_as_that_is_known(spark):
     text = prose(80, "the same")
     sites = [("good", "a", 30, 1), ("good", "b", 30, 1), ("bad", "a", 30, 0), ("bad", "b", 30, 0)]
