@@ -1,7 +1,7 @@
 """Words and their hashes for a batch of texts, as Arrow and NumPy arrays inside a task."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -95,10 +95,11 @@ class Words:
         self.bounds: np.ndarray = bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)
         self.counts: np.ndarray = np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of every word. Those of different seeds are independent."""
         distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        hashes = map(xxhash.xxh3_64_intdigest, distinct, repeat(seed))
+        return np.fromiter(hashes, np.uint64)[self.codes]
 
     def window_starts(self, width: int, step: int = 1) -> np.ndarray:
         """Every `step`-th place in each text from which `width` of its words follow."""

@@ -10,6 +10,10 @@ Texts are shuffled once, into chunks of a few megabytes, and all three steps rea
 chunk sends each bucket of the index its hashes as one packed row, and hears back which of them are
 shared. Occurrences are never paired, and a chunk sends no hash more than twice, so a passage that a
 third of the corpus holds costs no more than any other.
+
+Passages are equal if they meet in one bucket and have the same 64-bit hash. An independent hash
+chooses the bucket, and buckets grow in number with the corpus, so a passage's chance of a false
+match stays below one in 10**12 at any size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,13 +31,16 @@ from platewatch.llm.batches import (
     Words,
     binary_array,
     binary_values,
+    bounded,
     list_array,
     offsets,
     prepare_tasks,
     ranges,
     run_bounds,
 )
+from platewatch.llm.documents import doc_key, filter_by_keys
 from platewatch.session import Setting, partitions_for
+from platewatch.sources.scratch import materialize
 
 # The bytes of text that a task holds at once.
 CHUNK_BYTES = Setting("spark.platewatch.llm.chunkBytes", 6 * 2**20)
@@ -52,7 +59,7 @@ _RESULT = (
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut out every word that lies in a run of `min_words` words that also starts somewhere else.
 
-    Words are split at ASCII white space and compared unchanged, by 64-bit hashes of the runs. All
+    Words are split at ASCII white space and compared unchanged, by hashes of the runs. All
     occurrences go, those within one document too, and they are judged on the input. Each row gives
     `doc_id`, `n_words`, `n_removed`, `repeats` (the `start` and `end` word of each stretch that was
     cut) and `kept_text`, the other words joined by single spaces.
@@ -60,10 +67,37 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A null or empty text has no words. Ids may be null or repeated: every row is an occurrence, so
     repeated rows remove each other. Other columns are ignored; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    prepare_tasks(spark)
+    prepare_tasks(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    size = docs.agg(F.sum(row_bytes)).first()[0] or 1
+    sizes = texts.groupBy(doc_key().alias("doc_key")).agg(
+        F.count("*").alias("rows"), F.max(row_bytes).alias("bytes")
+    )
+    sizes = materialize(sizes, "sizes")
+    is_heap = F.expr(f"(rows - 1) * bytes > {CHUNK_BYTES.get(docs.sparkSession) // 8}")
+    searched_rows = F.when(is_heap, 1).otherwise(F.col("rows"))
+    size, heaps = sizes.agg(F.sum(searched_rows * F.col("bytes")), F.count_if(is_heap)).first()
+    searched = texts.withColumn("is_stand_in", F.lit(False))
+    if not heaps:
+        return _search(searched, size or 1, min_words)
+
+    def cut_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            words = Words(batch["text"])
+            rest = _without(words, words.window_starts(min_words), min_words)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **rest})
+
+    # A heap of rows with one id and one text would overfill its chunk. All its passages repeat, so
+    # its rows are cut where they lie, and one stands in for them in the search of the others.
+    heaped = filter_by_keys(texts, sizes.where(is_heap), "left_semi")
+    stand_ins = heaped.distinct().withColumn("is_stand_in", F.lit(True))
+    searched = filter_by_keys(searched, sizes.where(is_heap), "left_anti").union(stand_ins)
+    return _search(searched, size, min_words).union(heaped.mapInArrow(cut_whole, _RESULT))
+
+
+def _search(texts: DataFrame, size: int, min_words: int) -> DataFrame:
+    """Cut the repeats out of texts of `size` bytes in all. Stand-ins count, but give no row."""
+    spark = texts.sparkSession
     tasks = partitions_for(spark, size, fewest_rows=2**18, most_rows=2**27)
     chunks = tasks * ceil(size / tasks / CHUNK_BYTES.get(spark))
     block = (min_words + 1) // 2
@@ -85,18 +119,20 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         is_hit[starts] = _is_shared(rolling.of(starts, block), answers, _PROBE_BYTES)
         hits_before, starts = offsets(is_hit), words.window_starts(min_words)
         holds_hit = hits_before[starts + (min_words - block + 1)] > hits_before[starts]
-        return _ask(chunk, rolling.of(starts[holds_hit], min_words), _PASSAGE_BYTES, chunks)
+        starts = starts[holds_hit]
+        routes = RollingHash(words.hashes(seed=1)).of(starts, min_words)
+        return _ask(chunk, rolling.of(starts, min_words), _PASSAGE_BYTES, chunks, routes=routes)
 
     def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words(chunk["text"])
         starts = words.window_starts(min_words)
         hashes = RollingHash(words.hashes()).of(starts, min_words)
         repeated = starts[_is_shared(hashes, answers, _PASSAGE_BYTES)]
-        return pa.table({"doc_id": chunk["doc_id"], **_without(words, repeated, min_words)})
+        rows = pa.table({"doc_id": chunk["doc_id"], **_without(words, repeated, min_words)})
+        return rows.filter(pc.invert(chunk["is_stand_in"]))
 
     chunk_of = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk")
-    texts = docs.select(chunk_of, F.col("doc_id").cast("long"), "text")
-    by_chunk = texts.repartitionById(tasks, "chunk").groupBy("chunk")
+    by_chunk = texts.select(chunk_of, "*").repartitionById(tasks, "chunk").groupBy("chunk")
     hits = _shared(by_chunk.applyInArrow(index_and_probe, _QUESTIONS), _PROBE_BYTES, tasks)
     passages = by_chunk.cogroup(hits.groupBy("chunk")).applyInArrow(extend, _QUESTIONS)
     repeats = _shared(passages, _PASSAGE_BYTES, tasks)
@@ -104,12 +140,26 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _ask(
-    chunk: pa.Table, hashes: np.ndarray, width: int, buckets: int, is_probe: bool = False
+    chunk: pa.Table,
+    hashes: np.ndarray,
+    width: int,
+    buckets: int,
+    is_probe: bool = False,
+    routes: np.ndarray | None = None,
 ) -> pa.Table:
-    """A row for each bucket. A hash's high bits choose it, and the low `width` bytes are sent."""
-    hashes = np.sort(hashes)
-    hashes = np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]])
-    bucket = (((hashes >> 32) * buckets) >> 32).astype(np.int32)
+    """A row for each bucket, with the low `width` bytes of its hashes.
+
+    The high bits of a hash's route choose the bucket. Without `routes`, each hash is its own.
+    """
+    if routes is None:
+        routes = hashes = np.sort(hashes)
+    else:
+        order = np.argsort(routes)
+        routes, hashes = routes[order], hashes[order]
+    is_sent = np.ones(len(hashes), bool)
+    is_sent[2:] = hashes[2:] != hashes[:-2]
+    hashes = hashes[is_sent]
+    bucket = (((routes[is_sent] >> 32) * buckets) >> 32).astype(np.int32)
     bounds = run_bounds(bucket)
     return pa.table(
         {

@@ -3,9 +3,11 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from platewatch.llm import queries
+from platewatch.llm import queries, substring_dedup
 from platewatch.llm.substring_dedup import CHUNK_BYTES, remove_repeats
 from tests.llm.corpus import (
     Doc,
@@ -64,3 +66,33 @@ def test_repeats_are_maximal_and_end_with_their_document(spark):
         ([(0, 4)], ""),
         *[([(0, 3)], "")] * 500,
     ]
+
+
+def test_a_heap_of_repeated_rows_is_searched_once(spark, monkeypatch):
+    passage = " ".join(words(12, "heap"))
+    heaps = [Doc(1, passage), Doc(None, "too short"), Doc(None, None)]
+    others = [Doc(1, f"before {passage} after"), *[Doc(2, " ".join(words(9, "twice")))] * 2]
+    search, searched = substring_dedup._search, []
+
+    def counting_search(texts, *arguments):
+        searched.append(texts.count())
+        return search(texts, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_search", counting_search)
+    docs = heaps * 200 + others
+    with configured(spark, {CHUNK_BYTES: 8000}):
+        result = remove_repeats(documents(spark, docs), 5)
+    assert_rows(result.drop("repeats"), brute_force(docs, 5))
+    assert searched == [len(heaps) + len(others)]
+
+
+def test_passages_whose_hashes_collide_are_kept_apart_by_their_routes(spark):
+    def ask(chunk, hashes, routes):
+        hashes, routes = np.array(hashes, np.uint64), np.array(routes, np.uint64)
+        sender = pa.table({"chunk": pa.array([chunk], pa.int32())})
+        return substring_dedup._ask(sender, hashes, 8, 4, routes=routes)
+
+    substring_dedup.prepare_tasks(spark)
+    questions = pa.concat_tables([ask(0, [7, 9], [0, 2**62]), ask(1, [7, 9], [2**63, 2**62])])
+    answers = substring_dedup._shared(spark.createDataFrame(questions), 8, 2)
+    assert_rows(answers, [(chunk, (9).to_bytes(8, "little")) for chunk in (0, 1)])
