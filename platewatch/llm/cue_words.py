@@ -1,12 +1,19 @@
-"""The words whose presence tells most about a label, as features of a linear classifier."""
+"""The words whose presence tells most about a label, as features of a linear classifier.
 
-from collections.abc import Sequence
+A word is a run of letters and marks here, in lower case.
+"""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from platewatch.llm.expressions import find_all, text_or_empty
+from platewatch.llm.batches import Words, bounded, list_array, prepare_tasks, run_bounds
 from platewatch.operators.ranking import ranked
 
 # A word that has nothing to do with a label reaches this G statistic once in 10,000 times.
@@ -19,22 +26,34 @@ def find_cue_words(labelled: DataFrame, per_label: int) -> list[str]:
     Labels are 0, 1 or null. Words are ranked by the G-test (Dunning, 1993) on the number of
     documents that hold them, and those that chance would explain are left out.
     """
-    tallies = F.count("*").alias("rows"), F.sum("value").alias("ones")
-
-    def by_label(*columns: Column) -> DataFrame:
-        each = labelled.select("labels", *columns)
-        return each.select("*", F.posexplode("labels").alias("label", "value")).dropna()
+    prepare_tasks(labelled.sparkSession)
+    known = labelled.select(F.posexplode("labels").alias("label", "value")).dropna()
+    totals = known.groupBy("label").agg(F.count("*"), F.sum("value")).collect()
+    if not totals:
+        return []
+    tallies = [f"{tally}_{label}" for label, *_ in totals for tally in ("rows", "ones")]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            vocabulary, owners, codes = _held_words(batch["text"])
+            counts = []
+            for label, *_ in totals:
+                value = pc.list_element(batch["labels"], label).fill_null(-1).to_numpy()[owners]
+                for is_counted in (value >= 0, value == 1):
+                    counts.append(np.bincount(codes[is_counted], minlength=len(vocabulary)))
+            yield pa.record_batch([vocabulary, *counts], ["word", *tallies])
+
+    def g_statistic(label: int, all_rows: int, all_ones: float) -> Column:
+        rows, ones = F.sum(f"rows_{label}"), F.sum(f"ones_{label}")
+        apart = _log_likelihood(ones, rows) + _log_likelihood(all_ones - ones, all_rows - rows)
+        return 2 * (apart - _log_likelihood(F.lit(all_ones), F.lit(all_rows)))
 
-    totals = by_label().groupBy("label").agg(*tallies).toDF("label", "all_rows", "all_ones")
-    held = by_label(F.array_distinct(_words()).alias("words"))
-    counts = held.select("label", "value", F.explode("words").alias("word"))
-    rows, ones, all_rows, all_ones = map(F.col, ("rows", "ones", "all_rows", "all_ones"))
-    apart = _log_likelihood(ones, rows) + _log_likelihood(all_ones - ones, all_rows - rows)
     telling = (
-        counts.groupBy("label", "word")
-        .agg(*tallies)
-        .join(F.broadcast(totals), "label")
-        .withColumn("g", 2 * (apart - _log_likelihood(all_ones, all_rows)))
+        labelled.select("text", "labels")
+        .mapInArrow(count, ", ".join(["word string", *(f"{name} long" for name in tallies)]))
+        .groupBy("word")
+        .agg(F.array(*(g_statistic(*total) for total in totals)).alias("by_label"))
+        .select("word", F.posexplode("by_label").alias("label", "g"))
         .where(F.col("g") >= _LEAST_G)
     )
     best = ranked(telling, [F.desc("g"), "word"], per_label, within=["label"])
@@ -43,15 +62,36 @@ def find_cue_words(labelled: DataFrame, per_label: int) -> list[str]:
 
 def with_cues(docs: DataFrame, cue_words: Sequence[str]) -> DataFrame:
     """Replace `text` by the sparse vector `cues`, with a 1 for each cue word anywhere in it."""
+    prepare_tasks(docs.sparkSession)
+    wanted = pa.array(cue_words, pa.string())
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            vocabulary, owners, codes = _held_words(batch["text"])
+            is_cue = pc.is_in(vocabulary, wanted).to_numpy(zero_copy_only=False)[codes]
+            bounds = np.searchsorted(owners[is_cue], np.arange(len(batch) + 1))
+            held = list_array(vocabulary.take(codes[is_cue]), bounds)
+            yield batch.drop_columns("text").append_column("words", held)
+
+    schema = StructType([*docs.drop("text").schema, *StructType.fromDDL("words array<string>")])
     # A vocabulary must not be empty, and no word is the empty string.
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        list(cue_words) or [""], "words", "cues", binary=True
-    )
-    return vectorizer.transform(docs.withColumn("words", _words())).drop("text", "words")
-
-
-def _words() -> Column:
-    return find_all(F.lower(text_or_empty()), r"[\p{L}\p{M}]+")
+    vectorizer = CountVectorizerModel.from_vocabulary(list(cue_words) or [""], "words", "cues")
+    return vectorizer.transform(docs.mapInArrow(pick, schema)).drop("words")
+
+
+def _held_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A vocabulary, and the sorted distinct pairs of a text's number and a word's code."""
+    spellings = Words(texts)
+    lowered = pc.utf8_lower(spellings.vocabulary.cast(pa.string()))
+    is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
+    parted = pc.replace_substring_regex(lowered.filter(is_mixed), r"[^\pL\pM]+", " ")
+    words = Words(pc.replace_with_mask(lowered, is_mixed, parted))
+    in_order = list_array(words.codes, words.bounds).take(spellings.codes)
+    bounds = in_order.offsets.to_numpy()[spellings.bounds]
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    pairs = np.sort(owners << 32 | in_order.values.to_numpy())
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return words.vocabulary, pairs >> 32, pairs & (2**32 - 1)
 
 
 def _log_likelihood(ones: Column, rows: Column) -> Column:
