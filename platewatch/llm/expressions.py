@@ -6,8 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that the JVM takes for `\s`.
+WORD = r"\S+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from platewatch.llm.expressions import find_all, let, running_totals, text_or_empty
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string, byte_start: int>>"
+# Finds so many visible ASCII characters in a row, reading no character more than twice.
+_RUN_LENGTH = 20
+_LONG_RUN = rf"\A(?:[!-~]{{0,{_RUN_LENGTH - 1}}}+[^!-~]++)*+[!-~]{{{_RUN_LENGTH}}}"
 
 
 @dataclass(frozen=True)
@@ -22,12 +25,14 @@ class Shape:
     """A known form of secret: group `group` of a match, if it has at least `min_length` characters.
 
     That group must be ASCII and end the match. A match that is too short still uses up its text.
+    `hint` is a cheaper pattern that occurs in every text with a match; other texts are passed over.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    hint: str = ""
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,11 @@ class CharacterClass:
     def pattern(self) -> str:
         return f"[{re.escape(self.alphabet)}]{{{self.window},}}"
 
+    @property
+    def hint(self) -> str:
+        is_visible = re.fullmatch("[!-~]+", self.alphabet)
+        return _LONG_RUN if is_visible and self.window >= _RUN_LENGTH else ""
+
 
 KNOWN_SHAPES = (
     Shape(
@@ -51,9 +61,10 @@ KNOWN_SHAPES = (
         r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        hint=r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
     ),
     Shape("access", "AKIA[A-Z0-9]{16,}"),
-    Shape("hex", "[0-9a-f]{24,}"),
+    Shape("hex", "[0-9a-f]{24,}", hint=_LONG_RUN),
 )
 # Each threshold lies a little under the entropy of a random window: 3.5, 3.8 and 4.2 bits.
 CHARACTER_CLASSES = (
@@ -193,12 +204,17 @@ def _spans(text: Column, rules: SecretRules) -> Column:
         stretches = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         return F.when(F.size(matches) > 0, let(stretches, spans)).otherwise(nothing)
 
-    def findings(number: int, rule: Shape | CharacterClass) -> Column:
-        return let(find_all(text, rule.pattern), lambda matches: locate(number, rule, matches))
+    def findings(number: int, rule: Shape | CharacterClass, hinted: Column) -> Column:
+        found = let(find_all(text, rule.pattern), lambda matches: locate(number, rule, matches))
+        return F.when(hinted[hints.index(rule.hint)], found).otherwise(nothing)
+
+    def of_all_rules(hinted: Column) -> Column:
+        return F.concat(nothing, *(findings(number, rule, hinted) for number, rule in numbered))
 
     nothing = F.array().cast(_SPANS)
-    numbered = enumerate([*rules.shapes, *rules.classes])
-    return F.sort_array(F.concat(nothing, *(findings(number, rule) for number, rule in numbered)))
+    numbered = list(enumerate([*rules.shapes, *rules.classes]))
+    hints = sorted({rule.hint for _, rule in numbered})
+    return F.sort_array(let(F.array(*(text.rlike(hint) for hint in hints)), of_all_rules))
 
 
 def _mask(text: Column, spans: Column, mask: str) -> Column:

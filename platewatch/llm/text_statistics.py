@@ -1,11 +1,15 @@
 """Counts that describe how much a text looks like prose, from SQL functions alone."""
 
+from string import ascii_lowercase, whitespace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platewatch.llm.expressions import WORD, covered_length, find_all, let, positions
 
 _REPEAT_WINDOW = 8
+# The JVM looks listed characters up in one table, which is faster than ranges or categories.
+_PLAIN_RUN = f"[{ascii_lowercase}{whitespace}]+"
 
 
 def text_counts(text: Column) -> Column:
@@ -38,7 +42,7 @@ def text_counts(text: Column) -> Column:
         find_all(text, WORD).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         # Prose is nearly all small letters and spaces, so little is left to count in.
-        F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "").alias("unusual"),
+        F.regexp_replace(F.regexp_replace(text, _PLAIN_RUN, ""), r"\p{Ll}+", "").alias("unusual"),
     )
     return let(parts, lambda part: counts(part["words"], part["lines"], part["unusual"]))
 
@@ -59,6 +63,23 @@ def text_shape(counts: Column) -> dict[str, Column]:
     }
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash of every run of `width` words, at least two, in log2(width) passes over the array."""
+
+    def extended(runs: Column, step: int) -> Column:
+        def paired(own: Column) -> Column:
+            count = F.greatest(F.size(own) - step, F.lit(0))
+            heads, tails = F.slice(own, 1, count), F.slice(own, step + 1, count)
+            return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail))
+
+        return let(runs, paired)
+
+    covered = 1
+    while step := min(covered, width - covered):
+        words, covered = extended(words, step), covered + step
+    return words
+
+
 def _repeat_words(words: Column) -> Column:
     """Sort the windows and compare neighbours, unless their hashes already all differ."""
     starts = positions(F.size(words) - _REPEAT_WINDOW + 1)
@@ -75,7 +96,7 @@ def _repeat_words(words: Column) -> Column:
             lambda start: F.struct(start.alias("start"), (start + _REPEAT_WINDOW).alias("end")),
         )
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    hashes = window_hashes(words, _REPEAT_WINDOW)
     windows = F.transform(
         starts,
         lambda start: F.struct(

@@ -4,10 +4,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch.llm import queries
 from platewatch.llm.quality_rules import drop_low_quality
 from platewatch.llm.robust_covariance import chi_square_quantile, fit_mcd, with_distances
+from platewatch.llm.text_statistics import window_hashes
 from platewatch.models.arrays import from_matrix
 from platewatch.session import BROADCAST_ROWS, SEGMENT_ROWS
 from tests.llm.corpus import (
@@ -124,3 +126,14 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_hide_in_the_margins(spark
 )
 def test_chi_square_quantiles_match_the_printed_tables(chance, degrees, tabled):
     assert chi_square_quantile(chance, degrees) == pytest.approx(tabled, abs=1e-3)
+
+
+@pytest.mark.parametrize("width", [5, 8])
+def test_window_hashes_are_equal_exactly_for_equal_runs_of_words(spark, width):
+    draw = np.random.default_rng(3)
+    texts = [draw.choice(["a", "é"], size).tolist() for size in (1, 4, 7, 8, 9, 400)]
+    docs = documents(spark, [Doc(n, " ".join(words)) for n, words in enumerate(texts)])
+    hashed = docs.withColumn("hashes", window_hashes(F.split("text", " "), width))
+    for words, hashes in zip(texts, values(hashed, "hashes", by="doc_id")):
+        runs = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+        assert len(set(zip(runs, hashes, strict=True))) == len(set(runs)) == len(set(hashes))
