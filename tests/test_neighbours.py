@@ -13,7 +13,7 @@ from platewatch.plans.inputs import training_rows
 from platewatch.schema import LABEL
 from platewatch.session import BROADCAST_ROWS, CELL_ROWS, SEGMENT_ROWS
 from platewatch.sources.tables import small_table
-from tests.support import assert_same_rows, configured, features_and_labels
+from tests.support import assert_same_rows, configured, features_and_labels, physical_plan
 
 
 def brute_force(ids: np.ndarray, points: np.ndarray, count: int = 5) -> list[tuple]:
@@ -136,3 +136,12 @@ def test_oversampling_needs_two_parents_and_an_imbalance(spark, failed, passed,
     synthetic = oversample(rows).where("is_synthetic").collect()
     assert len(synthetic) == added
     assert all(row[LABEL] == 1 and 0 <= row.prev_score <= 1 for row in synthetic)
+
+
+def test_oversampling_broadcasts_no_class_however_small_it_looks(spark):
+    rows = spark.range(30).selectExpr(
+        "id AS row_id", f"int(id < 10) AS {LABEL}", "double(id) AS prev_score"
+    )
+    plan = physical_plan(oversample(rows))
+    broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("[cell#" in line for line in broadcasts)
