@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from platewatch.operators import ordered
+from platewatch.operators import as_of, ordered
 from platewatch.operators.as_of import scan_as_of
 from platewatch.operators.joins import lookup_join, salted_join
 from platewatch.operators.ordered import Earlier, Position, Previous, Streak, Total, scan
@@ -163,3 +163,19 @@ def test_lookup_is_broadcast_only_up_to_the_limit(spark, rows_and_lookup):
         with configured(spark, {BROADCAST_ROWS: limit, **NO_BROADCAST}):
             plan = physical_plan(lookup_join(rows, lookup, "key"))
             assert ("SortMergeJoin" in plan) == is_shuffled
+
+
+def test_an_arrival_costs_nothing_for_the_changes_of_other_groups(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows, *arguments):
+        sizes.append(rows.count())
+        return scan(rows, *arguments)
+
+    monkeypatch.setattr(as_of, "scan", counted)
+    versions = spark.range(200).selectExpr(
+        "id AS row_id", "nullif(id, 7) AS site", "id * 1000 AS valid_from", "bigint(NULL) valid_to"
+    )
+    measured = scan_as_of(versions, ["site"], ["row_id"], {"place": Position()})
+    assert values(measured, "place") == [0] * 200
+    assert max(sizes) == 2 * 200
