@@ -1,9 +1,12 @@
 """The neighbour search against brute force, and the oversampling that builds on it."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from platewatch.models import kd_tree
 from platewatch.models.datasets import IS_TRAINING, feature_names
 from platewatch.models.kd_tree import KdTree
 from platewatch.models.neighbours import in_parties, nearest_neighbours
@@ -145,3 +148,15 @@ def test_oversampling_broadcasts_no_class_however_small_it_looks(spark):
     plan = physical_plan(oversample(rows))
     broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert all("[cell#" in line for line in broadcasts)
+
+
+def test_visitors_of_any_reach_are_answered_exactly_in_little_memory():
+    points, ids = np.random.default_rng(2).random((4000, 45)), np.arange(4000)
+    is_member = ids < 1000
+    tracemalloc.start()
+    pairs = kd_tree.nearest(points, ids, is_member, np.where(is_member, -np.inf, np.inf), 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = [((points[:1000] - point) ** 2).sum(axis=1).argsort()[:5] for point in points[1000:]]
+    np.testing.assert_array_equal(pairs.member.reshape(-1, 5), expected)
+    assert peak < 20 * 2**20
