@@ -3,7 +3,7 @@
 import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -129,7 +129,7 @@ def show_slice(spark: SparkSession, args: Namespace) -> None:
 
 def timelines(spark: SparkSession, args: Namespace) -> None:
     """Write the cleaned records as CSV files in restaurant and date order."""
-    publish.export_timelines(read_records(spark, args.records), args.output)
+    publish.export_timelines(read_records(spark, args.records), args.output, args.compress)
 
 
 def store(spark: SparkSession, args: Namespace) -> None:
@@ -214,7 +214,9 @@ def build_parser() -> ArgumentParser:
     sliced = add(show_slice, "records", shared=[output])
     for choice in ("--boro", "--cuisine", "--year"):
         sliced.add_argument(choice, default=ALL)
-    add(timelines, "records", "output")
+    add(timelines, "records", "output").add_argument(
+        "--compress", action=BooleanOptionalAction, help="gzip; by default past a million rows"
+    )
     add(store, "records", "table", shared=[history])
     add(merge, "updates", "table", shared=[history])
     add(refresh, "table", "updates", "models", "output")

@@ -22,13 +22,16 @@ from platewatch.operators.sampling import stratified_sample
 from platewatch.operators.tallies import tally_records
 from platewatch.schema import LABEL
 from platewatch.session import concurrently
-from platewatch.sources.csv_files import read_csv, write_csv
+from platewatch.sources.csv_files import ROWS_PER_FILE, read_csv, write_csv
 from platewatch.sources.replacement import Replacement
 from platewatch.sources.scratch import materialize
 from platewatch.sources.tables import read_stage, write_stages
 
 log = logging.getLogger(__name__)
 
+# About as many rows as a spreadsheet opens.
+PLAIN_EXPORT_ROWS = 1_000_000
+
 _RATED_FIELDS = ("dba", "boro", "cuisine_description", "score", "latitude", "longitude")
 
 
@@ -132,15 +135,20 @@ def publish_sample(
     return sample
 
 
-def export_timelines(records: DataFrame, folder: str) -> DataFrame:
+def export_timelines(records: DataFrame, folder: str, compress: bool | None = None) -> DataFrame:
     """Write the records as CSV in restaurant and date order, and return them as read back.
 
     `timeline_position` numbers the whole table in that order, with unknown restaurants last.
+    Plain CSV takes about twelve times the room of the table, so more than `PLAIN_EXPORT_ROWS` rows
+    are written as `.csv.gz`, unless `compress` says otherwise.
     """
+    if compress is None:
+        compress = records.count() > PLAIN_EXPORT_ROWS
+    position = {"timeline_position": Position()}
     timelines = (
-        scan(with_table_order(records), [], TABLE_ORDER, {"timeline_position": Position()})
+        scan(with_table_order(records), [], TABLE_ORDER, position, task_rows=ROWS_PER_FILE)
         .select("row_id", "timeline_position", *records.drop("row_id").columns)
         .sortWithinPartitions("timeline_position")
     )
-    write_csv(timelines, folder)
+    write_csv(timelines, folder, compress)
     return read_csv(records.sparkSession, folder, timelines.schema)

@@ -91,9 +91,10 @@ def read_export(
     )
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace a folder of CSV files. Each file keeps the order of its partition."""
-    writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+def write_csv(rows: DataFrame, folder: str, compress: bool = False) -> None:
+    """Replace a folder of CSV files, gzipped if so wished. Each keeps its partition's order."""
+    codec = "gzip" if compress else "none"
+    writer = rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, compression=codec)
     with Replacement(rows.sparkSession) as replacement:
         replacement.write_with(partial(writer.csv, header=True, **DIALECT), folder)
 

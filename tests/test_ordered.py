@@ -179,3 +179,18 @@ def test_an_arrival_costs_nothing_for_the_changes_of_other_groups(spark, monkeyp
     measured = scan_as_of(versions, ["site"], ["row_id"], {"place": Position()})
     assert values(measured, "place") == [0] * 200
     assert max(sizes) == 2 * 200
+
+
+def test_numbering_sorts_the_rows_only_once_and_in_tasks_of_bounded_size(spark, monkeypatch):
+    plans, store = [], ordered.checkpoint
+
+    def watched(carries):
+        plans.append(physical_plan(carries))
+        return store(carries)
+
+    monkeypatch.setattr(ordered, "checkpoint", watched)
+    with configured(spark, {SEGMENT_ROWS: 50}):
+        numbered = scan(spark.range(4000), [], ["id"], {"place": Position()}, task_rows=200)
+    assert values(numbered, "place", by="id") == list(range(4000))
+    assert numbered.rdd.getNumPartitions() == 20
+    assert plans and not any("row_number" in plan for plan in plans)

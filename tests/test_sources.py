@@ -307,3 +307,12 @@ class TestKeyedTable:
     def test_reading_an_absent_table_says_so(self, table):
         with pytest.raises(MissingInputError, match="No stored table"):
             table.read()
+
+
+@pytest.mark.parametrize(("compress", "suffix"), [(None, ".gz"), (False, ".csv")])
+def test_large_timelines_are_compressed_by_default(spark, tmp_path, monkeypatch, compress, suffix):
+    monkeypatch.setattr("platewatch.jobs.publish.PLAIN_EXPORT_ROWS", 10)
+    records = make_records(spark, [{"dba": text} for text in awkward_texts(100)])
+    read_back = export_timelines(records, str(tmp_path), compress)
+    assert_same_rows(read_back.drop("timeline_position"), records)
+    assert {file.suffix for file in tmp_path.glob("part-*")} == {suffix}
