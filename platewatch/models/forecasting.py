@@ -98,14 +98,15 @@ def forecast(
 def backtest(matrix: DataFrame, years: Sequence[int], family: Family = LOGISTIC) -> DataFrame:
     """For each year, train on all earlier rows and test on that year alone.
 
-    `matrix` is a stored model matrix that kept `inspection_year`. A year whose training or test
-    rows lack an outcome is left out.
+    `matrix` is a model matrix that kept `inspection_year`, and is stored or cheap to compute. A
+    year whose training or test rows lack an outcome is left out.
     """
     spark = matrix.sparkSession
     no_cases = small_table(spark, [], _BACKTEST_CASES)
+    sets = dict(zip(years, TrainingSet.before(matrix, "inspection_year", years)))
 
     def cases_of(year: int) -> DataFrame:
-        training = TrainingSet(matrix.where(f"inspection_year < {year}"))
+        training = sets[year]
         if not training.has_both_classes():
             return no_cases
         scored = training.fit(family).score(matrix.where(f"inspection_year = {year}"))
