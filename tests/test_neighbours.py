@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platewatch.models import kd_tree
+from platewatch.models import kd_tree, neighbours
 from platewatch.models.datasets import IS_TRAINING, feature_names
 from platewatch.models.kd_tree import KdTree
 from platewatch.models.neighbours import in_parties, nearest_neighbours
@@ -160,3 +160,18 @@ def test_visitors_of_any_reach_are_answered_exactly_in_little_memory():
     expected = [((points[:1000] - point) ** 2).sum(axis=1).argsort()[:5] for point in points[1000:]]
     np.testing.assert_array_equal(pairs.member.reshape(-1, 5), expected)
     assert peak < 20 * 2**20
+
+
+def test_only_points_with_too_many_copies_are_sorted_and_grouped(spark, monkeypatch):
+    compared, rank = [], neighbours.ranked
+
+    def watched(rows, *arguments, within, **named):
+        if "point" in within:
+            compared.append(rows.count())
+        return rank(rows, *arguments, within=within, **named)
+
+    monkeypatch.setattr(neighbours, "ranked", watched)
+    points = spark.range(60).selectExpr("id AS row_id", "array(double(greatest(id, 8))) AS point")
+    ids = np.arange(60)
+    assert_exact(nearest_neighbours(points), ids, np.maximum(ids, 8.0)[:, None])
+    assert compared == [9]
