@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from platewatch.jobs import modelling
 from platewatch.models import kd_tree, neighbours
 from platewatch.models.datasets import IS_TRAINING, feature_names
 from platewatch.models.kd_tree import KdTree
@@ -175,3 +176,15 @@ def test_only_points_with_too_many_copies_are_sorted_and_grouped(spark, monkeypa
     ids = np.arange(60)
     assert_exact(nearest_neighbours(points), ids, np.maximum(ids, 8.0)[:, None])
     assert compared == [9]
+
+
+def test_balancing_stores_only_the_synthetic_rows(spark, tmp_path, monkeypatch):
+    spark.range(40).selectExpr(
+        "id AS row_id", "'train' AS data_split", "sqrt(id) AS prev_score", f"int(id < 9) AS {LABEL}"
+    ).write.parquet(str(tmp_path / "matrix"))
+    stored = spark.read.parquet(str(tmp_path / "matrix"))
+    monkeypatch.setattr(modelling, "TrainingSet", lambda rows, *arguments, **named: rows)
+    balanced = modelling.training_set(stored, [])
+    added = spark.read.parquet(*{*balanced.inputFiles()} - {*stored.inputFiles()})
+    assert added.count() == 31 - 9
+    assert_same_rows(balanced, oversample(stored))
